@@ -37,20 +37,20 @@ def utc_hour(ts: Column | str) -> Column:
     return F.timestamp_seconds(secs - F.pmod(secs, F.lit(3600)))
 
 
-def credentials_summary(credentials: DataFrame) -> DataFrame:
+def credentials_summary(credentials: DataFrame, *extra_keys: Column | str) -> DataFrame:
     """createCredential rows per (hour, authority)."""
     return (
         credentials.where(F.col("instruction_type") == "createCredential")
-        .groupBy(utc_hour("timestamp").alias("hour"), "authority")
+        .groupBy(*extra_keys, utc_hour("timestamp").alias("hour"), "authority")
         .agg(F.count(F.lit(1)).alias("total_credentials"))
     )
 
 
-def schemas_summary(schemas: DataFrame) -> DataFrame:
+def schemas_summary(schemas: DataFrame, *extra_keys: Column | str) -> DataFrame:
     """createSchema rows per (hour, credential), with those created unpaused."""
     return (
         schemas.where(F.col("instruction_type") == "createSchema")
-        .groupBy(utc_hour("timestamp").alias("hour"), "credential_pda")
+        .groupBy(*extra_keys, utc_hour("timestamp").alias("hour"), "credential_pda")
         .agg(
             F.count(F.lit(1)).alias("total_schemas"),
             F.count_if(F.col("is_paused") == 0).alias("active_schemas"),
@@ -58,11 +58,11 @@ def schemas_summary(schemas: DataFrame) -> DataFrame:
     )
 
 
-def attestations_hourly_summary(attestations: DataFrame) -> DataFrame:
+def attestations_hourly_summary(attestations: DataFrame, *extra_keys: Column | str) -> DataFrame:
     """Issued attestations per (hour, schema), with the tokenized count."""
     return (
         attestations.where(F.col("instruction_type").isin(*ISSUE_TYPES))
-        .groupBy(utc_hour("timestamp").alias("hour"), "schema_pda")
+        .groupBy(*extra_keys, utc_hour("timestamp").alias("hour"), "schema_pda")
         .agg(
             F.count(F.lit(1)).alias("total_issued"),
             F.count_if(F.col("is_tokenized") == 1).alias("tokenized_count"),

@@ -281,6 +281,27 @@ def tokenization_impact_corrected(spark, landing_dir):
     return R.tokenization_impact(_tables(spark, landing_dir), corrected=True)
 
 
+# ---------------------------------------------------------------- ingest
+
+
+def ingest_blocks(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Batch ingest of the landed feed as batch 0 into a fresh output root;
+    returns the row count of every output."""
+    from attestlake.plans.ingest import ingest_blocks as run
+
+    batch_id = int(spark.conf.get("spark.attestlake.batchId", "0"))
+    return run(read_blocks(spark, landing_dir), program_id(spark), output_root(spark), batch_id)
+
+
+def ingest_blocks_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Bounded streaming ingest of the landed feed into a fresh output root
+    (checkpoint beside it); returns the row count of every output."""
+    from attestlake.streaming.ingest import ingest_stream
+
+    root = output_root(spark)
+    return ingest_stream(spark, landing_dir, root, os.path.join(root, "_checkpoint"), program_id(spark))
+
+
 # ---------------------------------------------------------------- suites
 
 

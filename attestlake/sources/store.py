@@ -1,0 +1,121 @@
+"""Versioned Parquet store for ingest outputs, with a commit log.
+
+Without a table format, several tables must still change together and a
+re-run must not add rows twice. Every write goes to a fresh folder
+
+    <root>/<table>/version=<v>/attempt=<uuid>/scope=<s>/part-*.parquet
+
+and becomes visible only once a commit row ``(scope, version, attempt,
+committed_at)`` is written under ``<root>/_commits``, after all tables of
+that attempt are complete. Nothing is ever deleted: a crashed attempt is
+simply never committed, and a re-run writes a new attempt that supersedes
+the old one.
+
+``scope`` is what a version replaces. Readers see, per scope, either
+
+* the latest committed version (``replace`` tables: each version carries
+  the complete content of its scopes), or
+* every committed version, each in its latest attempt (``append``
+  tables: each version adds rows).
+"""
+
+from __future__ import annotations
+
+import os
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+COMMITS = "_commits"
+META = ("version", "attempt", "scope")
+
+
+class VersionedStore:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    # ------------------------------------------------------------ writing
+
+    def new_attempt(self) -> str:
+        return uuid.uuid4().hex
+
+    def write(self, table: str, df: DataFrame, version: int, attempt: str, scope: str | None = None,
+              sort_by: tuple[str, ...] = ()) -> None:
+        """Write ``df`` as one attempt of ``version``; ``scope`` names the
+        column holding each row's scope (a constant 0 when None)."""
+        out = df.withColumn("scope", F.col(scope).cast("long") if scope else F.lit(0).cast("long"))
+        if scope and scope != "scope":
+            out = out.drop(scope)
+        if sort_by:
+            out = out.sortWithinPartitions(*sort_by)
+        path = os.path.join(self.root, table, f"version={version}", f"attempt={attempt}")
+        out.write.mode("errorifexists").option("compression", "zstd").partitionBy("scope").parquet(path)
+
+    def commit(self, version: int, attempt: str, scopes: DataFrame) -> None:
+        """Make an attempt visible for the scopes in ``scopes`` (column
+        ``scope``). Called after every table of the attempt is written."""
+        path = os.path.join(self.root, COMMITS, f"version={version}", f"attempt={attempt}")
+        now = time.time_ns()
+        scopes.select(F.col("scope").cast("long").alias("scope")).distinct().withColumn(
+            "committed_at", F.lit(now).cast("long")
+        ).coalesce(1).write.mode("errorifexists").parquet(path)
+
+    # ------------------------------------------------------------ reading
+
+    def _exists(self, *parts: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(os.path.join(self.root, *parts))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(path)
+
+    def commits(self) -> DataFrame:
+        schema = T.StructType(
+            [
+                T.StructField("scope", T.LongType()),
+                T.StructField("committed_at", T.LongType()),
+                T.StructField("version", T.LongType()),
+                T.StructField("attempt", T.StringType()),
+            ]
+        )
+        if not self._exists(COMMITS):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(os.path.join(self.root, COMMITS))
+
+    def visible(self, mode: str) -> DataFrame:
+        """(scope, version, attempt) triples readers see."""
+        c = self.commits()
+        if mode == "replace":
+            keys = ["scope"]
+        elif mode == "append":
+            keys = ["scope", "version"]
+        else:
+            raise ValueError(mode)
+        latest = c.groupBy(*keys).agg(
+            F.max_by(F.struct("version", "attempt"), F.struct("version", "committed_at")).alias("v")
+        )
+        return latest.select("scope", F.col("v.version").alias("version"), F.col("v.attempt").alias("attempt"))
+
+    def read(self, table: str, schema: T.StructType, mode: str = "replace", keep_scope: bool = False) -> DataFrame:
+        """Committed rows of ``table``; an unwritten table reads as empty."""
+        full = T.StructType(
+            list(schema.fields)
+            + [
+                T.StructField("version", T.LongType()),
+                T.StructField("attempt", T.StringType()),
+                T.StructField("scope", T.LongType()),
+            ]
+        )
+        if not self._exists(table):
+            rows = self.spark.createDataFrame([], full)
+        else:
+            rows = self.spark.read.schema(full).parquet(os.path.join(self.root, table))
+        # The visible set has one row per scope (and version, when appending):
+        # metadata whose size adaptive execution measures before choosing to
+        # broadcast it.
+        picked = rows.join(self.visible(mode), list(META), "left_semi")
+        drop = ["version", "attempt"] if keep_scope else list(META)
+        return picked.drop(*drop)
