@@ -11,6 +11,7 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Bitcoin base58 alphabet (no 0, O, I, l), in digit order 0..57.
 ALPHABET = "123456789ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz"
@@ -56,14 +57,14 @@ def b58encode(raw: bytes) -> str:
     return "1" * zeros + "".join(reversed(digits))
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(T.BinaryType())
 def _base58_to_binary(text: pa.Array) -> pa.Array:
     return pa.array(
         [None if t is None else b58decode(t) for t in text.to_pylist()], type=pa.binary()
     )
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def _binary_to_base58(raw: pa.Array) -> pa.Array:
     return pa.array(
         [None if b is None else b58encode(b) for b in raw.to_pylist()], type=pa.string()

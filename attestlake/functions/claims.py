@@ -16,6 +16,7 @@ import json
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _reject_constant(name: str):
@@ -39,7 +40,7 @@ def normalize_claim(raw: bytes) -> str:
     return text if is_strict_json(text) else raw.hex()
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def _normalize_claims(raw: pa.Array) -> pa.Array:
     return pa.array(
         [None if b is None else normalize_claim(b) for b in raw.to_pylist()], type=pa.string()

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from attestlake.functions.claims import normalize_claims
 from attestlake.layouts import SAS_BY_NAME, SAS_INSTRUCTIONS
@@ -65,7 +66,8 @@ def _decoded(decoded: DataFrame, types: tuple[str, ...]) -> DataFrame:
     return decoded.where(F.col("instruction_type").isin(*types) & F.col("decode_error").isNull())
 
 
-_EMPTY_STRINGS = F.array().cast("array<string>")
+def _empty_strings() -> Column:
+    return F.array().cast(T.ArrayType(T.StringType()))
 
 
 def credentials_raw(decoded: DataFrame) -> DataFrame:
@@ -75,8 +77,8 @@ def credentials_raw(decoded: DataFrame) -> DataFrame:
         _account({"createCredential": "credential", "changeAuthorizedSigners": "credential"}).alias("credential_pda"),
         _account({"createCredential": "authority", "changeAuthorizedSigners": "authority"}).alias("authority"),
         _arg("name", F.lit(""), ("createCredential",)).alias("name"),
-        _arg("signers", _EMPTY_STRINGS).alias("signers"),
-        _EMPTY_STRINGS.alias("previous_signers"),
+        _arg("signers", _empty_strings()).alias("signers"),
+        _empty_strings().alias("previous_signers"),
     )
 
 
@@ -99,7 +101,7 @@ def schemas_raw(decoded: DataFrame) -> DataFrame:
         _arg("description", F.lit("")).alias("description"),
         F.lit("").alias("previous_description"),
         F.coalesce(F.lower(F.hex(F.col("args.layout"))), F.lit("")).alias("layout_buffer"),
-        _arg("field_names", _EMPTY_STRINGS).alias("field_names"),
+        _arg("field_names", _empty_strings()).alias("field_names"),
         F.when(F.col("instruction_type") == "changeSchemaStatus", F.col("args.is_paused").cast("int"))
         .otherwise(F.lit(0))
         .alias("is_paused"),
