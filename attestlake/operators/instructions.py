@@ -50,7 +50,12 @@ def select_instructions(instructions: DataFrame, program_id: str) -> DataFrame:
             & (F.col("is_committed") | F.col("is_committed").isNull())
         )
         .select("block_number", "position", "transaction_index", "instruction_address", "accounts", "data")
-        .dropDuplicates(["block_number", "position"])
+        # Copies of a redelivered block are identical rows, so de-duplicating
+        # whole rows keeps one per (block_number, position). Grouping by every
+        # column with no aggregate buffer stays a hash aggregate with a
+        # map-side partial step, where a key-only dropDuplicates would carry
+        # array columns through a sort-based aggregate.
+        .distinct()
     )
 
 
@@ -65,14 +70,11 @@ def block_times(blocks: DataFrame) -> DataFrame:
 
 def transaction_hashes(transactions: DataFrame) -> DataFrame:
     """First signature of each (block, transaction index), '' if none."""
-    return (
-        transactions.dropDuplicates(["block_number", "transaction_index"])
-        .select(
-            "block_number",
-            "transaction_index",
-            F.coalesce(F.get(F.col("signatures"), 0), F.lit("")).alias("transaction_hash"),
-        )
-    )
+    return transactions.select(
+        "block_number",
+        "transaction_index",
+        F.coalesce(F.get(F.col("signatures"), 0), F.lit("")).alias("transaction_hash"),
+    ).distinct()
 
 
 def attach_context(instructions: DataFrame, blocks: DataFrame, transactions: DataFrame) -> DataFrame:

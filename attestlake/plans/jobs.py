@@ -66,7 +66,10 @@ def pipeline(spark: SparkSession, landing_dir: str) -> SasPipeline:
 
 
 def _tables(spark, landing_dir):
-    return pipeline(spark, landing_dir).raw_tables()
+    """Raw tables decoded from the landed feed. A report reads several of
+    them, so the decoded instructions are cached (spilling to disk) and
+    each report decodes the feed once."""
+    return pipeline(spark, landing_dir).persist_decoded().raw_tables()
 
 
 # ---------------------------------------------------------------- instructions
