@@ -248,3 +248,52 @@ def decode_all(cands: list[dict]):
             rejects.append((c["slot"], c["timestamp"], t, c["transaction_hash"], c["transaction_index"],
                             tuple(c["instruction_address"]), c["data"]))
     return tables, rejects
+
+
+def account_rows(data: dict, program: str, kind: str) -> list[tuple]:
+    seen = set()
+    out = []
+    for row in data["account_snapshots"]:
+        if row["account_type"] != kind or row["owner"] != program:
+            continue
+        key = (row["snapshot_slot"], row["address"])
+        if key in seen:
+            continue
+        seen.add(key)
+        cur = Cursor(row["data"], 0)
+        try:
+            if kind == "credential":
+                vals = (cur.addr(), cur.blob(), tuple(cur.many(cur.addr)))
+            elif kind == "schema":
+                vals = (cur.addr(), cur.blob(), cur.blob(), cur.blob(), cur.blob(), cur.u8() != 0, cur.u8())
+            else:
+                vals = (cur.addr(), cur.addr(), cur.addr(), cur.blob(), cur.addr(), cur.i64(), cur.addr())
+        except Short:
+            continue
+        out.append(key + vals)
+    return out
+
+
+def event_rows(data: dict, program: str) -> list[tuple]:
+    seen = set()
+    out = []
+    for row in data["program_logs"]:
+        if row["program_id"] != program or row["kind"] != "data":
+            continue
+        key = (row["block_number"], row["transaction_index"], row["log_index"])
+        if key in seen:
+            continue
+        seen.add(key)
+        msg = row["message"]
+        if not (msg.startswith("0x") or msg.startswith("0X")):
+            continue
+        body = msg[2:]
+        if len(body) % 2 or any(ch not in "0123456789abcdefABCDEF" for ch in body):
+            continue
+        cur = Cursor(bytes.fromhex(body), 0)
+        try:
+            vals = (cur.u8(), cur.addr(), cur.blob())
+        except Short:
+            continue
+        out.append(key + vals)
+    return out

@@ -97,3 +97,21 @@ def test_filter_by_accounts(spark, sample):
         if c["instruction_type"] == "createAttestation" and len(c["accounts"]) > 3 and c["accounts"][3] == schema
     )
     assert got == want
+
+
+@pytest.mark.parametrize("kind", ["credential", "schema", "attestation"])
+def test_account_snapshots_match(spark, kind):
+    for sample in ("sf0.001", "odd"):
+        folder = data_dir(sample)
+        got = getattr(jobs, f"{kind}_accounts")(spark, folder).collect()
+        want = bf.account_rows(bf.landed(folder), PROGRAM, kind)
+        assert _bag(got) == _bag(want)
+
+
+def test_event_logs_match(spark):
+    for sample in ("sf0.001", "odd"):
+        folder = data_dir(sample)
+        got = jobs.decode_event_logs(spark, folder).collect()
+        want = bf.event_rows(bf.landed(folder), PROGRAM)
+        assert _bag(got) == _bag(want)
+        assert len({(r[0], r[1], r[2]) for r in got}) == len(got)
