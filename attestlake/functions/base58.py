@@ -8,6 +8,7 @@ UDF body stays small and testable.
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,34 +17,83 @@ from pyspark.sql import types as T
 # Bitcoin base58 alphabet (no 0, O, I, l), in digit order 0..57.
 ALPHABET = "123456789ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz"
 
-_DIGIT = {ch: i for i, ch in enumerate(ALPHABET)}
-# Nine base58 digits fit in 53 bits, so a whole chunk is folded with one
-# big-integer multiply instead of nine.
-_CHUNK = 9
-_CHUNK_SCALE = 58**_CHUNK
+# Byte -> digit value; 255 marks a byte outside the alphabet.
+_TABLE = bytes(ALPHABET.index(chr(b)) if chr(b) in ALPHABET else 255 for b in range(256))
+# Ten base58 digits fit in an unsigned 64-bit integer, so numpy folds each
+# run of ten digits into one chunk value for a whole batch at once.
+_CHUNK = 10
+_CHUNK_POW = np.array([58 ** (_CHUNK - 1 - j) for j in range(_CHUNK)], dtype=np.uint64)
+_CHUNK_BASE = 58**_CHUNK
+# Rows with more chunks than this combine them pairwise (fast big-integer
+# products) instead of one chunk at a time.
+_PAIRWISE_FROM = 32
+
+
+def _combine(chunks: list[int]) -> int:
+    if len(chunks) < _PAIRWISE_FROM:
+        num = 0
+        for v in chunks:
+            num = num * _CHUNK_BASE + v
+        return num
+    base = _CHUNK_BASE
+    while len(chunks) > 1:
+        if len(chunks) % 2:
+            chunks.insert(0, 0)
+        chunks = [chunks[i] * base + chunks[i + 1] for i in range(0, len(chunks), 2)]
+        base = base * base
+    return chunks[0]
+
+
+def b58decode_many(texts: list[str | None]) -> list[bytes | None]:
+    """Decode a batch of base58 texts; ``None`` for NULL or non-base58 text.
+
+    Each leading ``'1'`` is one leading zero byte; the empty string decodes
+    to empty bytes.
+    """
+    zeros: list[int] = []
+    spans: list[tuple[int, int] | None] = []
+    parts: list[bytes] = []
+    n_chunks = 0
+    for text in texts:
+        raw = None
+        if text is not None:
+            try:
+                raw = text.encode("ascii")
+            except UnicodeEncodeError:
+                raw = None
+        if raw is None:
+            zeros.append(0)
+            spans.append(None)
+            continue
+        body = raw.lstrip(b"1")
+        digits = body.translate(_TABLE)
+        if b"\xff" in digits:
+            zeros.append(0)
+            spans.append(None)
+            continue
+        zeros.append(len(raw) - len(body))
+        m = (len(digits) + _CHUNK - 1) // _CHUNK
+        parts.append(b"\x00" * (m * _CHUNK - len(digits)) + digits)
+        spans.append((n_chunks, n_chunks + m))
+        n_chunks += m
+    values: list[int] = []
+    if n_chunks:
+        arr = np.frombuffer(b"".join(parts), dtype=np.uint8).reshape(-1, _CHUNK).astype(np.uint64)
+        values = (arr @ _CHUNK_POW).tolist()
+    out: list[bytes | None] = []
+    for z, span in zip(zeros, spans):
+        if span is None:
+            out.append(None)
+            continue
+        num = _combine(values[span[0] : span[1]])
+        body = num.to_bytes((num.bit_length() + 7) // 8, "big") if num else b""
+        out.append(b"\x00" * z + body)
+    return out
 
 
 def b58decode(text: str) -> bytes | None:
-    """Decode base58 text; ``None`` if any character is outside the alphabet.
-
-    Each leading ``'1'`` is one leading zero byte. The empty string decodes
-    to empty bytes.
-    """
-    zeros = len(text) - len(text.lstrip("1"))
-    body = text[zeros:]
-    num = 0
-    digit = _DIGIT
-    for start in range(0, len(body), _CHUNK):
-        piece = body[start : start + _CHUNK]
-        part = 0
-        for ch in piece:
-            v = digit.get(ch)
-            if v is None:
-                return None
-            part = part * 58 + v
-        num = num * (58 ** len(piece) if len(piece) < _CHUNK else _CHUNK_SCALE) + part
-    out = num.to_bytes((num.bit_length() + 7) // 8, "big") if num else b""
-    return b"\x00" * zeros + out
+    """Decode base58 text; ``None`` if any character is outside the alphabet."""
+    return b58decode_many([text])[0]
 
 
 def b58encode(raw: bytes) -> str:
@@ -59,9 +109,7 @@ def b58encode(raw: bytes) -> str:
 
 @F.arrow_udf(T.BinaryType())
 def _base58_to_binary(text: pa.Array) -> pa.Array:
-    return pa.array(
-        [None if t is None else b58decode(t) for t in text.to_pylist()], type=pa.binary()
-    )
+    return pa.array(b58decode_many(text.to_pylist()), type=pa.binary())
 
 
 @F.arrow_udf(T.StringType())

@@ -104,6 +104,7 @@ def decode_by_layout(
     layouts: Sequence[InstructionLayout],
     payload: str = "payload",
     accounts: str = "accounts",
+    name_accounts: bool = True,
 ) -> DataFrame:
     """Decode instructions of any program with its layouts.
 
@@ -116,11 +117,12 @@ def decode_by_layout(
     decoder = payload_decoder(layouts)
     decoded = df.withColumn("__decoded", decoder(F.col(payload)))
     name = F.col("__decoded.instruction")
+    extra = [named_accounts(layouts, name, F.col(accounts)).alias("named_accounts")] if name_accounts else []
     return decoded.select(
         *[c for c in df.columns],
         name.alias("instruction_name"),
         F.col("__decoded.args").alias("args"),
-        named_accounts(layouts, name, F.col(accounts)).alias("named_accounts"),
+        *extra,
         F.col("__decoded.error").alias("decode_error"),
     )
 

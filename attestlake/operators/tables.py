@@ -13,11 +13,9 @@ decode costs one pass of the UDF.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from attestlake.functions.claims import normalize_claims
 from attestlake.layouts import SAS_BY_NAME, SAS_INSTRUCTIONS
@@ -39,46 +37,48 @@ TABLE_NAMES = ("credentials_raw", "schemas_raw", "attestations_raw", "tokenizati
 def decode_sas(flat: DataFrame) -> DataFrame:
     """Decode ``instructions_flat`` rows with the attestation program's
     layouts (adds ``args`` and ``decode_error``)."""
-    return decode_by_layout(flat, SAS_INSTRUCTIONS).drop("named_accounts", "instruction_name")
+    return decode_by_layout(flat, SAS_INSTRUCTIONS, name_accounts=False).drop("instruction_name")
 
 
-def _account(by_type: Mapping[str, str]) -> Column:
-    """Address of a named account, chosen per instruction type; '' when
-    the type has no such account or the list is too short."""
-    expr = None
-    for itype, account in by_type.items():
-        pos = SAS_BY_NAME[itype].position(account)
-        val = F.coalesce(F.get(F.col("accounts"), pos), F.lit(""))
-        cond = F.col("instruction_type") == F.lit(itype)
-        expr = F.when(cond, val) if expr is None else expr.when(cond, val)
-    return expr.otherwise(F.lit(""))
+def _account(by_type: Mapping[str, str]) -> str:
+    """SQL for the address of a named account, chosen per instruction type;
+    '' when the type has no such account or the list is too short.
+
+    Expressions are written as SQL text so that each table is planned with
+    one call into the JVM instead of one per sub-expression.
+    """
+    branches = " ".join(
+        f"WHEN '{itype}' THEN coalesce(get(accounts, {SAS_BY_NAME[itype].position(account)}), '')"
+        for itype, account in by_type.items()
+    )
+    return f"CASE instruction_type {branches} ELSE '' END"
 
 
-def _arg(name: str, default, types: tuple[str, ...] | None = None) -> Column:
-    """Decoded argument, defaulted; only for ``types`` when given."""
-    val = F.col(f"args.{name}")
-    if types is not None:
-        val = F.when(F.col("instruction_type").isin(*types), val)
-    return F.coalesce(val, default)
+def _arg(name: str, default: str, types: tuple[str, ...] | None = None) -> str:
+    """SQL for a decoded argument, defaulted; only for ``types`` when given."""
+    if types is None:
+        return f"coalesce(args.{name}, {default})"
+    listed = ", ".join(f"'{t}'" for t in types)
+    return f"CASE WHEN instruction_type IN ({listed}) THEN coalesce(args.{name}, {default}) ELSE {default} END"
 
 
 def _decoded(decoded: DataFrame, types: tuple[str, ...]) -> DataFrame:
-    return decoded.where(F.col("instruction_type").isin(*types) & F.col("decode_error").isNull())
+    listed = ", ".join(f"'{t}'" for t in types)
+    return decoded.where(f"instruction_type IN ({listed}) AND decode_error IS NULL")
 
 
-def _empty_strings() -> Column:
-    return F.array().cast(T.ArrayType(T.StringType()))
+_EMPTY_STRINGS = "CAST(array() AS array<string>)"
 
 
 def credentials_raw(decoded: DataFrame) -> DataFrame:
     """createCredential and changeAuthorizedSigners rows."""
-    return _decoded(decoded, CREDENTIAL_TYPES).select(
+    return _decoded(decoded, CREDENTIAL_TYPES).selectExpr(
         *ENVELOPE,
-        _account({"createCredential": "credential", "changeAuthorizedSigners": "credential"}).alias("credential_pda"),
-        _account({"createCredential": "authority", "changeAuthorizedSigners": "authority"}).alias("authority"),
-        _arg("name", F.lit(""), ("createCredential",)).alias("name"),
-        _arg("signers", _empty_strings()).alias("signers"),
-        _empty_strings().alias("previous_signers"),
+        _account({"createCredential": "credential", "changeAuthorizedSigners": "credential"}) + " AS credential_pda",
+        _account({"createCredential": "authority", "changeAuthorizedSigners": "authority"}) + " AS authority",
+        _arg("name", "''", ("createCredential",)) + " AS name",
+        _arg("signers", _EMPTY_STRINGS) + " AS signers",
+        _EMPTY_STRINGS + " AS previous_signers",
     )
 
 
@@ -91,23 +91,20 @@ def schemas_raw(decoded: DataFrame) -> DataFrame:
         "changeSchemaDescription": "schema",
         "changeSchemaVersion": "newSchema",
     }
-    every = {t: None for t in SCHEMA_TYPES}
-    return _decoded(decoded, SCHEMA_TYPES).select(
+    return _decoded(decoded, SCHEMA_TYPES).selectExpr(
         *ENVELOPE,
-        _account(schema_account).alias("schema_pda"),
-        _account({t: "credential" for t in every}).alias("credential_pda"),
-        _account({t: "authority" for t in every}).alias("authority"),
-        _arg("name", F.lit(""), ("createSchema",)).alias("name"),
-        _arg("description", F.lit("")).alias("description"),
-        F.lit("").alias("previous_description"),
-        F.coalesce(F.lower(F.hex(F.col("args.layout"))), F.lit("")).alias("layout_buffer"),
-        _arg("field_names", _empty_strings()).alias("field_names"),
-        F.when(F.col("instruction_type") == "changeSchemaStatus", F.col("args.is_paused").cast("int"))
-        .otherwise(F.lit(0))
-        .alias("is_paused"),
-        F.lit(0).alias("previous_status"),
-        _account({"changeSchemaVersion": "existingSchema"}).alias("existing_schema_pda"),
-        _account({"changeSchemaVersion": "newSchema"}).alias("new_schema_pda"),
+        _account(schema_account) + " AS schema_pda",
+        _account({t: "credential" for t in SCHEMA_TYPES}) + " AS credential_pda",
+        _account({t: "authority" for t in SCHEMA_TYPES}) + " AS authority",
+        _arg("name", "''", ("createSchema",)) + " AS name",
+        _arg("description", "''") + " AS description",
+        "'' AS previous_description",
+        "coalesce(lower(hex(args.layout)), '') AS layout_buffer",
+        _arg("field_names", _EMPTY_STRINGS) + " AS field_names",
+        "CASE WHEN instruction_type = 'changeSchemaStatus' THEN CAST(args.is_paused AS INT) ELSE 0 END AS is_paused",
+        "0 AS previous_status",
+        _account({"changeSchemaVersion": "existingSchema"}) + " AS existing_schema_pda",
+        _account({"changeSchemaVersion": "newSchema"}) + " AS new_schema_pda",
     )
 
 
@@ -115,51 +112,48 @@ def attestations_raw(decoded: DataFrame) -> DataFrame:
     """Issue and close rows, regular or tokenized; the claim is stored as
     JSON text when it is strict JSON, else as lower-case hex."""
     tokenized = ("createTokenizedAttestation",)
-    return _decoded(decoded, ATTESTATION_TYPES).select(
+    rows = _decoded(decoded, ATTESTATION_TYPES).withColumn("__claim", normalize_claims(F.col("args.data")))
+    return rows.selectExpr(
         *ENVELOPE,
-        _account({t: "attestation" for t in ATTESTATION_TYPES}).alias("attestation_pda"),
-        _account({t: "credential" for t in ATTESTATION_TYPES}).alias("credential_pda"),
-        _account({t: "schema" for t in ISSUE_TYPES}).alias("schema_pda"),
-        _account({t: "authority" for t in ATTESTATION_TYPES}).alias("authority"),
-        _arg("nonce", F.lit("")).alias("nonce"),
-        F.coalesce(normalize_claims(F.col("args.data")), F.lit("")).alias("claim_data"),
-        _arg("expiry", F.lit(0).cast("long")).alias("expiry"),
-        F.col("instruction_type").isin("createTokenizedAttestation", "closeTokenizedAttestation").cast("int").alias(
-            "is_tokenized"
-        ),
-        _arg("name", F.lit(""), tokenized).alias("token_name"),
-        _arg("uri", F.lit("")).alias("token_uri"),
-        _arg("symbol", F.lit("")).alias("token_symbol"),
-        _arg("mint_account_space", F.lit(0)).alias("mint_account_space"),
-        _account({"createTokenizedAttestation": "attestationMint", "closeTokenizedAttestation": "attestationMint"}).alias(
-            "attestation_mint"
-        ),
-        _account({"createTokenizedAttestation": "schemaMint"}).alias("schema_mint"),
-        _account({"createTokenizedAttestation": "recipient"}).alias("recipient"),
-        _account({"createTokenizedAttestation": "recipientTokenAccount"}).alias("recipient_token_account"),
+        _account({t: "attestation" for t in ATTESTATION_TYPES}) + " AS attestation_pda",
+        _account({t: "credential" for t in ATTESTATION_TYPES}) + " AS credential_pda",
+        _account({t: "schema" for t in ISSUE_TYPES}) + " AS schema_pda",
+        _account({t: "authority" for t in ATTESTATION_TYPES}) + " AS authority",
+        _arg("nonce", "''") + " AS nonce",
+        "coalesce(__claim, '') AS claim_data",
+        _arg("expiry", "CAST(0 AS BIGINT)") + " AS expiry",
+        "CAST(instruction_type IN ('createTokenizedAttestation', 'closeTokenizedAttestation') AS INT) AS is_tokenized",
+        _arg("name", "''", tokenized) + " AS token_name",
+        _arg("uri", "''") + " AS token_uri",
+        _arg("symbol", "''") + " AS token_symbol",
+        _arg("mint_account_space", "0") + " AS mint_account_space",
+        _account({"createTokenizedAttestation": "attestationMint", "closeTokenizedAttestation": "attestationMint"})
+        + " AS attestation_mint",
+        _account({"createTokenizedAttestation": "schemaMint"}) + " AS schema_mint",
+        _account({"createTokenizedAttestation": "recipient"}) + " AS recipient",
+        _account({"createTokenizedAttestation": "recipientTokenAccount"}) + " AS recipient_token_account",
     )
 
 
 def tokenization_raw(decoded: DataFrame) -> DataFrame:
     """tokenizeSchema rows with the exact unsigned maximum size."""
-    every = {"tokenizeSchema": None}
-    return _decoded(decoded, TOKENIZATION_TYPES).select(
+    return _decoded(decoded, TOKENIZATION_TYPES).selectExpr(
         *ENVELOPE,
-        _account({t: "schema" for t in every}).alias("schema_pda"),
-        _account({t: "credential" for t in every}).alias("credential_pda"),
-        _account({t: "authority" for t in every}).alias("authority"),
-        _account({t: "mint" for t in every}).alias("mint_pda"),
-        F.col("args.max_size").cast("decimal(20,0)").alias("max_size"),
-        _account({t: "sasPda" for t in every}).alias("sas_pda"),
+        _account({"tokenizeSchema": "schema"}) + " AS schema_pda",
+        _account({"tokenizeSchema": "credential"}) + " AS credential_pda",
+        _account({"tokenizeSchema": "authority"}) + " AS authority",
+        _account({"tokenizeSchema": "mint"}) + " AS mint_pda",
+        "CAST(args.max_size AS DECIMAL(20,0)) AS max_size",
+        _account({"tokenizeSchema": "sasPda"}) + " AS sas_pda",
     )
 
 
 def events_raw(decoded: DataFrame) -> DataFrame:
     """emitEvent rows; the event bytes are not stored."""
-    return _decoded(decoded, EVENT_TYPES).select(
+    return _decoded(decoded, EVENT_TYPES).selectExpr(
         *ENVELOPE,
-        _account({"emitEvent": "eventAuthority"}).alias("event_authority"),
-        F.lit("").alias("event_data"),
+        _account({"emitEvent": "eventAuthority"}) + " AS event_authority",
+        "'' AS event_data",
     )
 
 
@@ -188,28 +182,60 @@ def decode_rejects(candidates: DataFrame, decoded: DataFrame) -> DataFrame:
     return bad_text.unionByName(short)
 
 
-@dataclass(frozen=True)
 class RawTables:
-    """The five raw event tables."""
+    """The five raw event tables, each built on first use so that a report
+    reading two of them does not plan the other three."""
+
+    _BUILDERS = {
+        "credentials_raw": credentials_raw,
+        "schemas_raw": schemas_raw,
+        "attestations_raw": attestations_raw,
+        "tokenization_raw": tokenization_raw,
+        "events_raw": events_raw,
+    }
+
+    def __init__(self, factories: dict):
+        self._factories = dict(factories)
+        self._built: dict[str, DataFrame] = {}
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._factories[name]()
+        return self._built[name]
 
-    credentials: DataFrame
-    schemas: DataFrame
-    attestations: DataFrame
-    tokenization: DataFrame
-    events: DataFrame
+    @property
+    def credentials(self) -> DataFrame:
+        return self._get("credentials_raw")
+
+    @property
+    def schemas(self) -> DataFrame:
+        return self._get("schemas_raw")
+
+    @property
+    def attestations(self) -> DataFrame:
+        return self._get("attestations_raw")
+
+    @property
+    def tokenization(self) -> DataFrame:
+        return self._get("tokenization_raw")
+
+    @property
+    def events(self) -> DataFrame:
+        return self._get("events_raw")
 
     @staticmethod
     def from_decoded(decoded: DataFrame) -> RawTables:
-        return RawTables(
-            credentials_raw(decoded),
-            schemas_raw(decoded),
-            attestations_raw(decoded),
-            tokenization_raw(decoded),
-            events_raw(decoded),
-        )
+        return RawTables({name: (lambda b=b: b(decoded)) for name, b in RawTables._BUILDERS.items()})
+
+    @staticmethod
+    def of(credentials: DataFrame, schemas: DataFrame, attestations: DataFrame, tokenization: DataFrame,
+           events: DataFrame) -> RawTables:
+        frames = dict(zip(TABLE_NAMES, (credentials, schemas, attestations, tokenization, events)))
+        return RawTables({name: (lambda df=df: df) for name, df in frames.items()})
 
     def by_name(self) -> dict[str, DataFrame]:
-        return dict(zip(TABLE_NAMES, (self.credentials, self.schemas, self.attestations, self.tokenization, self.events)))
+        return {name: self._get(name) for name in TABLE_NAMES}
 
     def map(self, fn) -> RawTables:
-        return RawTables(*(fn(df) for df in (self.credentials, self.schemas, self.attestations, self.tokenization, self.events)))
+        """Apply ``fn`` to each table, lazily."""
+        return RawTables({name: (lambda name=name: fn(self._get(name))) for name in TABLE_NAMES})
