@@ -51,10 +51,16 @@ def empty_feed(spark: SparkSession) -> BlockFeed:
     )
 
 
+_SCHEMAS: dict[str, T.StructType] = {}
+
+
 def output_schemas(spark: SparkSession) -> dict[str, T.StructType]:
-    """Stored schema of each output (analysed on an empty feed; no job runs)."""
-    outs = build_outputs(SasPipeline(empty_feed(spark), ""))
-    return {name: df.schema for name, df in outs.items()}
+    """Stored schema of each output (analysed once on an empty feed; no job
+    runs)."""
+    if not _SCHEMAS:
+        outs = build_outputs(SasPipeline(empty_feed(spark), ""))
+        _SCHEMAS.update({name: df.schema for name, df in outs.items()})
+    return dict(_SCHEMAS)
 
 
 def read_outputs(spark: SparkSession, root: str, register_views: bool = True) -> dict[str, DataFrame]:
