@@ -284,6 +284,10 @@ def tokenization_impact_corrected(spark, landing_dir):
     return R.tokenization_impact(_tables(spark, landing_dir), corrected=True)
 
 
+def schema_version_adoption(spark, landing_dir):
+    return R.schema_version_adoption(_tables(spark, landing_dir))
+
+
 # ---------------------------------------------------------------- ingest
 
 

@@ -371,6 +371,23 @@ def _tokenization_impact(corrected: bool) -> str:
 TOKENIZATION_IMPACT = _tokenization_impact(False)
 TOKENIZATION_IMPACT_CORRECTED = _tokenization_impact(True)
 
+SCHEMA_VERSION_ADOPTION = f"""
+WITH v AS (
+    SELECT existing_schema_pda, schema_pda AS new_schema_pda, credential_pda,
+           array_to_string(field_names, ', ') AS field_structure, min(timestamp) AS version_created
+    FROM schemas_raw WHERE instruction_type = 'changeSchemaVersion'
+    GROUP BY existing_schema_pda, schema_pda, credential_pda, array_to_string(field_names, ', ')
+)
+SELECT v.existing_schema_pda, v.new_schema_pda, v.credential_pda, v.field_structure, v.version_created,
+       count(a.schema_pda)::BIGINT AS total_attestations,
+       count(CASE WHEN a.is_tokenized = 1 THEN 1 END)::BIGINT AS tokenized_attestations,
+       min(a.timestamp) AS first_attestation, max(a.timestamp) AS last_attestation
+FROM v LEFT JOIN {_ISSUED} a ON a.schema_pda = v.new_schema_pda
+GROUP BY v.existing_schema_pda, v.new_schema_pda, v.credential_pda, v.field_structure, v.version_created
+ORDER BY total_attestations DESC, existing_schema_pda, new_schema_pda, credential_pda, field_structure,
+         version_created, tokenized_attestations, first_attestation, last_attestation
+"""
+
 # Report name -> SQL.
 REPORT_SQL = {
     "table_status": TABLE_STATUS,
@@ -404,4 +421,5 @@ REPORT_SQL = {
     "tokenized_recipients": TOKENIZED_RECIPIENTS,
     "tokenization_impact": TOKENIZATION_IMPACT,
     "tokenization_impact_corrected": TOKENIZATION_IMPACT_CORRECTED,
+    "schema_version_adoption": SCHEMA_VERSION_ADOPTION,
 }

@@ -717,3 +717,43 @@ def tokenization_impact(t: RawTables, corrected: bool = False) -> DataFrame:
         days.cast("long").alias("days_of_activity"),
     )
     return _ordered(out, ["tokenized_attestations_created"])
+
+
+def schema_version_adoption(t: RawTables) -> DataFrame:
+    """Per new schema version: attestations issued under its address.
+
+    A schema changed with changeSchemaVersion gets a new address that has
+    no createSchema row, so the definition-joined reports drop its
+    attestations. This report starts from the version rows instead: one row
+    per distinct (existing schema, new schema, credential, field list), with
+    the first time that version was created and the issues under the new
+    address (0 and no times when there are none).
+    """
+    versions = (
+        t.schemas.where(F.col("instruction_type") == "changeSchemaVersion")
+        .groupBy(
+            "existing_schema_pda",
+            F.col("schema_pda").alias("new_schema_pda"),
+            "credential_pda",
+            fields_text().alias("field_structure"),
+        )
+        .agg(F.min("timestamp").alias("version_created"))
+    )
+    per_schema = issued(t).groupBy(F.col("schema_pda").alias("new_schema_pda")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("is_tokenized") == 1).alias("tok"),
+        F.min("timestamp").alias("first_attestation"),
+        F.max("timestamp").alias("last_attestation"),
+    )
+    out = versions.join(per_schema, "new_schema_pda", "left").select(
+        "existing_schema_pda",
+        "new_schema_pda",
+        "credential_pda",
+        "field_structure",
+        "version_created",
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("total_attestations"),
+        F.coalesce(F.col("tok"), F.lit(0)).cast("long").alias("tokenized_attestations"),
+        "first_attestation",
+        "last_attestation",
+    )
+    return _ordered(out, ["total_attestations"])

@@ -50,6 +50,7 @@ REPORTS = {
     "tokenized_recipients": R.tokenized_recipients,
     "tokenization_impact": R.tokenization_impact,
     "tokenization_impact_corrected": lambda t: R.tokenization_impact(t, corrected=True),
+    "schema_version_adoption": R.schema_version_adoption,
 }
 
 
