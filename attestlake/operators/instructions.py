@@ -50,11 +50,15 @@ def select_instructions(instructions: DataFrame, program_id: str) -> DataFrame:
             & (F.col("is_committed") | F.col("is_committed").isNull())
         )
         .select("block_number", "position", "transaction_index", "instruction_address", "accounts", "data")
+        # One shuffle places every instruction with its transaction: the
+        # de-duplication below and the join with the transactions reuse this
+        # partitioning instead of shuffling the instructions again.
+        .repartition("block_number", "transaction_index")
         # Copies of a redelivered block are identical rows, so de-duplicating
         # whole rows keeps one per (block_number, position). Grouping by every
-        # column with no aggregate buffer stays a hash aggregate with a
-        # map-side partial step, where a key-only dropDuplicates would carry
-        # array columns through a sort-based aggregate.
+        # column with no aggregate buffer stays a hash aggregate, where a
+        # key-only dropDuplicates would carry array columns through a
+        # sort-based aggregate.
         .distinct()
     )
 
@@ -70,20 +74,23 @@ def block_times(blocks: DataFrame) -> DataFrame:
 
 def transaction_hashes(transactions: DataFrame) -> DataFrame:
     """First signature of each (block, transaction index), '' if none."""
-    return transactions.select(
-        "block_number",
-        "transaction_index",
-        F.coalesce(F.get(F.col("signatures"), 0), F.lit("")).alias("transaction_hash"),
-    ).distinct()
+    return (
+        transactions.select(
+            "block_number",
+            "transaction_index",
+            F.coalesce(F.get(F.col("signatures"), 0), F.lit("")).alias("transaction_hash"),
+        )
+        # Partitioned like the instructions, so the join adds no shuffle.
+        .repartition("block_number", "transaction_index")
+        .distinct()
+    )
 
 
 def attach_context(instructions: DataFrame, blocks: DataFrame, transactions: DataFrame) -> DataFrame:
     """Add ``slot``, ``timestamp`` and ``transaction_hash`` to instructions."""
-    with_time = instructions.join(block_times(blocks), "block_number", "inner")
-    with_tx = with_time.join(
-        transaction_hashes(transactions), ["block_number", "transaction_index"], "left"
-    )
-    return with_tx.withColumn("transaction_hash", F.coalesce("transaction_hash", F.lit(""))).withColumnRenamed(
+    with_tx = instructions.join(transaction_hashes(transactions), ["block_number", "transaction_index"], "left")
+    with_time = with_tx.join(block_times(blocks), "block_number", "inner")
+    return with_time.withColumn("transaction_hash", F.coalesce("transaction_hash", F.lit(""))).withColumnRenamed(
         "block_number", "slot"
     )
 
