@@ -9,7 +9,9 @@ the Spark session so that jobs run unchanged under ``spark-submit``:
 * ``spark.attestlake.asOf``: reference time of clock-dependent reports, ISO
   text in UTC (default :data:`DEFAULT_AS_OF`, the end of the landed span);
 * ``spark.attestlake.outputRoot``: where ingest jobs write their tables
-  (default: a folder under the session's checkpoint directory).
+  (default: a folder under the session's checkpoint directory);
+* ``spark.attestlake.tablesRoot``: when set, reports read the raw tables
+  written there by ingest instead of decoding the landed feed.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from attestlake.operators.rollups import credentials_summary as _credentials_sum
 from attestlake.operators.rollups import schemas_summary as _schemas_summary
 from attestlake.operators.decode import decode_by_layout as _decode_by_layout
 from attestlake.layouts import SAS_INSTRUCTIONS
+from attestlake.operators.tables import TABLE_NAMES, RawTables
 from attestlake.plans import reports as R
 from attestlake.plans import suites
 from attestlake.plans.pipeline import SasPipeline
@@ -66,9 +69,20 @@ def pipeline(spark: SparkSession, landing_dir: str) -> SasPipeline:
 
 
 def _tables(spark, landing_dir):
-    """Raw tables decoded from the landed feed. A report reads several of
-    them, so the decoded instructions are cached (spilling to disk) and
-    each report decodes the feed once."""
+    """Raw tables for a report.
+
+    With ``spark.attestlake.tablesRoot`` set, the tables written there by
+    ingest are read (the production path: reports scan decoded, columnar
+    tables). Otherwise they are decoded from the landed feed; a report reads
+    several of them, so the decoded instructions are cached (spilling to
+    disk) and each report decodes the feed once.
+    """
+    root = spark.conf.get("spark.attestlake.tablesRoot", None)
+    if root:
+        from attestlake.plans.ingest import read_outputs
+
+        outs = read_outputs(spark, root, register_views=False)
+        return RawTables.of(*(outs[name] for name in TABLE_NAMES))
     return pipeline(spark, landing_dir).persist_decoded().raw_tables()
 
 

@@ -116,3 +116,16 @@ def test_stream_equals_batch_across_micro_batches_and_restart(spark, scratch, ba
     got = _counts(ingest_stream(spark, landing, root, checkpoint, PROGRAM, max_files_per_trigger=1))
     assert got == counts
     assert _content(spark, root) == _content(spark, batch_dir)
+
+
+def test_reports_read_ingested_tables(spark, batch_root):
+    from attestlake.plans import jobs
+
+    root, _ = batch_root
+    direct = sorted(tuple(r) for r in jobs.schema_performance(spark, data_dir("sf0.001")).collect())
+    spark.conf.set("spark.attestlake.tablesRoot", root)
+    try:
+        ingested = sorted(tuple(r) for r in jobs.schema_performance(spark, data_dir("sf0.001")).collect())
+    finally:
+        spark.conf.unset("spark.attestlake.tablesRoot")
+    assert ingested == direct
