@@ -11,6 +11,8 @@ their partial counts over all batches.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,6 +92,23 @@ def output_counts(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def write_all(store: VersionedStore, writes: dict[str, tuple[DataFrame, tuple[str, ...]]], version: int,
+              attempt: str, scope: str = "__scope") -> None:
+    """Write several outputs of one attempt as concurrent Spark jobs.
+
+    Each output is small next to the decode that feeds them all; running
+    the writes side by side keeps the cluster busy instead of draining it
+    between jobs. Any failure propagates before the attempt is committed.
+    """
+    with ThreadPoolExecutor(max_workers=len(writes) or 1) as pool:
+        futures = [
+            pool.submit(store.write, name, df, version, attempt, scope, sort_by)
+            for name, (df, sort_by) in writes.items()
+        ]
+        for f in futures:
+            f.result()
+
+
 def ingest_blocks(feed: BlockFeed, program_id: str, root: str, batch_id: int) -> DataFrame:
     """Decode ``feed`` and write all outputs as batch ``batch_id``.
 
@@ -102,9 +121,13 @@ def ingest_blocks(feed: BlockFeed, program_id: str, root: str, batch_id: int) ->
     store = VersionedStore(spark, root)
     attempt = store.new_attempt()
     try:
-        for name, df in build_outputs(p).items():
-            sort_by = ("slot",) if name in TABLE_NAMES or name == REJECTS else ()
-            store.write(name, df.withColumn("__scope", F.lit(batch_id)), batch_id, attempt, "__scope", sort_by)
+        writes = {
+            name: (df.withColumn("__scope", F.lit(batch_id)), ("slot",) if name in TABLE_NAMES or name == REJECTS else ())
+            for name, df in build_outputs(p).items()
+        }
+        # Fill the cache once, then write the outputs as concurrent jobs.
+        p.decoded.count()
+        write_all(store, writes, batch_id, attempt)
         store.commit(batch_id, attempt, spark.range(1).select(F.lit(batch_id).alias("scope")))
     finally:
         p.unpersist()

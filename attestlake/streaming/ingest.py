@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from attestlake.operators.tables import TABLE_NAMES
-from attestlake.plans.ingest import REJECTS, build_outputs, output_counts
+from attestlake.plans.ingest import REJECTS, build_outputs, output_counts, write_all
 from attestlake.plans.pipeline import SasPipeline
 from attestlake.sources.landed import SCHEMAS, BlockFeed, table_path
 from attestlake.sources.store import VersionedStore
@@ -112,8 +112,12 @@ class MicroBatchIngest:
                 & (F.col("is_committed") | F.col("is_committed").isNull())
             ),
         }
-        for table, rows in fresh.items():
-            store.write(STAGED[table], rows.withColumn("__scope", _bucket("block_number", b)), epoch_id, attempt, "__scope")
+        write_all(
+            store,
+            {STAGED[t]: (rows.withColumn("__scope", _bucket("block_number", b)), ()) for t, rows in fresh.items()},
+            epoch_id,
+            attempt,
+        )
 
         def staged(table: str) -> DataFrame:
             earlier = store.read(STAGED[table], SCHEMAS[table], mode="append", keep_scope=True)
@@ -121,12 +125,18 @@ class MicroBatchIngest:
             return earlier.unionByName(fresh[table])
 
         feed = BlockFeed(staged("blocks"), staged("block_transactions"), staged("block_instructions"))
-        outputs = build_outputs(SasPipeline(feed, self.program_id), _bucket("slot", b).alias("__scope"))
-        for name, df in outputs.items():
-            if "__scope" not in df.columns:
-                df = df.withColumn("__scope", _bucket("slot", b))
-            sort_by = ("slot",) if name in TABLE_NAMES or name == REJECTS else ()
-            store.write(name, df, epoch_id, attempt, "__scope", sort_by)
+        pipeline = SasPipeline(feed, self.program_id).persist_decoded()
+        try:
+            outputs = build_outputs(pipeline, _bucket("slot", b).alias("__scope"))
+            writes = {}
+            for name, df in outputs.items():
+                if "__scope" not in df.columns:
+                    df = df.withColumn("__scope", _bucket("slot", b))
+                writes[name] = (df, ("slot",) if name in TABLE_NAMES or name == REJECTS else ())
+            pipeline.decoded.count()
+            write_all(store, writes, epoch_id, attempt)
+        finally:
+            pipeline.unpersist()
         store.commit(epoch_id, attempt, touched)
 
 
