@@ -29,9 +29,12 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def shared_tables(p: SasPipeline) -> RawTables:
-    """The five raw tables, decoded once and materialised."""
-    decoded = materialize(p.decoded)
-    return RawTables.from_decoded(decoded).map(materialize)
+    """The five raw tables over one materialised decode. The attestation
+    table, whose claim text comes from a Python UDF, is materialised too;
+    the others are plain projections of the decoded rows."""
+    t = RawTables.from_decoded(materialize(p.decoded))
+    attestations = materialize(t.attestations)
+    return RawTables.of(t.credentials, t.schemas, attestations, t.tokenization, t.events)
 
 
 def run_suite(tables: RawTables, reports: list[tuple[str, Callable[[RawTables], DataFrame]]]) -> DataFrame:
