@@ -34,7 +34,9 @@ def decode_account_snapshots(snapshots: DataFrame, account_type: str, program_id
     rows = (
         snapshots.where((F.col("account_type") == F.lit(account_type)) & (F.col("owner") == F.lit(program_id)))
         .select("snapshot_slot", "address", "data")
-        .dropDuplicates(["snapshot_slot", "address"])
+        # Reads equal in (snapshot_slot, address) are identical copies: a
+        # whole-row distinct keeps one with a hash aggregate.
+        .distinct()
     )
     decoded = rows.select("snapshot_slot", "address", decode_struct("data", layout).alias("body"))
     return decoded.where(F.col("body").isNotNull()).select(
@@ -65,7 +67,8 @@ def decode_event_logs(logs: DataFrame, program_id: str, layout: Layout = CLOSE_A
     rows = (
         logs.where((F.col("program_id") == F.lit(program_id)) & (F.col("kind") == F.lit("data")))
         .select("block_number", "transaction_index", "log_index", "message")
-        .dropDuplicates(["block_number", "transaction_index", "log_index"])
+        # Copies of a redelivered block's messages are identical rows.
+        .distinct()
         .where(hex_ok)
         .select(
             "block_number",

@@ -159,3 +159,43 @@ def struct_decoder(layout: Layout, offset: int = 0):
 def decode_struct(col: Column | str, layout: Layout, offset: int = 0) -> Column:
     """Column of bytes -> struct decoded by ``layout`` (NULL if too short)."""
     return struct_decoder(layout, offset)(F.col(col) if isinstance(col, str) else col)
+
+
+def _snake(name: str) -> str:
+    out = []
+    for ch in name:
+        if ch.isupper():
+            out.append("_" + ch.lower())
+        else:
+            out.append(ch)
+    return "".join(out)
+
+
+def decode_instruction(
+    df: DataFrame,
+    layout: InstructionLayout,
+    payload: str = "payload",
+    accounts: str = "accounts",
+) -> DataFrame:
+    """Rows of one instruction type, decoded into flat columns.
+
+    Keeps the rows whose payload starts with the layout's discriminator and
+    adds one column per named account (snake case, '' past the end of the
+    list), one per argument, and ``decode_error`` (NULL unless the payload
+    is too short). The other input columns are kept; ``payload`` and
+    ``accounts`` are dropped.
+    """
+    disc = layout.discriminator
+    matched = df.where(F.substring(F.col(payload), 1, len(disc)) == F.lit(bytearray(disc)))
+    body = decode_struct(F.col(payload), layout.args, len(disc)) if layout.args else None
+    keep = [c for c in df.columns if c not in (payload, accounts)]
+    cols = [F.col(c) for c in keep]
+    cols += [F.coalesce(F.get(F.col(accounts), i), F.lit("")).alias(_snake(a)) for i, a in enumerate(layout.accounts)]
+    if body is not None:
+        decoded = matched.withColumn("__body", body)
+        cols += [F.col(f"__body.{name}").alias(name) for name, _ in layout.args]
+        cols.append(
+            F.when(F.col("__body").isNull(), F.lit(f"truncated {layout.name} payload")).alias("decode_error")
+        )
+        return decoded.select(*cols)
+    return matched.select(*cols, F.lit(None).cast("string").alias("decode_error"))

@@ -67,3 +67,20 @@ def test_suite_rows_equal_reports(spark):
         "attestation_data_inspection", "content_analysis_by_schema", "claim_data_patterns", "data_size_complexity",
         "expiry_patterns", "identity_attestations", "professional_attestations", "tokenized_recipients",
     }
+
+
+def test_decode_instruction_matches_raw_tables(spark):
+    from attestlake.layouts import SAS_BY_NAME
+    from attestlake.operators.decode import decode_instruction
+
+    p = SasPipeline(read_blocks(spark, data_dir("odd")), PROGRAM)
+    flat = p.flat()
+    got = decode_instruction(flat, SAS_BY_NAME["createSchema"]).where("decode_error IS NULL")
+    want = p.raw_tables().schemas.where("instruction_type = 'createSchema'")
+    got_rows = sorted((r.slot, r.schema, r.credential, r.authority, r.name, r.description, tuple(r.field_names))
+                      for r in got.collect())
+    want_rows = sorted((r.slot, r.schema_pda, r.credential_pda, r.authority, r.name, r.description,
+                        tuple(r.field_names)) for r in want.collect())
+    assert got_rows == want_rows
+    closes = decode_instruction(flat, SAS_BY_NAME["closeTokenizedAttestation"])
+    assert "attestation_mint" in closes.columns and closes.where("decode_error IS NOT NULL").count() == 0
