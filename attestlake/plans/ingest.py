@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -115,9 +114,7 @@ def ingest_blocks(feed: BlockFeed, program_id: str, root: str, batch_id: int) ->
     Returns the row count of every output after the run.
     """
     spark = feed.blocks.sparkSession
-    p = SasPipeline(feed, program_id)
-    p._candidates = p.candidates.persist(StorageLevel.MEMORY_AND_DISK)
-    p.persist_decoded()
+    p = SasPipeline(feed, program_id).persist_candidates().persist_decoded()
     store = VersionedStore(spark, root)
     attempt = store.new_attempt()
     try:
@@ -131,5 +128,4 @@ def ingest_blocks(feed: BlockFeed, program_id: str, root: str, batch_id: int) ->
         store.commit(batch_id, attempt, spark.range(1).select(F.lit(batch_id).alias("scope")))
     finally:
         p.unpersist()
-        p._candidates.unpersist()
     return output_counts(spark, root)

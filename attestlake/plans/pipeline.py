@@ -52,9 +52,16 @@ class SasPipeline:
         self._decoded = self.decoded.persist(StorageLevel.MEMORY_AND_DISK)
         return self
 
+    def persist_candidates(self) -> SasPipeline:
+        """Keep the candidates (with their decoded payload bytes): the
+        rejects read them beside the decoded instructions."""
+        self._candidates = self.candidates.persist(StorageLevel.MEMORY_AND_DISK)
+        return self
+
     def unpersist(self) -> None:
-        if self._decoded is not None:
-            self._decoded.unpersist()
+        for df in (self._decoded, self._candidates):
+            if df is not None:
+                df.unpersist()
 
     def classify(self) -> DataFrame:
         return classify_instructions(self.candidates)
