@@ -50,15 +50,13 @@ def select_instructions(instructions: DataFrame, program_id: str) -> DataFrame:
             & (F.col("is_committed") | F.col("is_committed").isNull())
         )
         .select("block_number", "position", "transaction_index", "instruction_address", "accounts", "data")
-        # One shuffle places every instruction with its transaction: the
-        # de-duplication below and the join with the transactions reuse this
-        # partitioning instead of shuffling the instructions again.
-        .repartition("block_number", "transaction_index")
         # Copies of a redelivered block are identical rows, so de-duplicating
         # whole rows keeps one per (block_number, position). Grouping by every
-        # column with no aggregate buffer stays a hash aggregate, where a
-        # key-only dropDuplicates would carry array columns through a
-        # sort-based aggregate.
+        # column with no aggregate buffer stays a hash aggregate whose partial
+        # step drops copies inside each input partition before the shuffle,
+        # so even a block delivered many times does not pile up on one task
+        # (a key-only dropDuplicates would also carry the array columns
+        # through a sort-based aggregate).
         .distinct()
     )
 
@@ -80,8 +78,6 @@ def transaction_hashes(transactions: DataFrame) -> DataFrame:
             "transaction_index",
             F.coalesce(F.get(F.col("signatures"), 0), F.lit("")).alias("transaction_hash"),
         )
-        # Partitioned like the instructions, so the join adds no shuffle.
-        .repartition("block_number", "transaction_index")
         .distinct()
     )
 
