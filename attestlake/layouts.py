@@ -132,3 +132,45 @@ CLOSE_ATTESTATION_EVENT: Layout = (
     ("schema", "address"),
     ("attestation_data", "bytes"),
 )
+
+
+# Largest layouts table accepted: a program has at most a few hundred
+# instructions, and the table is read into the driver to build the decoder.
+MAX_LAYOUT_ROWS = 4096
+
+LAYOUT_TABLE_SCHEMA = (
+    "name string, discriminator string, accounts array<string>, "
+    "fields array<struct<name: string, type: string>>"
+)
+
+
+def layouts_table(spark, layouts=SAS_INSTRUCTIONS):
+    """A layouts table (one row per instruction: name, discriminator as hex,
+    account names by position, argument fields) for the given layouts."""
+    rows = [
+        (l.name, l.discriminator.hex(), list(l.accounts), [{"name": n, "type": t} for n, t in l.args])
+        for l in layouts
+    ]
+    return spark.createDataFrame(rows, LAYOUT_TABLE_SCHEMA)
+
+
+def layouts_from_table(table) -> tuple[InstructionLayout, ...]:
+    """Read a caller-supplied layouts table into layouts.
+
+    The table is configuration, not data: it is size-checked before it is
+    brought to the driver, where the decoder is built from it.
+    """
+    n = table.count()
+    if n > MAX_LAYOUT_ROWS:
+        raise ValueError(f"layouts table has {n} rows; at most {MAX_LAYOUT_ROWS} are accepted")
+    out = []
+    for row in table.select("name", "discriminator", "accounts", "fields").collect():
+        out.append(
+            InstructionLayout(
+                row["name"],
+                bytes.fromhex(row["discriminator"]),
+                tuple(row["accounts"] or ()),
+                tuple((f["name"], f["type"]) for f in (row["fields"] or ())),
+            )
+        )
+    return tuple(out)

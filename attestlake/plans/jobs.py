@@ -29,7 +29,7 @@ from attestlake.operators.rollups import (
 from attestlake.operators.rollups import credentials_summary as _credentials_summary
 from attestlake.operators.rollups import schemas_summary as _schemas_summary
 from attestlake.operators.decode import decode_by_layout as _decode_by_layout
-from attestlake.layouts import SAS_INSTRUCTIONS
+from attestlake.layouts import SAS_INSTRUCTIONS, layouts_from_table, layouts_table
 from attestlake.operators.tables import TABLE_NAMES, RawTables
 from attestlake.plans import reports as R
 from attestlake.plans import suites
@@ -104,9 +104,11 @@ def filter_by_accounts(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def decode_by_layout(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Every candidate decoded with the program's layouts table."""
+    """Every candidate decoded with a layouts table (the program's own,
+    built here as a table the way a caller would supply one)."""
     cands = pipeline(spark, landing_dir).candidates
-    decoded = _decode_by_layout(cands, SAS_INSTRUCTIONS)
+    layouts = layouts_from_table(layouts_table(spark, SAS_INSTRUCTIONS))
+    decoded = _decode_by_layout(cands, layouts)
     return decoded.select(
         "slot", "timestamp", "transaction_hash", "transaction_index", "instruction_address",
         "instruction_name", "named_accounts", "args", "decode_error",

@@ -84,3 +84,10 @@ def test_decode_instruction_matches_raw_tables(spark):
     assert got_rows == want_rows
     closes = decode_instruction(flat, SAS_BY_NAME["closeTokenizedAttestation"])
     assert "attestation_mint" in closes.columns and closes.where("decode_error IS NOT NULL").count() == 0
+
+
+def test_layouts_table_round_trip(spark):
+    from attestlake.layouts import SAS_INSTRUCTIONS, layouts_from_table, layouts_table
+
+    assert layouts_from_table(layouts_table(spark, LAYOUTS)) == tuple(LAYOUTS)
+    assert layouts_from_table(layouts_table(spark)) == SAS_INSTRUCTIONS
