@@ -304,6 +304,10 @@ def schema_version_adoption(spark, landing_dir):
     return R.schema_version_adoption(_tables(spark, landing_dir))
 
 
+def attestation_lifetimes(spark, landing_dir):
+    return R.attestation_lifetimes(_tables(spark, landing_dir))
+
+
 # ---------------------------------------------------------------- ingest
 
 

@@ -388,6 +388,27 @@ ORDER BY total_attestations DESC, existing_schema_pda, new_schema_pda, credentia
          version_created, tokenized_attestations, first_attestation, last_attestation
 """
 
+ATTESTATION_LIFETIMES = f"""
+WITH i AS (
+    SELECT schema_pda, attestation_pda, min(timestamp) AS issued_at FROM {_ISSUED}
+    GROUP BY schema_pda, attestation_pda
+), c AS (
+    SELECT attestation_pda, min(timestamp) AS closed_at FROM attestations_raw
+    WHERE instruction_type IN ('closeAttestation', 'closeTokenizedAttestation') GROUP BY attestation_pda
+), l AS (
+    SELECT i.schema_pda,
+           CASE WHEN c.closed_at >= i.issued_at THEN epoch(c.closed_at) - epoch(i.issued_at) END AS secs
+    FROM i LEFT JOIN c ON i.attestation_pda = c.attestation_pda
+)
+SELECT schema_pda, count(*)::BIGINT AS attestations, count(secs)::BIGINT AS closed,
+       (count(*) - count(secs))::BIGINT AS still_open,
+       avg(secs / 86400.0) AS avg_lifetime_days, min(secs) / 86400.0 AS min_lifetime_days,
+       max(secs) / 86400.0 AS max_lifetime_days
+FROM l GROUP BY schema_pda
+ORDER BY attestations DESC, schema_pda, closed, still_open, avg_lifetime_days, min_lifetime_days,
+         max_lifetime_days
+"""
+
 # Report name -> SQL.
 REPORT_SQL = {
     "table_status": TABLE_STATUS,
@@ -422,4 +443,5 @@ REPORT_SQL = {
     "tokenization_impact": TOKENIZATION_IMPACT,
     "tokenization_impact_corrected": TOKENIZATION_IMPACT_CORRECTED,
     "schema_version_adoption": SCHEMA_VERSION_ADOPTION,
+    "attestation_lifetimes": ATTESTATION_LIFETIMES,
 }

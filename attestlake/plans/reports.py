@@ -757,3 +757,44 @@ def schema_version_adoption(t: RawTables) -> DataFrame:
         "last_attestation",
     )
     return _ordered(out, ["total_attestations"])
+
+
+def attestation_lifetimes(t: RawTables) -> DataFrame:
+    """Per schema: attestations issued, how many were closed and how long
+    they lived, in days.
+
+    Issues and closes are first reduced to one row per attestation address
+    (first issue per schema, first close), so an attestation issued or
+    closed several times is counted once and no issue/close pairs are
+    formed. A close counts when it is not earlier than the issue; closes of
+    attestations issued before the data starts have no issue and are left
+    out. Lifetimes are (first close - first issue) in seconds / 86400.
+    """
+    first_issue = issued(t).groupBy("schema_pda", "attestation_pda").agg(F.min("timestamp").alias("issued_at"))
+    first_close = (
+        t.attestations.where(F.col("instruction_type").isin(*CLOSE_TYPES))
+        .groupBy("attestation_pda")
+        .agg(F.min("timestamp").alias("closed_at"))
+    )
+    joined = first_issue.join(first_close, "attestation_pda", "left")
+    closed = F.col("closed_at").isNotNull() & (F.col("closed_at") >= F.col("issued_at"))
+    seconds = (F.unix_seconds("closed_at") - F.unix_seconds("issued_at")).cast("long")
+    agg = joined.groupBy("schema_pda").agg(
+        F.count(F.lit(1)).alias("attestations"),
+        F.count_if(closed).alias("closed"),
+        F.sum(F.when(closed, seconds)).alias("s_sum"),
+        F.min(F.when(closed, seconds)).alias("s_min"),
+        F.max(F.when(closed, seconds)).alias("s_max"),
+    )
+    out = agg.select(
+        "schema_pda",
+        "attestations",
+        "closed",
+        (F.col("attestations") - F.col("closed")).alias("still_open"),
+        F.when(F.col("closed") > 0, exact_quotient(F.col("s_sum"), F.col("closed") * F.lit(SECONDS_PER_DAY))).alias(
+            "avg_lifetime_days"
+        ),
+        seconds_to_days(F.col("s_min")).alias("min_lifetime_days"),
+        seconds_to_days(F.col("s_max")).alias("max_lifetime_days"),
+    )
+    return _ordered(out, ["attestations"])

@@ -51,6 +51,7 @@ REPORTS = {
     "tokenization_impact": R.tokenization_impact,
     "tokenization_impact_corrected": lambda t: R.tokenization_impact(t, corrected=True),
     "schema_version_adoption": R.schema_version_adoption,
+    "attestation_lifetimes": R.attestation_lifetimes,
 }
 
 
