@@ -37,6 +37,7 @@ class VersionedStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._visible: dict[str, DataFrame] = {}
 
     # ------------------------------------------------------------ writing
 
@@ -86,7 +87,14 @@ class VersionedStore:
         return self.spark.read.schema(schema).parquet(os.path.join(self.root, COMMITS))
 
     def visible(self, mode: str) -> DataFrame:
-        """(scope, version, attempt) triples readers see."""
+        """(scope, version, attempt) triples readers see, as of the first
+        call on this store (one listing of the commit log serves every table
+        read through it)."""
+        if mode not in self._visible:
+            self._visible[mode] = self._visible_now(mode)
+        return self._visible[mode]
+
+    def _visible_now(self, mode: str) -> DataFrame:
         c = self.commits()
         if mode == "replace":
             keys = ["scope"]
