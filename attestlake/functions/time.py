@@ -13,7 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
-EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
 def as_epoch_seconds(value: datetime | str | int | float) -> int:
@@ -27,10 +26,6 @@ def as_epoch_seconds(value: datetime | str | int | float) -> int:
     return int(value.timestamp())
 
 
-def as_utc_datetime(value: datetime | str | int | float) -> datetime:
-    return datetime.fromtimestamp(as_epoch_seconds(value), tz=timezone.utc)
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
