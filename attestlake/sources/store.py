@@ -127,3 +127,32 @@ class VersionedStore:
         picked = rows.join(self.visible(mode), list(META), "left_semi")
         drop = ["version", "attempt"] if keep_scope else list(META)
         return picked.drop(*drop)
+
+    def superseded(self, table: str, schema: T.StructType, mode: str = "replace") -> DataFrame:
+        """Attempt folders of ``table`` that readers no longer see: crashed
+        attempts and versions replaced by later ones, as (version, attempt,
+        scope, path) rows for a retention job to act on. Nothing is removed
+        here."""
+        full = T.StructType(
+            list(schema.fields)
+            + [
+                T.StructField("version", T.LongType()),
+                T.StructField("attempt", T.StringType()),
+                T.StructField("scope", T.LongType()),
+            ]
+        )
+        if not self._exists(table):
+            return self.spark.createDataFrame([], "version long, attempt string, scope long, path string")
+        present = self.spark.read.schema(full).parquet(os.path.join(self.root, table)).select(*META).distinct()
+        stale = present.join(self.visible(mode), list(META), "left_anti")
+        base = os.path.join(self.root, table)
+        return stale.select(
+            *META,
+            F.concat_ws(
+                "/",
+                F.lit(base),
+                F.concat(F.lit("version="), F.col("version").cast("string")),
+                F.concat(F.lit("attempt="), F.col("attempt")),
+                F.concat(F.lit("scope="), F.col("scope").cast("string")),
+            ).alias("path"),
+        )

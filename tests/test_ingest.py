@@ -58,6 +58,17 @@ def test_uncommitted_attempt_is_invisible(spark, batch_root):
     assert _counts(output_counts(spark, root)) == counts
 
 
+def test_superseded_attempts_are_listed(spark, batch_root):
+    from attestlake.plans.ingest import output_schemas
+
+    root, _ = batch_root
+    store = VersionedStore(spark, root)
+    stale = store.superseded("credentials_raw", output_schemas(spark)["credentials_raw"]).collect()
+    # The rerun of batch 1 superseded the first attempt.
+    assert len(stale) >= 1 and all(r.version == 1 for r in stale)
+    assert all(os.path.isdir(r.path.replace("file:", "")) for r in stale)
+
+
 def test_unwritten_outputs_read_as_empty(spark, scratch):
     outs = read_outputs(spark, os.path.join(scratch, "nothing"), register_views=False)
     assert set(outs) == set(OUTPUT_NAMES)
