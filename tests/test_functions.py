@@ -118,3 +118,36 @@ def test_base58_udf_and_utc_date(spark):
     got = df.select(base58_decode("d").alias("b"), utc_date(F.timestamp_seconds("s")).alias("day")).collect()
     assert got[0].b == b"\x02\x01" and got[1].b is None
     assert str(got[0].day) == "1970-01-01" and str(got[1].day) == "1970-01-02"
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from attestlake.functions.base58 import b58decode_many
+from attestlake.functions.claims import is_strict_json
+from attestlake.layouts import SAS_INSTRUCTIONS
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.sampled_from(SAS_INSTRUCTIONS), st.binary(max_size=120))
+def test_random_payloads_decode_or_are_short(layout, tail):
+    """Any bytes after a discriminator either decode or are reported short."""
+    try:
+        read_layout(layout.discriminator + tail, layout.args, len(layout.discriminator))
+    except ShortPayload:
+        pass
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.binary(max_size=60)), max_size=20))
+def test_batch_base58_decoding_round_trips(values):
+    texts = [None if v is None else b58encode(v) for v in values]
+    assert b58decode_many(texts) == values
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.binary(max_size=40))
+def test_claim_is_text_only_when_json(raw):
+    stored = normalize_claim(raw)
+    if raw and stored != raw.hex():
+        assert is_strict_json(stored)
