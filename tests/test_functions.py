@@ -6,13 +6,15 @@ import math
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from attestlake.functions.base58 import b58decode, b58encode, base58_decode
+from attestlake.functions.base58 import b58decode, b58decode_many, b58encode, base58_decode
 from attestlake.functions.borsh import ShortPayload, read_layout
-from attestlake.functions.claims import data_format, normalize_claim, utf8_prefix
+from attestlake.functions.claims import data_format, is_strict_json, normalize_claim, utf8_prefix
 from attestlake.functions.time import exact_quotient, utc_date
-from attestlake.layouts import SAS_BY_NAME
+from attestlake.layouts import SAS_BY_NAME, SAS_INSTRUCTIONS
 from attestlake.plans.reports import round_half_even
 
 Z = bytes(32)
@@ -120,13 +122,6 @@ def test_base58_udf_and_utc_date(spark):
     assert str(got[0].day) == "1970-01-01" and str(got[1].day) == "1970-01-02"
 
 
-from hypothesis import given, settings
-from hypothesis import strategies as st
-
-from attestlake.functions.base58 import b58decode_many
-from attestlake.functions.claims import is_strict_json
-from attestlake.layouts import SAS_INSTRUCTIONS
-
 
 @settings(max_examples=300, deadline=None)
 @given(st.sampled_from(SAS_INSTRUCTIONS), st.binary(max_size=120))
