@@ -160,11 +160,11 @@ def layouts_from_table(table) -> tuple[InstructionLayout, ...]:
     The table is configuration, not data: it is size-checked before it is
     brought to the driver, where the decoder is built from it.
     """
-    n = table.count()
-    if n > MAX_LAYOUT_ROWS:
-        raise ValueError(f"layouts table has {n} rows; at most {MAX_LAYOUT_ROWS} are accepted")
+    rows = table.select("name", "discriminator", "accounts", "fields").limit(MAX_LAYOUT_ROWS + 1).collect()
+    if len(rows) > MAX_LAYOUT_ROWS:
+        raise ValueError(f"layouts table has more than {MAX_LAYOUT_ROWS} rows")
     out = []
-    for row in table.select("name", "discriminator", "accounts", "fields").collect():
+    for row in rows:
         out.append(
             InstructionLayout(
                 row["name"],

@@ -86,17 +86,26 @@ def payload_decoder(layouts: Sequence[InstructionLayout]):
     return decode
 
 
-def named_accounts(layouts: Sequence[InstructionLayout], name_col: Column, accounts_col: Column) -> Column:
-    """map<name, address> of the matched layout's accounts; '' past the list."""
-    expr = None
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def named_accounts(layouts: Sequence[InstructionLayout], name_col: str, accounts_col: str) -> Column:
+    """map<name, address> of the matched layout's accounts; '' past the list.
+
+    Written as one SQL expression, so it is planned with a single call.
+    """
+    branches = []
     for layout in layouts:
         if not layout.accounts:
             continue
-        keys = F.array(*[F.lit(a) for a in layout.accounts])
-        vals = F.array(*[F.coalesce(F.get(accounts_col, i), F.lit("")) for i in range(len(layout.accounts))])
-        branch = F.map_from_arrays(keys, vals)
-        expr = F.when(name_col == layout.name, branch) if expr is None else expr.when(name_col == layout.name, branch)
-    return expr if expr is not None else F.lit(None).cast("map<string,string>")
+        pairs = ", ".join(
+            f"{_sql_text(a)}, coalesce(get(`{accounts_col}`, {i}), '')" for i, a in enumerate(layout.accounts)
+        )
+        branches.append(f"WHEN {_sql_text(layout.name)} THEN map({pairs})")
+    if not branches:
+        return F.lit(None).cast("map<string,string>")
+    return F.expr(f"CASE {name_col} {' '.join(branches)} END")
 
 
 def decode_by_layout(
@@ -117,7 +126,7 @@ def decode_by_layout(
     decoder = payload_decoder(layouts)
     decoded = df.withColumn("__decoded", decoder(F.col(payload)))
     name = F.col("__decoded.instruction")
-    extra = [named_accounts(layouts, name, F.col(accounts)).alias("named_accounts")] if name_accounts else []
+    extra = [named_accounts(layouts, "__decoded.instruction", accounts).alias("named_accounts")] if name_accounts else []
     return decoded.select(
         *[c for c in df.columns],
         name.alias("instruction_name"),
