@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -140,3 +141,48 @@ def test_reports_read_ingested_tables(spark, batch_root):
     finally:
         spark.conf.unset("spark.attestlake.tablesRoot")
     assert ingested == direct
+
+
+def test_late_block_counts_in_its_own_hour(spark, scratch):
+    """A block that arrives after later hours were rolled up adds to its
+    own hour, and only there."""
+    src = data_dir("sf0.001")
+    ins = pq.read_table(os.path.join(src, "block_instructions.parquet"))
+    rows = ins.to_pylist()
+    # Pick the block of the first createAttestation-looking program instruction (type byte 06).
+    from attestlake.functions.base58 import b58decode
+
+    late = next(
+        r["block_number"] for r in rows
+        if r["program_id"] == PROGRAM and (b58decode(r["data"]) or b"\x00")[:1] == b"\x06"
+    )
+    landing = os.path.join(scratch, "landing")
+    for table in ("blocks", "block_transactions", "block_instructions"):
+        t = pq.read_table(os.path.join(src, f"{table}.parquet"))
+        keep = [r for r in t.to_pylist() if r["block_number"] != late]
+        held = [r for r in t.to_pylist() if r["block_number"] == late]
+        folder = os.path.join(landing, f"{table}.parquet")
+        os.makedirs(folder)
+        pq.write_table(pa.Table.from_pylist(keep, schema=t.schema), os.path.join(folder, "part-000.parquet"))
+        os.makedirs(os.path.join(scratch, "held", table), exist_ok=True)
+        pq.write_table(pa.Table.from_pylist(held, schema=t.schema), os.path.join(scratch, "held", table, "p.parquet"))
+    root, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+
+    def hourly():
+        df = read_outputs(spark, root, register_views=False)["attestations_hourly_summary"]
+        return {(r.hour, r.schema_pda): r.total_issued for r in df.collect()}
+
+    ingest_stream(spark, landing, root, checkpoint, PROGRAM).collect()
+    before = hourly()
+    for table in ("blocks", "block_transactions", "block_instructions"):
+        data = pq.read_table(os.path.join(scratch, "held", table, "p.parquet"))
+        pq.write_table(data, os.path.join(landing, f"{table}.parquet", "part-001.parquet"))
+    ingest_stream(spark, landing, root, checkpoint, PROGRAM).collect()
+    after = hourly()
+    changed = {k for k in set(before) | set(after) if before.get(k, 0) != after.get(k, 0)}
+    assert changed, "the late block's issues must be counted"
+    block_time = next(r["block_time"] for r in pq.read_table(os.path.join(src, "blocks.parquet")).to_pylist()
+                      if r["block_number"] == late)
+    hour = dt.datetime.fromtimestamp(block_time - block_time % 3600, tz=dt.timezone.utc).replace(tzinfo=None)
+    assert all(k[0] == hour for k in changed)
+    assert all(after[k] > before.get(k, 0) for k in changed)
