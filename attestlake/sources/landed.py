@@ -4,10 +4,13 @@ The block feed of one program lands as three tables: ``blocks`` (one row
 per delivered block), ``block_transactions`` and ``block_instructions``.
 Log messages land as ``program_logs`` and periodic account reads as
 ``account_snapshots``. A landing folder holds each table as
-``<folder>/<table>.parquet`` (a file or a folder of parts).
+``<folder>/<table>.parquet`` (a file or a folder of parts), or as JSON
+lines in ``<table>.json``.
 
 A block may be delivered more than once, as identical copies of all its
-rows; the operators de-duplicate on the natural keys, never on content.
+rows; the operators keep one row per natural key (block and position for
+instructions), while identical instructions at different positions all
+count.
 """
 
 from __future__ import annotations
@@ -76,13 +79,14 @@ SCHEMAS = {
 }
 
 
-def table_path(folder: str, table: str) -> str:
-    return os.path.join(folder, f"{table}.parquet")
+def table_path(folder: str, table: str, fmt: str = "parquet") -> str:
+    return os.path.join(folder, f"{table}.{fmt}")
 
 
-def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read one landed table with its fixed schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(folder, table))
+def read_table(spark: SparkSession, folder: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """Read one landed table with its fixed schema; ``fmt`` is ``parquet``
+    or ``json`` (JSON lines), the file or folder being ``<table>.<fmt>``."""
+    return spark.read.schema(SCHEMAS[table]).format(fmt).load(table_path(folder, table, fmt))
 
 
 @dataclass(frozen=True)
@@ -116,11 +120,12 @@ def read_blocks(
     folder: str,
     from_slot: int | None = None,
     to_slot: int | None = None,
+    fmt: str = "parquet",
 ) -> BlockFeed:
     """Scan a slot range of the landed block feed in ``folder``."""
     feed = BlockFeed(
-        read_table(spark, folder, "blocks"),
-        read_table(spark, folder, "block_transactions"),
-        read_table(spark, folder, "block_instructions"),
+        read_table(spark, folder, "blocks", fmt),
+        read_table(spark, folder, "block_transactions", fmt),
+        read_table(spark, folder, "block_instructions", fmt),
     )
     return feed.slot_range(from_slot, to_slot)

@@ -46,17 +46,19 @@ FEED_TABLES = ("blocks", "block_transactions", "block_instructions")
 STAGED = {t: f"_staged_{t}" for t in FEED_TABLES}
 
 
-def read_table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """File stream of one landed table, fixed schema. ``<table>.parquet``
+def read_table_stream(
+    spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """File stream of one landed table, fixed schema. ``<table>.<fmt>``
     may be a folder of part files or, for a single file, is picked out of
     ``folder`` by name."""
-    path = table_path(folder, table)
-    reader = spark.readStream.schema(SCHEMAS[table])
+    path = table_path(folder, table, fmt)
+    reader = spark.readStream.schema(SCHEMAS[table]).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if os.path.isdir(path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(folder)
+        return reader.load(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).load(folder)
 
 
 def tagged_union(streams: dict[str, DataFrame]) -> DataFrame:
@@ -150,10 +152,11 @@ def start_ingest_stream(
     max_files_per_trigger: int | None = None,
     bucket_slots: int = DEFAULT_BUCKET_SLOTS,
     processing_time: str | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Start the ingest stream. Bounded (``available_now``) runs process
     every file present and stop; otherwise it runs until stopped."""
-    streams = {t: read_table_stream(spark, landing_dir, t, max_files_per_trigger) for t in FEED_TABLES}
+    streams = {t: read_table_stream(spark, landing_dir, t, max_files_per_trigger, fmt) for t in FEED_TABLES}
     writer = (
         tagged_union(streams)
         .writeStream.foreachBatch(MicroBatchIngest(root, program_id, bucket_slots))

@@ -115,3 +115,15 @@ def test_event_logs_match(spark):
         want = bf.event_rows(bf.landed(folder), PROGRAM)
         assert _bag(got) == _bag(want)
         assert len({(r[0], r[1], r[2]) for r in got}) == len(got)
+
+
+def test_slot_range_is_inclusive(spark, sample):
+    from attestlake.plans.pipeline import SasPipeline
+    from attestlake.sources.landed import read_blocks
+
+    folder, cands, _, _ = sample
+    slots = sorted({c["slot"] for c in cands if c["instruction_type"] != "unknown"})
+    lo, hi = slots[len(slots) // 4], slots[3 * len(slots) // 4]
+    got = SasPipeline(read_blocks(spark, folder, from_slot=lo, to_slot=hi), PROGRAM).flat().count()
+    want = sum(1 for c in cands if c["instruction_type"] != "unknown" and lo <= c["slot"] <= hi)
+    assert got == want

@@ -46,3 +46,21 @@ def test_nested_blocks_flatten_and_decode(spark, scratch):
     assert [(r.instruction_type, r.is_paused, r.schema_pda, r.transaction_hash) for r in schemas] == [
         ("changeSchemaStatus", 1, "s", "")
     ]
+
+
+def test_json_landing_reads_like_parquet(spark, scratch):
+    import pyarrow.parquet as pq
+
+    from attestlake.sources.landed import read_blocks
+    from conftest import PROGRAM as LANDED_PROGRAM, data_dir
+
+    src = data_dir("sf0.001")
+    for table in ("blocks", "block_transactions", "block_instructions"):
+        frame = pq.read_table(os.path.join(src, f"{table}.parquet")).to_pandas()
+        frame.to_json(os.path.join(scratch, f"{table}.json"), orient="records", lines=True)
+    from_json = SasPipeline(read_blocks(spark, scratch, fmt="json"), LANDED_PROGRAM).flat()
+    from_parquet = SasPipeline(read_blocks(spark, src), LANDED_PROGRAM).flat()
+    key = ["slot", "transaction_index", "instruction_type", "transaction_hash"]
+    assert sorted(tuple(r) for r in from_json.select(*key).collect()) == sorted(
+        tuple(r) for r in from_parquet.select(*key).collect()
+    )
