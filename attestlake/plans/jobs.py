@@ -68,7 +68,7 @@ def pipeline(spark: SparkSession, landing_dir: str) -> SasPipeline:
     return SasPipeline(read_blocks(spark, landing_dir), program_id(spark))
 
 
-def _tables(spark, landing_dir):
+def _tables(spark: SparkSession, landing_dir: str) -> RawTables:
     """Raw tables for a report.
 
     With ``spark.attestlake.tablesRoot`` set, the tables written there by
@@ -176,135 +176,135 @@ def attestations_hourly_summary(spark: SparkSession, landing_dir: str) -> DataFr
 # ---------------------------------------------------------------- reports
 
 
-def table_status(spark, landing_dir):
+def table_status(spark: SparkSession, landing_dir: str) -> DataFrame:
     return R.table_status(_tables(spark, landing_dir))
 
 
-def data_summary(spark, landing_dir):
+def data_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     return R.data_summary(_tables(spark, landing_dir))
 
 
-def instruction_distribution(spark, landing_dir):
+def instruction_distribution(spark: SparkSession, landing_dir: str) -> DataFrame:
     return R.instruction_distribution(_tables(spark, landing_dir))
 
 
-def top_authorities(spark, landing_dir):
+def top_authorities(spark: SparkSession, landing_dir: str) -> DataFrame:
     return R.top_authorities(_tables(spark, landing_dir))
 
 
-def complex_schemas(spark, landing_dir):
+def complex_schemas(spark: SparkSession, landing_dir: str) -> DataFrame:
     return R.complex_schemas(_tables(spark, landing_dir))
 
 
-def recent_activity(spark, landing_dir):
+def recent_activity(spark: SparkSession, landing_dir: str) -> DataFrame:
     return R.recent_activity(_tables(spark, landing_dir), as_of(spark))
 
 
-def data_freshness(spark, landing_dir):
+def data_freshness(spark: SparkSession, landing_dir: str) -> DataFrame:
     return R.data_freshness(_tables(spark, landing_dir), as_of(spark))
 
 
-def latest_attestations(spark, landing_dir):
+def latest_attestations(spark: SparkSession, landing_dir: str) -> DataFrame:
     return R.latest_attestations(_tables(spark, landing_dir))
 
 
-def core_instruction_counts(spark, landing_dir):
+def core_instruction_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
     return R.core_instruction_counts(_tables(spark, landing_dir))
 
 
-def authority_influence(spark, landing_dir):
+def authority_influence(spark: SparkSession, landing_dir: str) -> DataFrame:
     return R.authority_influence(_tables(spark, landing_dir))
 
 
-def authority_influence_corrected(spark, landing_dir):
+def authority_influence_corrected(spark: SparkSession, landing_dir: str) -> DataFrame:
     return R.authority_influence(_tables(spark, landing_dir), corrected=True)
 
 
-def authority_overview(spark, landing_dir):
+def authority_overview(spark: SparkSession, landing_dir: str) -> DataFrame:
     return R.authority_overview(_tables(spark, landing_dir))
 
 
-def authority_overview_corrected(spark, landing_dir):
+def authority_overview_corrected(spark: SparkSession, landing_dir: str) -> DataFrame:
     return R.authority_overview(_tables(spark, landing_dir), corrected=True)
 
 
-def authority_totals(spark, landing_dir):
+def authority_totals(spark: SparkSession, landing_dir: str) -> DataFrame:
     return R.authority_totals(_tables(spark, landing_dir))
 
 
-def authority_totals_corrected(spark, landing_dir):
+def authority_totals_corrected(spark: SparkSession, landing_dir: str) -> DataFrame:
     return R.authority_totals(_tables(spark, landing_dir), corrected=True)
 
 
-def schema_performance(spark, landing_dir):
+def schema_performance(spark: SparkSession, landing_dir: str) -> DataFrame:
     return R.schema_performance(_tables(spark, landing_dir))
 
 
-def schema_complexity(spark, landing_dir):
+def schema_complexity(spark: SparkSession, landing_dir: str) -> DataFrame:
     return R.schema_complexity(_tables(spark, landing_dir))
 
 
-def schema_complexity_corrected(spark, landing_dir):
+def schema_complexity_corrected(spark: SparkSession, landing_dir: str) -> DataFrame:
     return R.schema_complexity(_tables(spark, landing_dir), corrected=True)
 
 
-def daily_activity(spark, landing_dir):
+def daily_activity(spark: SparkSession, landing_dir: str) -> DataFrame:
     return R.daily_activity(_tables(spark, landing_dir))
 
 
-def closure_patterns(spark, landing_dir):
+def closure_patterns(spark: SparkSession, landing_dir: str) -> DataFrame:
     return R.closure_patterns(_tables(spark, landing_dir))
 
 
-def attestation_data_inspection(spark, landing_dir):
+def attestation_data_inspection(spark: SparkSession, landing_dir: str) -> DataFrame:
     return R.attestation_data_inspection(_tables(spark, landing_dir))
 
 
-def content_analysis_by_schema(spark, landing_dir):
+def content_analysis_by_schema(spark: SparkSession, landing_dir: str) -> DataFrame:
     return R.content_analysis_by_schema(_tables(spark, landing_dir))
 
 
-def claim_data_patterns(spark, landing_dir):
+def claim_data_patterns(spark: SparkSession, landing_dir: str) -> DataFrame:
     return R.claim_data_patterns(_tables(spark, landing_dir))
 
 
-def data_size_complexity(spark, landing_dir):
+def data_size_complexity(spark: SparkSession, landing_dir: str) -> DataFrame:
     return R.data_size_complexity(_tables(spark, landing_dir))
 
 
-def expiry_patterns(spark, landing_dir):
+def expiry_patterns(spark: SparkSession, landing_dir: str) -> DataFrame:
     return R.expiry_patterns(_tables(spark, landing_dir), as_of(spark))
 
 
-def identity_attestations(spark, landing_dir):
+def identity_attestations(spark: SparkSession, landing_dir: str) -> DataFrame:
     return R.identity_attestations(_tables(spark, landing_dir))
 
 
-def professional_attestations(spark, landing_dir):
+def professional_attestations(spark: SparkSession, landing_dir: str) -> DataFrame:
     return R.professional_attestations(_tables(spark, landing_dir))
 
 
-def tokenized_analysis(spark, landing_dir):
+def tokenized_analysis(spark: SparkSession, landing_dir: str) -> DataFrame:
     return R.tokenized_analysis(_tables(spark, landing_dir))
 
 
-def tokenized_recipients(spark, landing_dir):
+def tokenized_recipients(spark: SparkSession, landing_dir: str) -> DataFrame:
     return R.tokenized_recipients(_tables(spark, landing_dir))
 
 
-def tokenization_impact(spark, landing_dir):
+def tokenization_impact(spark: SparkSession, landing_dir: str) -> DataFrame:
     return R.tokenization_impact(_tables(spark, landing_dir))
 
 
-def tokenization_impact_corrected(spark, landing_dir):
+def tokenization_impact_corrected(spark: SparkSession, landing_dir: str) -> DataFrame:
     return R.tokenization_impact(_tables(spark, landing_dir), corrected=True)
 
 
-def schema_version_adoption(spark, landing_dir):
+def schema_version_adoption(spark: SparkSession, landing_dir: str) -> DataFrame:
     return R.schema_version_adoption(_tables(spark, landing_dir))
 
 
-def attestation_lifetimes(spark, landing_dir):
+def attestation_lifetimes(spark: SparkSession, landing_dir: str) -> DataFrame:
     return R.attestation_lifetimes(_tables(spark, landing_dir))
 
 
@@ -332,13 +332,13 @@ def ingest_blocks_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- suites
 
 
-def health_suite(spark, landing_dir):
+def health_suite(spark: SparkSession, landing_dir: str) -> DataFrame:
     return suites.health_suite(pipeline(spark, landing_dir), as_of(spark))
 
 
-def ecosystem_suite(spark, landing_dir):
+def ecosystem_suite(spark: SparkSession, landing_dir: str) -> DataFrame:
     return suites.ecosystem_suite(pipeline(spark, landing_dir))
 
 
-def content_suite(spark, landing_dir):
+def content_suite(spark: SparkSession, landing_dir: str) -> DataFrame:
     return suites.content_suite(pipeline(spark, landing_dir), as_of(spark))
