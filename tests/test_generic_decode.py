@@ -91,3 +91,34 @@ def test_layouts_table_round_trip(spark):
 
     assert layouts_from_table(layouts_table(spark, LAYOUTS)) == tuple(LAYOUTS)
     assert layouts_from_table(layouts_table(spark)) == SAS_INSTRUCTIONS
+
+
+def test_filter_by_accounts_rules(spark):
+    import pytest
+
+    from attestlake.operators.instructions import FLAT_COLUMNS, filter_by_accounts
+
+    # Made-up instructions: accounts are short labels.
+    rows = [
+        (1, "createAttestation", ["p", "auth", "cred", "S1", "att1"]),
+        (2, "createAttestation", ["p", "auth2", "cred", "S1", "att2"]),
+        (3, "createAttestation", ["p", "auth"]),
+        (4, "createSchema", ["p", "auth", "cred", "S1"]),
+        (5, "createAttestation", ["p", "auth", "cred", "s1", "att5"]),
+    ]
+    df = spark.createDataFrame(rows, "slot long, instruction_type string, accounts array<string>")
+    for c in FLAT_COLUMNS:
+        if c not in df.columns:
+            df = df.withColumn(c, F.lit(None))
+
+    def slots(mapping):
+        return sorted(r.slot for r in filter_by_accounts(df, "createAttestation", mapping).collect())
+
+    assert slots({"schema": ["S1"]}) == [1, 2]
+    assert slots({"schema": ["S1"], "authority": ["auth"]}) == [1]
+    assert slots({"schema": []}) == []
+    assert slots({}) == [1, 2, 3, 5]
+    with pytest.raises(KeyError):
+        slots({"mint": ["x"]})
+    with pytest.raises(ValueError):
+        filter_by_accounts(df, "createTokenizedAttestation", {"recipient": ["r"]})
