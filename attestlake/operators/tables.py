@@ -239,3 +239,41 @@ class RawTables:
     def map(self, fn) -> RawTables:
         """Apply ``fn`` to each table, lazily."""
         return RawTables({name: (lambda name=name: fn(self._get(name))) for name in TABLE_NAMES})
+
+
+def current_credential_signers(decoded: DataFrame) -> DataFrame:
+    """Latest authorised signer set of every credential.
+
+    createCredential sets the signers and changeAuthorizedSigners replaces
+    them; the latest event in chain order (slot, then transaction index,
+    then instruction address) wins. One row per credential with that
+    event's signers and authority, when and by which kind of event it was
+    set, and how many signer events the credential has had. An aggregate
+    per credential, so no credential's history is gathered in one place.
+    """
+    events = _decoded(decoded, CREDENTIAL_TYPES).selectExpr(
+        _account({"createCredential": "credential", "changeAuthorizedSigners": "credential"}) + " AS credential_pda",
+        _account({"createCredential": "authority", "changeAuthorizedSigners": "authority"}) + " AS authority",
+        _arg("signers", _EMPTY_STRINGS) + " AS signers",
+        "instruction_type",
+        "slot",
+        "timestamp",
+        "transaction_index",
+        "instruction_address",
+    )
+    latest = events.groupBy("credential_pda").agg(
+        F.max_by(
+            F.struct("signers", "authority", "instruction_type", "slot", "timestamp"),
+            F.struct("slot", "transaction_index", "instruction_address"),
+        ).alias("last"),
+        F.count(F.lit(1)).alias("signer_events"),
+    )
+    return latest.select(
+        "credential_pda",
+        F.col("last.authority").alias("authority"),
+        F.col("last.signers").alias("signers"),
+        F.col("last.instruction_type").alias("set_by"),
+        F.col("last.slot").alias("set_at_slot"),
+        F.col("last.timestamp").alias("set_at"),
+        F.col("signer_events").cast("long").alias("signer_events"),
+    )

@@ -308,6 +308,12 @@ def attestation_lifetimes(spark: SparkSession, landing_dir: str) -> DataFrame:
     return R.attestation_lifetimes(_tables(spark, landing_dir))
 
 
+def current_credential_signers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from attestlake.operators.tables import current_credential_signers as run
+
+    return run(pipeline(spark, landing_dir).decoded)
+
+
 # ---------------------------------------------------------------- ingest
 
 

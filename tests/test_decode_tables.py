@@ -127,3 +127,29 @@ def test_slot_range_is_inclusive(spark, sample):
     got = SasPipeline(read_blocks(spark, folder, from_slot=lo, to_slot=hi), PROGRAM).flat().count()
     want = sum(1 for c in cands if c["instruction_type"] != "unknown" and lo <= c["slot"] <= hi)
     assert got == want
+
+
+def test_current_credential_signers(spark, sample):
+    folder, cands, _, _ = sample
+    latest = {}
+    counts = {}
+    for c in cands:
+        if c["instruction_type"] not in ("createCredential", "changeAuthorizedSigners"):
+            continue
+        cur = bf.Cursor(c["payload"], 1)
+        try:
+            if c["instruction_type"] == "createCredential":
+                cur.text()
+            signers = cur.many(cur.addr)
+        except bf.Short:
+            continue
+        a = c["accounts"]
+        cred = bf._acc(a, 1) if c["instruction_type"] == "createCredential" else bf._acc(a, 2)
+        auth = bf._acc(a, 2) if c["instruction_type"] == "createCredential" else bf._acc(a, 1)
+        key = (c["slot"], c["transaction_index"], tuple(c["instruction_address"]))
+        counts[cred] = counts.get(cred, 0) + 1
+        if cred not in latest or key > latest[cred][0]:
+            latest[cred] = (key, (cred, auth, tuple(signers), c["instruction_type"], c["slot"], c["timestamp"]))
+    want = [v[1] + (counts[k],) for k, v in latest.items()]
+    got = jobs.current_credential_signers(spark, folder).collect()
+    assert _bag(got) == _bag(want)
