@@ -446,6 +446,7 @@ def content_analysis_by_schema(t: RawTables) -> DataFrame:
     return _ordered(out, ["total_attestations"])
 
 
+# Keys counted in JSON-looking claims, each matched with its double quotes.
 CLAIM_KEYS = ("address", "name", "date", "id", "company", "verification")
 
 
@@ -540,6 +541,8 @@ def expiry_patterns(t: RawTables, as_of: datetime | str) -> DataFrame:
     return _ordered(out, ["total_attestations"])
 
 
+# Case-sensitive substrings of the comma-joined field names that mark a
+# schema as holding identity data, and employment data.
 IDENTITY_KEYWORDS = ("name", "id", "document", "birth", "nationality", "gender")
 PROFESSIONAL_KEYWORDS = ("company", "position", "job", "career", "work", "employment")
 
