@@ -21,7 +21,8 @@ any partial one, so nothing is lost or counted twice; redelivered rows are
 de-duplicated on their natural keys; a late block lands in its own bucket
 and therefore in its own hour of every rollup. There is no watermark, so
 nothing is dropped for lateness. Work per micro-batch is proportional to
-the buckets it touches, not to the whole history.
+the buckets it touches, not to the whole history. The output root must not
+be shared with batch ingest, whose outputs are scoped by batch id.
 """
 
 from __future__ import annotations
