@@ -128,7 +128,7 @@ class MicroBatchIngest:
             return earlier.unionByName(fresh[table])
 
         feed = BlockFeed(staged("blocks"), staged("block_transactions"), staged("block_instructions"))
-        pipeline = SasPipeline(feed, self.program_id).persist_decoded()
+        pipeline = SasPipeline(feed, self.program_id).persist_candidates().persist_decoded()
         try:
             outputs = build_outputs(pipeline, _bucket("slot", b).alias("__scope"))
             writes = {}
