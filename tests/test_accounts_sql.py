@@ -29,3 +29,20 @@ def test_decoder_matches_sql(spark, sample, name):
     got = getattr(jobs, name)(spark, folder).collect()
     assert [d[0] for d in con.execute(sql).description] == getattr(jobs, name)(spark, folder).columns
     assert _norm(got) == _norm(want)
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_instruction_jobs_match_sql(spark, sample):
+    from attestlake.operators.instructions_sql import statements as instruction_statements
+
+    folder = data_dir(sample)
+    con = duckdb.connect()
+    for table in ("blocks", "block_transactions", "block_instructions"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(folder, table)}.parquet')")
+    for name, sql in instruction_statements(PROGRAM, jobs.DEFAULT_FILTER_SCHEMA).items():
+        result = con.execute(sql)
+        columns = [d[0] for d in result.description]
+        want = result.fetchall()
+        df = getattr(jobs, name)(spark, folder)
+        assert columns == df.columns, name
+        assert _norm(df.collect()) == _norm(want), name
