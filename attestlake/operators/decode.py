@@ -71,8 +71,8 @@ def payload_decoder(layouts: Sequence[InstructionLayout]):
             if layout is not None:
                 try:
                     values = read_layout(buf, layout.args, len(layout.discriminator))
-                except ShortPayload as exc:
-                    error = f"truncated {layout.name} payload: {exc}"
+                except ShortPayload:
+                    error = f"truncated {layout.name} payload"
             names.append(None if layout is None else layout.name)
             errors.append(error)
             for name, _ in fields:

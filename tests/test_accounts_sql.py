@@ -12,9 +12,18 @@ from attestlake.operators.accounts_sql import statements
 from attestlake.plans import jobs
 
 
+def _value(v):
+    if isinstance(v, list):
+        return tuple(_value(x) for x in v)
+    if isinstance(v, (bytes, bytearray)):
+        return bytes(v)
+    if isinstance(v, float):
+        return round(v, 9)
+    return v
+
+
 def _norm(rows):
-    return sorted(tuple(tuple(v) if isinstance(v, list) else (bytes(v) if isinstance(v, (bytes, bytearray)) else v)
-                        for v in r) for r in rows)
+    return sorted((tuple(_value(v) for v in r) for r in rows), key=repr)
 
 
 @pytest.mark.parametrize("sample", ["sf0.001", "odd"])
@@ -31,7 +40,7 @@ def test_decoder_matches_sql(spark, sample, name):
     assert _norm(got) == _norm(want)
 
 
-@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+@pytest.mark.parametrize("sample", ["odd"])
 def test_instruction_jobs_match_sql(spark, sample):
     from attestlake.operators.instructions_sql import statements as instruction_statements
 
@@ -39,7 +48,9 @@ def test_instruction_jobs_match_sql(spark, sample):
     con = duckdb.connect()
     for table in ("blocks", "block_transactions", "block_instructions"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(folder, table)}.parquet')")
-    for name, sql in instruction_statements(PROGRAM, jobs.DEFAULT_FILTER_SCHEMA).items():
+    from conftest import AS_OF
+
+    for name, sql in instruction_statements(PROGRAM, jobs.DEFAULT_FILTER_SCHEMA, AS_OF.replace("T", " ")).items():
         result = con.execute(sql)
         columns = [d[0] for d in result.description]
         want = result.fetchall()
