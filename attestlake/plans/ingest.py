@@ -92,7 +92,7 @@ def output_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_all(store: VersionedStore, writes: dict[str, tuple[DataFrame, tuple[str, ...]]], version: int,
-              attempt: str, scope: str = "__scope") -> None:
+              attempt: str, scope: str = "__scope", rebalance: bool = False) -> None:
     """Write several outputs of one attempt as concurrent Spark jobs.
 
     Each output is small next to the decode that feeds them all; running
@@ -101,7 +101,7 @@ def write_all(store: VersionedStore, writes: dict[str, tuple[DataFrame, tuple[st
     """
     with ThreadPoolExecutor(max_workers=len(writes) or 1) as pool:
         futures = [
-            pool.submit(store.write, name, df, version, attempt, scope, sort_by)
+            pool.submit(store.write, name, df, version, attempt, scope, sort_by, rebalance)
             for name, (df, sort_by) in writes.items()
         ]
         for f in futures:

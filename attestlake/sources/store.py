@@ -45,12 +45,19 @@ class VersionedStore:
         return uuid.uuid4().hex
 
     def write(self, table: str, df: DataFrame, version: int, attempt: str, scope: str | None = None,
-              sort_by: tuple[str, ...] = ()) -> None:
+              sort_by: tuple[str, ...] = (), rebalance: bool = False) -> None:
         """Write ``df`` as one attempt of ``version``; ``scope`` names the
-        column holding each row's scope (a constant 0 when None)."""
+        column holding each row's scope (a constant 0 when None).
+
+        With ``rebalance``, rows are first gathered by scope so that a write
+        touching many scopes leaves few files per scope; adaptive execution
+        still splits a scope too large for one task.
+        """
         out = df.withColumn("scope", F.col(scope).cast("long") if scope else F.lit(0).cast("long"))
         if scope and scope != "scope":
             out = out.drop(scope)
+        if rebalance:
+            out = out.hint("rebalance", "scope")
         if sort_by:
             out = out.sortWithinPartitions(*sort_by)
         path = os.path.join(self.root, table, f"version={version}", f"attempt={attempt}")

@@ -120,6 +120,7 @@ class MicroBatchIngest:
             {STAGED[t]: (rows.withColumn("__scope", _bucket("block_number", b)), ()) for t, rows in fresh.items()},
             epoch_id,
             attempt,
+            rebalance=True,
         )
 
         def staged(table: str) -> DataFrame:
@@ -137,7 +138,7 @@ class MicroBatchIngest:
                     df = df.withColumn("__scope", _bucket("slot", b))
                 writes[name] = (df, ("slot",) if name in TABLE_NAMES or name == REJECTS else ())
             pipeline.decoded.count()
-            write_all(store, writes, epoch_id, attempt)
+            write_all(store, writes, epoch_id, attempt, rebalance=True)
         finally:
             pipeline.unpersist()
         store.commit(epoch_id, attempt, touched)
