@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attestlake.llm import exact_dedup, lattice, mixing, packing, quality, simhash
+from attestlake.llm import exact_dedup, lattice, mixing, neighbours, packing, quality, secrets, simhash, url_filter, wrappers
 from attestlake.llm.rows import bucket_of
 
 QUALITY_FOLDS = 5
@@ -54,3 +54,27 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Places of all documents' tokens in training sequences."""
     return packing.pack_documents(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
+def neighbouring_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth one."""
+    return neighbours.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts by pattern, and all spans."""
+    found = secrets.find_secrets(_table(spark, folder, "documents"))
+    counts = [F.size(F.filter("spans", lambda s, kind=i: s["kind"] == kind)).cast("long").alias(f"n_{k}") for i, k in enumerate(secrets.KINDS[:-1])]
+    base = F.filter("spans", lambda s: s["kind"] < len(secrets.KINDS) - 1)
+    return found.select("doc_id", *counts, F.sha2(secrets.written(base), 256).alias("base_sha256"), secrets.written(F.col("spans")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return wrappers.main_texts(_table(spark, folder, "pages"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """A verdict on every page's URL, by rules and by words in host names."""
+    pages = _table(spark, folder, "pages")
+    return url_filter.judge_urls(pages, url_filter.hosts_with_words(pages))
