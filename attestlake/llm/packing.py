@@ -15,6 +15,7 @@ into the fullest open window that has room.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -22,13 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from attestlake.llm.rows import ASCII_SPACE, utf8
+from attestlake.llm.rows import utf8
 from attestlake.sources.scratch import materialise
 
 CONTEXT = 4096
 SHORTEST_TIER = 256
 OPEN_WINDOWS = 64
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_200_000
+# ASCII signs, which are tokens apart from the letters before them.
+SIGNS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long, tier int, nth long, offset long"
 _encoders: dict[str, WordEncoder] = {}
@@ -37,8 +40,10 @@ _encoders: dict[str, WordEncoder] = {}
 class WordEncoder:
     """Token ids of texts, word by word.
 
-    For tokenizers that never join characters across white space. Words
-    recur, so their ids are remembered, as little-endian 32-bit numbers.
+    For tokenizers that ignore case, drop white space and never join letters
+    with the signs after them. Words recur, so their ids are remembered, as
+    little-endian 32-bit numbers: those of whole words, and those of words
+    without the signs at their end.
     """
 
     def __init__(self, path: str) -> None:
@@ -47,19 +52,29 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
+        self.words: dict[bytes, bytes] = {}
+        self.parts: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
-        words = text.split()
-        known = self.known
-        if new := list({w for w in words if w not in known}):
-            if len(known) + len(new) > REMEMBERED_WORDS:
-                known.clear()
-                new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode(errors="replace") for w in new], add_special_tokens=False), strict=True):
-                known[word] = b"".join(i.to_bytes(4, "little") for i in found.ids)
+        words = text.lower().split()
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words.clear()
+        known = self.words
+        if new := {w for w in words if w not in known}:
+            cut = {w: (stem := w.rstrip(SIGNS), w[len(stem) :]) for w in new}
+            self._learn({part for both in cut.values() for part in both})
+            for word, (stem, signs) in cut.items():
+                known[word] = self.parts[stem] + self.parts[signs]
         return b"".join(map(known.__getitem__, words))
 
+    def _learn(self, parts: set[bytes]) -> None:
+        if len(self.parts) > REMEMBERED_WORDS:
+            self.parts.clear()
+        new = [p for p in parts if p not in self.parts]
+        found = self.tokenizer.encode_batch_fast([p.decode(errors="replace") for p in new], add_special_tokens=False)
+        for part, encoded in zip(new, found, strict=True):
+            self.parts[part] = struct.pack(f"<{len(encoded.ids)}I", *encoded.ids)
+
 
 def _encoder(path: str) -> WordEncoder:
     """One encoder for each Python worker, which outlives its tasks."""
@@ -112,7 +127,7 @@ def pack_documents(
 
     A document is its token ids, then ``end_id``; a null text has only that.
     ``tokenizer_path`` is a file of the tokenizers library, readable on every
-    executor, whose tokenizer drops white space.
+    executor, for a tokenizer as :class:`WordEncoder` needs.
 
     Returns a row per piece: ``doc_id``, ``start`` (the document's ids before
     it), ``length``, ``ids_crc32`` (of its ids as little-endian 32-bit
