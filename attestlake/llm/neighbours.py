@@ -25,8 +25,8 @@ NEIGHBOURS = 20
 PROJECTED = 16
 CONFIDENCE = 0.97
 BLOCK_ROWS = 8_192
-QUERY_ROWS = 1_024
-LEAF_ROWS = 128
+QUERY_ROWS = 4_096
+LEAF_ROWS = 512
 SEED = 7
 
 
@@ -63,36 +63,40 @@ class ProjectedIndex:
         self.high = np.array([points[own].max(0) for own in self.leaves])
         self.limit = chi_square_quantile(confidence, PROJECTED)
 
-    def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """(query id, neighbours' ids, scores) for each query; a vector is no neighbour of its own id."""
+    def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query ids, neighbours' ids and scores; a vector is no neighbour of its own id."""
         # The length of a query doesn't change its order of neighbours.
-        scale = self.length / np.sqrt((queries**2).sum(1))
-        scaled = queries * scale[:, None]
+        scaled = queries * (self.length / np.sqrt((queries**2).sum(1)))[:, None]
         points = scaled @ self.weights[:-1]
         away = np.stack([(np.maximum(np.maximum(low - points, points - high), 0) ** 2).sum(1) for low, high in zip(self.low, self.high, strict=True)], 1)
         order = np.argsort(away, axis=1)
+        # Room for rounding, so that equal vectors are told apart by id alone.
+        slack = 1e-9 * self.length**2
         best = np.full((len(queries), k), -np.inf)
-        rough: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in queries]
         active = np.arange(len(queries))
+        rows, places, scores = [np.empty(0, int)], [np.empty(0, int)], [np.empty(0)]
         for step in range(len(self.leaves)):
-            leaf = order[active, step]
-            nearest = 2 * self.length**2 - 2 * best[active, 0]
-            active = active[away[active, leaf] <= self.limit * nearest]
-            for n in np.unique(order[active, step]):
-                asking, own = active[order[active, step] == n], self.leaves[n]
-                scores = scaled[asking] @ self.vectors[own].T
-                scores[ids[asking][:, None] == self.ids[own]] = -np.inf
-                best[asking] = np.sort(np.concatenate([best[asking], scores], 1), axis=1)[:, -k:]
-                for row, found in zip(asking, scores, strict=True):
-                    near = found >= best[row, 0] - 1e-9 * self.length**2
-                    rough[row].append((own[near], found[near]))
-        for row, found in enumerate(rough):
-            places, scores = (np.concatenate(x) for x in zip(*found, strict=True))
-            places = places[(scores >= best[row, 0] - 1e-9 * self.length**2) & (scores > -np.inf)]
-            # Summed in one order for all, so equal vectors tie exactly.
-            exact = (self.vectors[places] * queries[row]).sum(1)
-            first = np.lexsort((self.ids[places], -exact))[:k]
-            yield ids[row], self.ids[places][first], exact[first]
+            nearest = 2 * self.length**2 - 2 * best[active].min(1)
+            active = active[away[active, order[active, step]] <= self.limit * nearest]
+            leaves = order[active, step]
+            for n in np.unique(leaves):
+                asking, own = active[leaves == n], self.leaves[n]
+                found = scaled[asking] @ self.vectors[own].T
+                found[ids[asking][:, None] == self.ids[own]] = -np.inf
+                row, column = np.nonzero(found > best[asking].min(1)[:, None] - slack)
+                rows.append(asking[row])
+                places.append(own[column])
+                scores.append(found[row, column])
+                best[asking] = np.partition(np.concatenate([best[asking], found], 1), -k, axis=1)[:, -k:]
+        row, place, rough = np.concatenate(rows), np.concatenate(places), np.concatenate(scores)
+        near = (rough >= best.min(1)[row] - slack) & (rough > -np.inf)
+        row, place = row[near], place[near]
+        # Summed in one order for all, so equal vectors tie exactly.
+        exact = np.concatenate([(self.vectors[place[at : at + 65536]] * queries[row[at : at + 65536]]).sum(1) for at in range(0, len(row) or 1, 65536)])
+        first = np.lexsort((self.ids[place], -exact, row))
+        row, place, exact = row[first], place[first], exact[first]
+        top = np.arange(len(row)) - np.searchsorted(row, row) < k
+        return ids[row[top]], self.ids[place[top]], exact[top]
 
 
 def _matrix(rows: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,16 +140,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
         for batch in batches:
             for n in range(batch.num_rows):
                 index = ProjectedIndex(*_matrix(batch["rows"][n].values), batch["length"][n].as_py(), confidence)
-                found = list(index.search(*_matrix(batch["queries"][n].values), k))
-                sizes = [len(ids) for _, ids, _ in found]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.repeat([q for q, _, _ in found], sizes).astype(np.int64)),
-                        pa.array(np.concatenate([ids for _, ids, _ in found])),
-                        pa.array(np.concatenate([scores for _, _, scores in found])),
-                    ],
-                    ["query_id", "vec_id", "score"],
-                )
+                found = index.search(*_matrix(batch["queries"][n].values), k)
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in found], ["query_id", "vec_id", "score"])
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     found = pairs.mapInArrow(search, "query_id long, vec_id long, score double")
