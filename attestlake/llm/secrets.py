@@ -1,8 +1,8 @@
 """Find secrets in texts with patterns and character Markov models.
 
 Patterns find the secrets that have a known form. They also label samples:
-what they find is random text, and other long runs of letters and digits are
-mostly ordinary identifiers or words. Two first-order Markov models of
+what they find is random text, and long runs of letters of one case, or of
+digits alone, are ordinary words, identifiers or numbers. Two first-order Markov models of
 characters are trained on these, and a run that is likelier under the model of
 random strings than under that of ordinary ones is a secret too.
 
@@ -27,10 +27,13 @@ PATTERNS = {
     HEX: r"[0-9a-f]{24,}",
     RANDOM: r"[A-Za-z0-9+/_-]{16,}",
 }
+# Long runs that are samples of ordinary text.
+ORDINARY = r"^(?:[A-Z]?[a-z+/_-]+|[A-Z+/_-]+|[0-9+/_-]+)\z"
 SHORTEST_VALUE = 6
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_-=."
 LEAST_RATIO = 8.0
-SMOOTHING = 0.5
+# Added to each count; random strings use nearly all pairs of characters alike.
+SMOOTHING = {True: 5.0, False: 0.5}
 
 
 def _spans(text: Column, found: Column, pattern: str) -> Column:
@@ -70,11 +73,11 @@ def log_ratios(samples: DataFrame) -> list[float]:
     values = samples.groupBy("value", "random").count().where("length(value) > 1")
     pairs = values.select("random", "count", F.explode(_places(F.col("value"))).alias("cell")).where("cell >= 0")
     n = len(ALPHABET)
-    counts = {True: [SMOOTHING] * n * n, False: [SMOOTHING] * n * n}
+    counts = {label: [start] * n * n for label, start in SMOOTHING.items()}
     # One row for each two characters and label at most.
     for row in pairs.groupBy("random", "cell").agg(F.sum("count").alias("n")).collect():
         counts[row["random"]][row["cell"]] += row["n"]
-    if min(map(sum, counts.values())) <= SMOOTHING * n * n:
+    if any(sum(cells) == SMOOTHING[label] * n * n for label, cells in counts.items()):
         return [0.0] * n * n
     totals = {label: [sum(cells[i * n : i * n + n]) for i in range(n)] for label, cells in counts.items()}
     return [
@@ -101,7 +104,7 @@ def find_secrets(docs: DataFrame, least_ratio: float = LEAST_RATIO) -> DataFrame
     spans = materialise(spans.withColumn(RANDOM, apart).drop("base"))
 
     known = spans.select(F.explode(F.concat(ACCESS, HEX)).alias("s")).select("s.value").union(spans.select(F.explode(ASSIGN).alias("s")).select("s.value").select(value))
-    other = spans.select(F.explode(RANDOM).alias("s")).select("s.value")
+    other = spans.select(F.explode(RANDOM).alias("s")).select("s.value").where(F.col("value").rlike(ORDINARY))
     ratios = log_ratios(known.withColumn("random", F.lit(True)).union(other.withColumn("random", F.lit(False))))
     table = F.from_json(F.lit(str(ratios)), "array<double>")
 
