@@ -12,6 +12,7 @@ JSON test. Spark's JSON functions are not strict enough for this test
 from __future__ import annotations
 
 import json
+import re
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -23,11 +24,49 @@ def _reject_constant(name: str):
     raise ValueError(f"{name} is not JSON")
 
 
+# A mark, a string, or a number or name, after white space.
+_TOKEN = re.compile(
+    r'[ \t\n\r]*(?:([\[\]{}:,])|("(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+")'
+    r"|(?:-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null))"
+)
+
+
+def _is_nested_json(text: str) -> bool:
+    """The same test with a list of open brackets in place of recursion."""
+    at, opened, expected = 0, [], "value"
+    while token := _TOKEN.match(text, at):
+        at, mark, string = token.end(), token[1], token[2]
+        if expected in ("value", "value or end") and mark in ("[", "{"):
+            opened.append("]" if mark == "[" else "}")
+            expected = "value or end" if mark == "[" else "key or end"
+            continue
+        if expected in ("key", "key or end") and string:
+            expected = ":"
+            continue
+        if expected == ":" and mark == ":":
+            expected = "value"
+            continue
+        if expected == "next" and mark == ",":
+            expected = "value" if opened[-1] == "]" else "key"
+            continue
+        if expected in ("next", "value or end", "key or end") and mark == opened[-1]:
+            opened.pop()
+        elif mark or expected not in ("value", "value or end"):
+            return False
+        expected = "next" if opened else "nothing"
+    return expected == "nothing" and not text[at:].strip(" \t\n\r")
+
+
 def is_strict_json(text: str) -> bool:
-    """True when ``text`` is exactly one JSON value, white space aside."""
+    """True when ``text`` is exactly one JSON value, white space aside.
+
+    Numbers may have any length, and values any depth.
+    """
     try:
-        json.loads(text, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
+        json.loads(text, parse_int=str, parse_float=str, parse_constant=_reject_constant)
+    except RecursionError:
+        return _is_nested_json(text)
+    except ValueError:
         return False
     return True
 

@@ -134,10 +134,6 @@ CLOSE_ATTESTATION_EVENT: Layout = (
 )
 
 
-# Largest layouts table accepted: a program has at most a few hundred
-# instructions, and the table is read into the driver to build the decoder.
-MAX_LAYOUT_ROWS = 4096
-
 LAYOUT_TABLE_SCHEMA = (
     "name string, discriminator string, accounts array<string>, "
     "fields array<struct<name: string, type: string>>"
@@ -157,12 +153,10 @@ def layouts_table(spark, layouts=SAS_INSTRUCTIONS):
 def layouts_from_table(table) -> tuple[InstructionLayout, ...]:
     """Read a caller-supplied layouts table into layouts.
 
-    The table is configuration, not data: it is size-checked before it is
-    brought to the driver, where the decoder is built from it.
+    The table is configuration, not data: it has a row per instruction of the
+    program, and defines the decoder and the result's columns.
     """
-    rows = table.select("name", "discriminator", "accounts", "fields").limit(MAX_LAYOUT_ROWS + 1).collect()
-    if len(rows) > MAX_LAYOUT_ROWS:
-        raise ValueError(f"layouts table has more than {MAX_LAYOUT_ROWS} rows")
+    rows = table.select("name", "discriminator", "accounts", "fields").collect()
     out = []
     for row in rows:
         out.append(

@@ -74,7 +74,7 @@ def decode_event_logs(logs: DataFrame, program_id: str, layout: Layout = CLOSE_A
             "block_number",
             "transaction_index",
             "log_index",
-            F.unhex(F.substring(F.col("message"), 3, 1 << 30)).alias("raw"),
+            F.unhex(F.expr("substring(message, 3)")).alias("raw"),
         )
     )
     decoded = rows.select(

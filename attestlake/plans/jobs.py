@@ -35,6 +35,7 @@ from attestlake.plans import reports as R
 from attestlake.plans import suites
 from attestlake.plans.pipeline import SasPipeline
 from attestlake.sources.landed import read_blocks, read_table
+from attestlake.sources.scratch import shared_folder
 
 # Attestation program address of the landed block feed.
 DEFAULT_PROGRAM_ID = "Be5NWpp41bHzfDNvqiwqECEdYcre4XU5bPCTiFYpFG3z"
@@ -58,24 +59,27 @@ def output_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.attestlake.outputRoot", None)
     if root:
         return root
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("set spark.attestlake.outputRoot or a checkpoint directory for ingest outputs")
-    return os.path.join(base, f"attestlake-{uuid.uuid4().hex}")
+    return os.path.join(shared_folder(spark), f"attestlake-{uuid.uuid4().hex}")
 
 
 def pipeline(spark: SparkSession, landing_dir: str) -> SasPipeline:
     return SasPipeline(read_blocks(spark, landing_dir), program_id(spark))
 
 
+def _suite_input(spark: SparkSession, landing_dir: str) -> SasPipeline | RawTables:
+    """What a suite reports on: the stored tables if they are named, else the landed feed."""
+    stored = spark.conf.get("spark.attestlake.tablesRoot", None)
+    return _tables(spark, landing_dir) if stored else pipeline(spark, landing_dir)
+
+
 def _tables(spark: SparkSession, landing_dir: str) -> RawTables:
     """Raw tables for a report.
 
     With ``spark.attestlake.tablesRoot`` set, the tables written there by
     ingest are read (the production path: reports scan decoded, columnar
-    tables). Otherwise they are decoded from the landed feed; a report reads
-    several of them, so the decoded instructions are cached (spilling to
-    disk) and each report decodes the feed once.
+    tables). Otherwise they are decoded from the files that have landed by
+    now. Nothing is cached: a cache would outlive the report and hide files
+    that land later from the next one.
     """
     root = spark.conf.get("spark.attestlake.tablesRoot", None)
     if root:
@@ -83,7 +87,7 @@ def _tables(spark: SparkSession, landing_dir: str) -> RawTables:
 
         outs = read_outputs(spark, root, register_views=False)
         return RawTables.of(*(outs[name] for name in TABLE_NAMES))
-    return pipeline(spark, landing_dir).persist_decoded().raw_tables()
+    return pipeline(spark, landing_dir).raw_tables()
 
 
 # ---------------------------------------------------------------- instructions
@@ -339,12 +343,12 @@ def ingest_blocks_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def health_suite(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return suites.health_suite(pipeline(spark, landing_dir), as_of(spark))
+    return suites.health_suite(_suite_input(spark, landing_dir), as_of(spark))
 
 
 def ecosystem_suite(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return suites.ecosystem_suite(pipeline(spark, landing_dir))
+    return suites.ecosystem_suite(_suite_input(spark, landing_dir))
 
 
 def content_suite(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return suites.content_suite(pipeline(spark, landing_dir), as_of(spark))
+    return suites.content_suite(_suite_input(spark, landing_dir), as_of(spark))

@@ -161,7 +161,7 @@ def recent_activity(t: RawTables, as_of: datetime | str, days: int = 30, limit:
     start = as_epoch_seconds(as_of) - days * SECONDS_PER_DAY
     itype = F.col("instruction_type")
     agg = (
-        t.attestations.where(F.unix_seconds("timestamp") >= F.lit(start))
+        t.attestations.where(F.col("timestamp") >= F.timestamp_seconds(F.lit(start)))
         .groupBy(utc_date("timestamp").alias("date"))
         .agg(
             F.count_if(itype == "createAttestation").alias("regular_attestations"),
@@ -766,21 +766,25 @@ def attestation_lifetimes(t: RawTables) -> DataFrame:
     """Per schema: attestations issued, how many were closed and how long
     they lived, in days.
 
-    Issues and closes are first reduced to one row per attestation address
-    (first issue per schema, first close), so an attestation issued or
-    closed several times is counted once and no issue/close pairs are
-    formed. A close counts when it is not earlier than the issue; closes of
+    An attestation's life begins with its first issue under a schema and ends
+    with the first close that is not earlier, so one issued or closed several
+    times is counted once. Closes of
     attestations issued before the data starts have no issue and are left
     out. Lifetimes are (first close - first issue) in seconds / 86400.
     """
     first_issue = issued(t).groupBy("schema_pda", "attestation_pda").agg(F.min("timestamp").alias("issued_at"))
-    first_close = (
+    closes = (
         t.attestations.where(F.col("instruction_type").isin(*CLOSE_TYPES))
-        .groupBy("attestation_pda")
-        .agg(F.min("timestamp").alias("closed_at"))
+        .select(F.col("attestation_pda").alias("closed_pda"), F.col("timestamp").alias("close_time"))
+        .distinct()
     )
-    joined = first_issue.join(first_close, "attestation_pda", "left")
-    closed = F.col("closed_at").isNotNull() & (F.col("closed_at") >= F.col("issued_at"))
+    later = (F.col("attestation_pda") == F.col("closed_pda")) & (F.col("close_time") >= F.col("issued_at"))
+    joined = (
+        first_issue.join(closes, later, "left")
+        .groupBy("schema_pda", "attestation_pda", "issued_at")
+        .agg(F.min("close_time").alias("closed_at"))
+    )
+    closed = F.col("closed_at").isNotNull()
     seconds = (F.unix_seconds("closed_at") - F.unix_seconds("issued_at")).cast("long")
     agg = joined.groupBy("schema_pda").agg(
         F.count(F.lit(1)).alias("attestations"),

@@ -28,10 +28,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def shared_tables(p: SasPipeline) -> RawTables:
-    """The five raw tables over one materialised decode. The attestation
+def shared_tables(p: SasPipeline | RawTables) -> RawTables:
+    """The five raw tables: stored ones as they are, else over one materialised decode. The attestation
     table, whose claim text comes from a Python UDF, is materialised too;
     the others are plain projections of the decoded rows."""
+    if isinstance(p, RawTables):
+        return p
     t = RawTables.from_decoded(materialize(p.decoded))
     attestations = materialize(t.attestations)
     return RawTables.of(t.credentials, t.schemas, attestations, t.tokenization, t.events)
@@ -44,7 +46,7 @@ def run_suite(tables: RawTables, reports: list[tuple[str, Callable[[RawTables],
         rows = df.select(
             F.lit(i).alias("report_order"),
             F.lit(name).alias("report"),
-            F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row"),
+            F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}).alias("row"),
         )
         out = rows if out is None else out.unionByName(rows)
     return out

@@ -10,6 +10,7 @@ it on small inputs.
 from __future__ import annotations
 
 import json
+import re
 import os
 import struct
 from datetime import datetime, timezone
@@ -115,12 +116,24 @@ def claim_text(raw: bytes) -> str:
         raise ValueError()
 
     try:
-        json.loads(text, parse_constant=bad)
+        json.loads(text, parse_int=str, parse_float=str, parse_constant=bad)
         return text
-    except Exception:
+    except RecursionError:
+        return text if collapses(text) else raw.hex()
+    except ValueError:
         return raw.hex()
 
 
+def collapses(text: str) -> bool:
+    """Whether nested text is JSON: its innermost values become 0 again and again."""
+    flat = re.sub(r'"([^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*"', "s", text)
+    flat = re.sub(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null", "0", flat)
+    flat, before = re.sub(r"[ \t\n\r]+", "", flat), None
+    while flat != before:
+        before, flat = flat, re.sub(r"\[([0s](,[0s])*)?\]|\{(s:[0s](,s:[0s])*)?\}", "0", flat)
+    return flat in ("0", "s")
+
+
 def _rows(path):
     return pq.read_table(path).to_pylist()
 
