@@ -96,12 +96,14 @@ def text_classes(docs: DataFrame, modulus: int = MODULUS) -> DataFrame:
     compared = texts.select("data").mapInArrow(chunks, "print binary, at long, chunk binary")
     spread = compared.groupBy("print", "at").agg(F.min("chunk").alias("low"), F.max("chunk").alias("high"))
     collided = spread.where("low <> high").select("print", F.lit(True).alias("collided")).distinct()
-    # Where different texts met in a fingerprint, their digests tell them apart.
-    rows = rows.join(collided, "print", "left").withColumn("split", F.when(F.col("collided"), F.col("text_sha256")).otherwise(""))
-
     first = F.min(F.struct((-F.col("n_chars")).alias("longest"), "doc_id", "row"))
-    groups = rows.groupBy("print", "split").agg(first.alias("first"), F.count("*").alias("group_size")).where("group_size > 1")
-    return rows.join(groups, ["print", "split"], "left").select(
+    texts_of = rows.groupBy("print", "text_sha256").agg(first.alias("first"), F.count("*").alias("n"))
+    # Where different texts met in a fingerprint, their digests tell them apart.
+    texts_of = texts_of.join(collided, "print", "left").withColumn("only", F.when(F.col("collided"), F.col("text_sha256")))
+    groups = texts_of.groupBy("print", "only").agg(F.min("first").alias("first"), F.sum("n").alias("group_size")).where("group_size > 1")
+    groups = groups.withColumnRenamed("print", "of")
+    own = (rows["print"] == groups["of"]) & (F.col("only").isNull() | (F.col("only") == F.col("text_sha256")))
+    return rows.join(groups, own, "left").select(
         "doc_id",
         F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
