@@ -119,9 +119,14 @@ def _binary_to_base58(raw: pa.Array) -> pa.Array:
     )
 
 
+# Marked so that the optimizer neither repeats the call in a filter above it
+# nor copies it into every column that reads the result.
+_base58_to_binary_once = _base58_to_binary.asNondeterministic()
+
+
 def base58_decode(col: Column | str) -> Column:
     """Column of base58 text -> binary; NULL when the text is not base58."""
-    return _base58_to_binary(F.col(col) if isinstance(col, str) else col)
+    return _base58_to_binary_once(F.col(col) if isinstance(col, str) else col)
 
 
 def base58_encode(col: Column | str) -> Column:

@@ -83,7 +83,8 @@ def payload_decoder(layouts: Sequence[InstructionLayout]):
             names=["instruction", "args", "error"],
         )
 
-    return decode
+    # Evaluated once a row, whatever filters and columns read the result.
+    return decode.asNondeterministic()
 
 
 def _sql_text(value: str) -> str:
@@ -162,7 +163,8 @@ def struct_decoder(layout: Layout, offset: int = 0):
         mask = pa.array([not v for v in valid], type=pa.bool_())
         return pa.StructArray.from_arrays(out.flatten(), names=[n for n, _ in fields], mask=mask)
 
-    return decode
+    # Evaluated once a row, whatever filters and columns read the result.
+    return decode.asNondeterministic()
 
 
 def decode_struct(col: Column | str, layout: Layout, offset: int = 0) -> Column:

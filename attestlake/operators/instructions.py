@@ -71,15 +71,13 @@ def block_times(blocks: DataFrame) -> DataFrame:
 
 
 def transaction_hashes(transactions: DataFrame) -> DataFrame:
-    """First signature of each (block, transaction index), '' if none."""
-    return (
-        transactions.select(
-            "block_number",
-            "transaction_index",
-            F.coalesce(F.get(F.col("signatures"), 0), F.lit("")).alias("transaction_hash"),
-        )
-        .distinct()
-    )
+    """First signature of each (block, transaction index), '' if none.
+
+    Grouping by the join keys tells the optimizer that they are unique, so a
+    plan that never reads the hash loses the join and the scan with it.
+    """
+    signature = F.coalesce(F.get(F.col("signatures"), 0), F.lit(""))
+    return transactions.groupBy("block_number", "transaction_index").agg(F.min(signature).alias("transaction_hash"))
 
 
 def attach_context(instructions: DataFrame, blocks: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -111,7 +109,7 @@ def classify(df: DataFrame, layouts: Sequence[InstructionLayout] = SAS_INSTRUCTI
 def program_candidates(feed: BlockFeed, program_id: str) -> DataFrame:
     """Every committed instruction of the program in a delivered block.
 
-    Columns: slot, timestamp, transaction_hash, transaction_index,
+    Columns: slot, position, timestamp, transaction_hash, transaction_index,
     instruction_address, accounts, data, payload (NULL when ``data`` is not
     base58), first_byte, instruction_type. Base58 decoding runs once per
     instruction, after de-duplication.
@@ -121,6 +119,7 @@ def program_candidates(feed: BlockFeed, program_id: str) -> DataFrame:
     decoded = with_ctx.withColumn("payload", base58_decode("data"))
     return classify(decoded).select(
         "slot",
+        "position",
         "timestamp",
         "transaction_hash",
         "transaction_index",

@@ -22,6 +22,8 @@ from attestlake.layouts import SAS_BY_NAME, SAS_INSTRUCTIONS
 from attestlake.operators.decode import decode_by_layout
 
 ENVELOPE = ["slot", "timestamp", "instruction_type", "transaction_hash"]
+# Where in its block an instruction ran; kept beside the columns of a table.
+PLACE = ["position", "transaction_index", "instruction_address"]
 
 CREDENTIAL_TYPES = ("createCredential", "changeAuthorizedSigners")
 SCHEMA_TYPES = ("createSchema", "changeSchemaStatus", "changeSchemaDescription", "changeSchemaVersion")
@@ -34,10 +36,22 @@ EVENT_TYPES = ("emitEvent",)
 TABLE_NAMES = ("credentials_raw", "schemas_raw", "attestations_raw", "tokenization_raw", "events_raw")
 
 
-def decode_sas(flat: DataFrame) -> DataFrame:
-    """Decode ``instructions_flat`` rows with the attestation program's
-    layouts (adds ``args`` and ``decode_error``)."""
-    return decode_by_layout(flat, SAS_INSTRUCTIONS, name_accounts=False).drop("instruction_name")
+NOT_BASE58 = "data is not base58"
+
+
+def decode_sas(candidates: DataFrame) -> DataFrame:
+    """Decode the program's instructions with its layouts.
+
+    Adds ``args`` and ``decode_error``. The raw ``data`` stays only on rows
+    with an error, so a stored or cached result holds each claim once.
+    """
+    decoded = decode_by_layout(candidates, SAS_INSTRUCTIONS, name_accounts=False)
+    error = F.when(F.col("payload").isNull(), F.lit(NOT_BASE58)).otherwise(F.col("decode_error"))
+    return (
+        decoded.withColumn("decode_error", error)
+        .withColumn("data", F.when(F.col("decode_error").isNotNull(), F.col("data")))
+        .drop("payload", "first_byte", "instruction_name")
+    )
 
 
 def _account(by_type: Mapping[str, str]) -> str:
@@ -74,6 +88,7 @@ def credentials_raw(decoded: DataFrame) -> DataFrame:
     """createCredential and changeAuthorizedSigners rows."""
     return _decoded(decoded, CREDENTIAL_TYPES).selectExpr(
         *ENVELOPE,
+        *PLACE,
         _account({"createCredential": "credential", "changeAuthorizedSigners": "credential"}) + " AS credential_pda",
         _account({"createCredential": "authority", "changeAuthorizedSigners": "authority"}) + " AS authority",
         _arg("name", "''", ("createCredential",)) + " AS name",
@@ -93,6 +108,7 @@ def schemas_raw(decoded: DataFrame) -> DataFrame:
     }
     return _decoded(decoded, SCHEMA_TYPES).selectExpr(
         *ENVELOPE,
+        *PLACE,
         _account(schema_account) + " AS schema_pda",
         _account({t: "credential" for t in SCHEMA_TYPES}) + " AS credential_pda",
         _account({t: "authority" for t in SCHEMA_TYPES}) + " AS authority",
@@ -115,6 +131,7 @@ def attestations_raw(decoded: DataFrame) -> DataFrame:
     rows = _decoded(decoded, ATTESTATION_TYPES).withColumn("__claim", normalize_claims(F.col("args.data")))
     return rows.selectExpr(
         *ENVELOPE,
+        *PLACE,
         _account({t: "attestation" for t in ATTESTATION_TYPES}) + " AS attestation_pda",
         _account({t: "credential" for t in ATTESTATION_TYPES}) + " AS credential_pda",
         _account({t: "schema" for t in ISSUE_TYPES}) + " AS schema_pda",
@@ -139,6 +156,7 @@ def tokenization_raw(decoded: DataFrame) -> DataFrame:
     """tokenizeSchema rows with the exact unsigned maximum size."""
     return _decoded(decoded, TOKENIZATION_TYPES).selectExpr(
         *ENVELOPE,
+        *PLACE,
         _account({"tokenizeSchema": "schema"}) + " AS schema_pda",
         _account({"tokenizeSchema": "credential"}) + " AS credential_pda",
         _account({"tokenizeSchema": "authority"}) + " AS authority",
@@ -152,39 +170,36 @@ def events_raw(decoded: DataFrame) -> DataFrame:
     """emitEvent rows; the event bytes are not stored."""
     return _decoded(decoded, EVENT_TYPES).selectExpr(
         *ENVELOPE,
+        *PLACE,
         _account({"emitEvent": "eventAuthority"}) + " AS event_authority",
         "'' AS event_data",
     )
 
 
-def decode_rejects(candidates: DataFrame, decoded: DataFrame) -> DataFrame:
+def decode_rejects(decoded: DataFrame) -> DataFrame:
     """Instructions that could not be decoded, with their raw data.
 
     Data that is not base58 (type '') and listed types whose payload runs
     out of bytes. Unlisted or empty data is neither decoded nor rejected.
     """
-    bad_text = candidates.where(F.col("payload").isNull()).select(
+    known = F.col("decode_error") != F.lit(NOT_BASE58)
+    return decoded.where(F.col("decode_error").isNotNull()).select(
         *ENVELOPE[:2],
-        F.lit("").alias("instruction_type"),
+        F.when(known, F.col("instruction_type")).otherwise(F.lit("")).alias("instruction_type"),
         "transaction_hash",
-        "transaction_index",
-        "instruction_address",
-        "data",
-        F.lit("data is not base58").alias("reason"),
-    )
-    short = decoded.where(F.col("decode_error").isNotNull()).select(
-        *ENVELOPE,
-        "transaction_index",
-        "instruction_address",
+        *PLACE,
         "data",
         F.col("decode_error").alias("reason"),
     )
-    return bad_text.unionByName(short)
 
 
 class RawTables:
     """The five raw event tables, each built on first use so that a report
-    reading two of them does not plan the other three."""
+    reading two of them does not plan the other three.
+
+    The properties give a table's own columns; :meth:`placed` adds the place
+    of each row's instruction in its block, for jobs that need chain order.
+    """
 
     _BUILDERS = {
         "credentials_raw": credentials_raw,
@@ -203,25 +218,29 @@ class RawTables:
             self._built[name] = self._factories[name]()
         return self._built[name]
 
+    def placed(self, name: str) -> DataFrame:
+        """A table with ``position``, ``transaction_index`` and ``instruction_address``."""
+        return self._get(name)
+
     @property
     def credentials(self) -> DataFrame:
-        return self._get("credentials_raw")
+        return self._get("credentials_raw").drop(*PLACE)
 
     @property
     def schemas(self) -> DataFrame:
-        return self._get("schemas_raw")
+        return self._get("schemas_raw").drop(*PLACE)
 
     @property
     def attestations(self) -> DataFrame:
-        return self._get("attestations_raw")
+        return self._get("attestations_raw").drop(*PLACE)
 
     @property
     def tokenization(self) -> DataFrame:
-        return self._get("tokenization_raw")
+        return self._get("tokenization_raw").drop(*PLACE)
 
     @property
     def events(self) -> DataFrame:
-        return self._get("events_raw")
+        return self._get("events_raw").drop(*PLACE)
 
     @staticmethod
     def from_decoded(decoded: DataFrame) -> RawTables:
@@ -234,7 +253,7 @@ class RawTables:
         return RawTables({name: (lambda df=df: df) for name, df in frames.items()})
 
     def by_name(self) -> dict[str, DataFrame]:
-        return {name: self._get(name) for name in TABLE_NAMES}
+        return {name: self._get(name).drop(*PLACE) for name in TABLE_NAMES}
 
     def map(self, fn) -> RawTables:
         """Apply ``fn`` to each table, lazily."""

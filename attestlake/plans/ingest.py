@@ -1,80 +1,123 @@
-"""Batch ingest: landed block files -> raw tables, rejects and rollups.
-
-One run decodes the feed once (the decoded instructions are persisted and
-shared by all outputs), writes the five raw tables, the reject table and
-the hourly rollup partial counts as one attempt of batch ``batch_id`` in a
-:class:`~attestlake.sources.store.VersionedStore`, then commits. Re-running
-a batch supersedes its earlier attempt, so outputs do not change; a crash
-before the commit leaves nothing visible. Rollups are read back by summing
-their partial counts over all batches.
+"""Ingest block rows into raw tables, rejects and hourly rollups.
+
+Batch jobs and micro-batches of a stream share one path, which only appends:
+
+1. keep the arriving rows of the three block tables (``feed_*``);
+2. of the slots that they touch, decode the program's instructions that have
+   their block by now and are in no output yet, and append each to the one
+   output it belongs to;
+3. count those slots' creations and issues again and append the counts.
+
+Every instruction is known by its slot and position, so a block that arrives
+again, a run that is repeated after a crash at any point, or a stream that
+starts over with a new checkpoint adds nothing twice. A block that arrives
+late is decoded then, and counts in its own hour. Counts only grow: readers
+take the largest of a slot range and sum over the ranges.
+
+A transaction may arrive after its instructions. Its hash is therefore joined
+when a table is read, and only if the reader uses that column.
+
+One run at a time may write to an output root.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from attestlake.operators import rollups
-from attestlake.operators.tables import TABLE_NAMES
+from attestlake.operators.instructions import transaction_hashes
+from attestlake.operators.tables import PLACE, TABLE_NAMES, RawTables, decode_rejects
 from attestlake.plans.pipeline import SasPipeline
-from attestlake.sources.landed import BLOCK_INSTRUCTIONS, BLOCK_TRANSACTIONS, BLOCKS, BlockFeed
-from attestlake.sources.store import VersionedStore
+from attestlake.sources.appended import DAY, append_rows, read_rows, slot_day
+from attestlake.sources.landed import BLOCK_INSTRUCTIONS, BLOCK_TRANSACTIONS, BLOCKS, SCHEMAS, BlockFeed
+from attestlake.sources.scratch import materialise
 
 REJECTS = "decode_rejects"
-OUTPUT_NAMES = TABLE_NAMES + (REJECTS,) + rollups.ROLLUP_NAMES
+ROW_OUTPUTS = TABLE_NAMES + (REJECTS,)
+OUTPUT_NAMES = ROW_OUTPUTS + rollups.ROLLUP_NAMES
+# Slots whose creations and issues are counted together, about an hour; it
+# divides the slots of a day.
+COUNTED_SLOTS = 9_000
+
+
+def empty_feed(spark: SparkSession) -> BlockFeed:
+    return BlockFeed(*(spark.createDataFrame([], s) for s in (BLOCKS, BLOCK_TRANSACTIONS, BLOCK_INSTRUCTIONS)))
+
 
+def _row_outputs(decoded: DataFrame) -> dict[str, DataFrame]:
+    tables = RawTables.from_decoded(decoded)
+    return {name: tables.placed(name) for name in TABLE_NAMES} | {REJECTS: decode_rejects(decoded)}
 
-def build_outputs(p: SasPipeline, *rollup_keys: Column | str) -> dict[str, DataFrame]:
-    """Every ingest output of one pipeline, lazily. Rollups are partial
-    counts, grouped additionally by ``rollup_keys``."""
-    t = p.raw_tables()
+
+def _counts(tables: RawTables) -> dict[str, DataFrame]:
+    """Rollup counts of each range of slots."""
+    span = (F.col("slot") - F.col("slot") % F.lit(COUNTED_SLOTS)).alias("slot_range")
     return {
-        "credentials_raw": t.credentials,
-        "schemas_raw": t.schemas,
-        "attestations_raw": t.attestations,
-        "tokenization_raw": t.tokenization,
-        "events_raw": t.events,
-        REJECTS: p.rejects(),
-        "credentials_summary": rollups.credentials_summary(t.credentials, *rollup_keys),
-        "schemas_summary": rollups.schemas_summary(t.schemas, *rollup_keys),
-        "attestations_hourly_summary": rollups.attestations_hourly_summary(t.attestations, *rollup_keys),
+        "credentials_summary": rollups.credentials_summary(tables.credentials, span),
+        "schemas_summary": rollups.schemas_summary(tables.schemas, span),
+        "attestations_hourly_summary": rollups.attestations_hourly_summary(tables.attestations, span),
     }
 
 
-def empty_feed(spark: SparkSession) -> BlockFeed:
-    return BlockFeed(
-        spark.createDataFrame([], BLOCKS),
-        spark.createDataFrame([], BLOCK_TRANSACTIONS),
-        spark.createDataFrame([], BLOCK_INSTRUCTIONS),
-    )
+_SCHEMAS: dict[str, T.StructType] = {}
 
 
-_SCHEMAS: dict[str, T.StructType] = {}
+def _placed_schemas(spark: SparkSession) -> dict[str, T.StructType]:
+    """Columns of each output before storing (analysed once on an empty feed; no job runs)."""
+    if not _SCHEMAS:
+        decoded = SasPipeline(empty_feed(spark), "").decoded
+        outputs = _row_outputs(decoded) | _counts(RawTables.from_decoded(decoded))
+        _SCHEMAS.update({name: df.schema for name, df in outputs.items()})
+    return _SCHEMAS
+
+
+def _without(schema: T.StructType, *names: str) -> T.StructType:
+    return T.StructType([f for f in schema.fields if f.name not in names])
 
 
 def output_schemas(spark: SparkSession) -> dict[str, T.StructType]:
-    """Stored schema of each output (analysed once on an empty feed; no job
-    runs)."""
-    if not _SCHEMAS:
-        outs = build_outputs(SasPipeline(empty_feed(spark), ""))
-        _SCHEMAS.update({name: df.schema for name, df in outs.items()})
-    return dict(_SCHEMAS)
+    """Columns of each output as readers see it."""
+    hidden = {name: PLACE for name in TABLE_NAMES} | {REJECTS: PLACE[:1]}
+    return {n: _without(s, *hidden.get(n, ["slot_range"])) for n, s in _placed_schemas(spark).items()}
+
+
+def _stored(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return read_rows(spark, root, name, _without(_placed_schemas(spark)[name], "transaction_hash"))
+
+
+def stored_tables(spark: SparkSession, root: str) -> RawTables:
+    """The five raw tables under ``root``."""
+    return RawTables({name: (lambda name=name: _with_hash(spark, root, name)) for name in TABLE_NAMES})
+
+
+def _with_hash(spark: SparkSession, root: str, name: str) -> DataFrame:
+    feed = read_rows(spark, root, "feed_block_transactions", BLOCK_TRANSACTIONS)
+    hashes = transaction_hashes(feed).withColumnRenamed("block_number", "slot")
+    rows = _stored(spark, root, name).join(hashes, ["slot", "transaction_index"], "left")
+    rows = rows.withColumn("transaction_hash", F.coalesce("transaction_hash", F.lit("")))
+    return rows.select(*_placed_schemas(spark)[name].names)
+
+
+def stored_rollup(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """An hourly rollup from its stored counts."""
+    keys = ["slot_range", *rollups.ROLLUP_KEYS[name]]
+    latest = _stored(spark, root, name).groupBy(*keys).agg(*[F.max(c).alias(c) for c in rollups.ROLLUP_COUNTS[name]])
+    return rollups.merge_partials(latest, name)
 
 
 def read_outputs(spark: SparkSession, root: str, register_views: bool = True) -> dict[str, DataFrame]:
-    """Committed outputs under ``root``, rollups merged; an output never
-    written reads as empty. Optionally registers one temp view per output."""
-    store = VersionedStore(spark, root)
-    out = {}
-    for name, schema in output_schemas(spark).items():
-        df = store.read(name, schema, mode="replace")
-        if name in rollups.ROLLUP_NAMES:
-            df = rollups.merge_partials(df, name)
-        out[name] = df
-        if register_views:
+    """Every output under ``root``; one never written is empty. Optionally
+    registers one temp view for each."""
+    out = stored_tables(spark, root).by_name()
+    out[REJECTS] = _with_hash(spark, root, REJECTS).drop(PLACE[0])
+    out |= {name: stored_rollup(spark, root, name) for name in rollups.ROLLUP_NAMES}
+    if register_views:
+        for name, df in out.items():
             df.createOrReplaceTempView(name)
     return out
 
@@ -85,47 +128,59 @@ def output_counts(spark: SparkSession, root: str) -> DataFrame:
         df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
         for name, df in read_outputs(spark, root).items()
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
-def write_all(store: VersionedStore, writes: dict[str, tuple[DataFrame, tuple[str, ...]]], version: int,
-              attempt: str, scope: str = "__scope", rebalance: bool = False) -> None:
-    """Write several outputs of one attempt as concurrent Spark jobs.
-
-    Each output is small next to the decode that feeds them all; running
-    the writes side by side keeps the cluster busy instead of draining it
-    between jobs. Any failure propagates before the attempt is committed.
-    """
-    with ThreadPoolExecutor(max_workers=len(writes) or 1) as pool:
-        futures = [
-            pool.submit(store.write, name, df, version, attempt, scope, sort_by, rebalance)
-            for name, (df, sort_by) in writes.items()
-        ]
-        for f in futures:
-            f.result()
+def _append_all(root: str, frames: dict[str, DataFrame], slot: str) -> None:
+    """Append to several tables side by side: each write is small next to the
+    work before it, and would leave the cluster idle on its own."""
+    with ThreadPoolExecutor(len(frames)) as pool:
+        for done in [pool.submit(append_rows, df, root, name, slot) for name, df in frames.items()]:
+            done.result()
 
 
-def ingest_blocks(feed: BlockFeed, program_id: str, root: str, batch_id: int) -> DataFrame:
-    """Decode ``feed`` and write all outputs as batch ``batch_id``.
+def ingest_blocks(feed: BlockFeed, program_id: str, root: str) -> DataFrame:
+    """Add the rows of ``feed`` to the outputs under ``root``.
 
     Returns the row count of every output after the run.
     """
     spark = feed.blocks.sparkSession
-    p = SasPipeline(feed, program_id).persist_candidates().persist_decoded()
-    store = VersionedStore(spark, root)
-    attempt = store.new_attempt()
-    try:
-        writes = {
-            name: (df.withColumn("__scope", F.lit(batch_id)), ("slot",) if name in TABLE_NAMES or name == REJECTS else ())
-            for name, df in build_outputs(p).items()
-        }
-        # Fill the cache once, then write the outputs as concurrent jobs.
-        p.decoded.count()
-        write_all(store, writes, batch_id, attempt)
-        store.commit(batch_id, attempt, spark.range(1).select(F.lit(batch_id).alias("scope")))
-    finally:
-        p.unpersist()
+    add_blocks(feed, program_id, root)
     return output_counts(spark, root)
+
+
+def add_blocks(feed: BlockFeed, program_id: str, root: str) -> None:
+    """Add the rows of ``feed`` to the outputs under ``root``."""
+    spark = feed.blocks.sparkSession
+    instructions = feed.instructions.where(F.col("program_id") == F.lit(program_id))
+    arriving = {"blocks": feed.blocks, "block_transactions": feed.transactions, "block_instructions": instructions}
+    slots = reduce(DataFrame.union, [arriving[t].select("block_number") for t in ("blocks", "block_instructions")])
+    # One number for each day of slots: it grows with time, not with rows.
+    touched = slots.agg(
+        F.min("block_number").alias("first"), F.max("block_number").alias("last"),
+        F.collect_set(slot_day("block_number")).alias("days"),
+    ).first()
+    _append_all(root, {f"feed_{t}": df for t, df in arriving.items()}, "block_number")
+    if not touched.days:
+        return
+
+    def in_range(df: DataFrame, slot: str) -> DataFrame:
+        first = touched.first - touched.first % COUNTED_SLOTS
+        last = touched.last - touched.last % COUNTED_SLOTS + COUNTED_SLOTS - 1
+        return df.where(F.col(DAY).isin(touched.days) & F.col(slot).between(first, last))
+
+    def arrived(table: str) -> DataFrame:
+        return in_range(read_rows(spark, root, f"feed_{table}", SCHEMAS[table]), "block_number").drop(DAY)
+
+    known = reduce(
+        DataFrame.union,
+        [in_range(_stored(spark, root, name), "slot").select("slot", "position") for name in ROW_OUTPUTS],
+    ).withColumnRenamed("slot", "block_number")
+    waiting = arrived("block_instructions").join(known, ["block_number", "position"], "left_anti")
+    pipeline = SasPipeline(BlockFeed(arrived("blocks"), arrived("block_transactions"), waiting), program_id)
+    decoded = materialise(pipeline.decoded.drop("transaction_hash")).withColumn("transaction_hash", F.lit(""))
+    _append_all(root, {name: df.drop("transaction_hash") for name, df in _row_outputs(decoded).items()}, "slot")
+    tables = RawTables(
+        {name: (lambda name=name: in_range(_stored(spark, root, name), "slot")) for name in TABLE_NAMES}
+    )
+    _append_all(root, _counts(tables), "slot_range")

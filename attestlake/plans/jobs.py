@@ -10,6 +10,8 @@ the Spark session so that jobs run unchanged under ``spark-submit``:
   text in UTC (default :data:`DEFAULT_AS_OF`, the end of the landed span);
 * ``spark.attestlake.outputRoot``: where ingest jobs write their tables
   (default: a folder under the session's checkpoint directory);
+* ``spark.attestlake.fromSlot`` and ``spark.attestlake.toSlot``: first and last
+  slot to read from the landed feed (default: all);
 * ``spark.attestlake.tablesRoot``: when set, reports read the raw tables
   written there by ingest instead of decoding the landed feed.
 """
@@ -30,9 +32,11 @@ from attestlake.operators.rollups import credentials_summary as _credentials_sum
 from attestlake.operators.rollups import schemas_summary as _schemas_summary
 from attestlake.operators.decode import decode_by_layout as _decode_by_layout
 from attestlake.layouts import SAS_INSTRUCTIONS, layouts_from_table, layouts_table
-from attestlake.operators.tables import TABLE_NAMES, RawTables
+from attestlake.operators.tables import RawTables
 from attestlake.plans import reports as R
 from attestlake.plans import suites
+from attestlake.plans.ingest import ingest_blocks as _ingest_blocks
+from attestlake.plans.ingest import stored_rollup, stored_tables
 from attestlake.plans.pipeline import SasPipeline
 from attestlake.sources.landed import read_blocks, read_table
 from attestlake.sources.scratch import shared_folder
@@ -62,8 +66,15 @@ def output_root(spark: SparkSession) -> str:
     return os.path.join(shared_folder(spark), f"attestlake-{uuid.uuid4().hex}")
 
 
+def slot_range(spark: SparkSession) -> tuple[int | None, int | None]:
+    """First and last slot to read, each None if not set."""
+    bounds = (spark.conf.get(f"spark.attestlake.{name}", None) for name in ("fromSlot", "toSlot"))
+    first, last = (None if bound is None else int(bound) for bound in bounds)
+    return first, last
+
+
 def pipeline(spark: SparkSession, landing_dir: str) -> SasPipeline:
-    return SasPipeline(read_blocks(spark, landing_dir), program_id(spark))
+    return SasPipeline(read_blocks(spark, landing_dir, *slot_range(spark)), program_id(spark))
 
 
 def _suite_input(spark: SparkSession, landing_dir: str) -> SasPipeline | RawTables:
@@ -83,10 +94,7 @@ def _tables(spark: SparkSession, landing_dir: str) -> RawTables:
     """
     root = spark.conf.get("spark.attestlake.tablesRoot", None)
     if root:
-        from attestlake.plans.ingest import read_outputs
-
-        outs = read_outputs(spark, root, register_views=False)
-        return RawTables.of(*(outs[name] for name in TABLE_NAMES))
+        return stored_tables(spark, root)
     return pipeline(spark, landing_dir).raw_tables()
 
 
@@ -165,15 +173,25 @@ def decode_event_logs(spark: SparkSession, landing_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- rollups
 
 
+# With stored tables named, the counts that ingest keeps are merged instead of
+# counting all raw rows again.
+
+
 def credentials_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
+    if root := spark.conf.get("spark.attestlake.tablesRoot", None):
+        return stored_rollup(spark, root, "credentials_summary")
     return _credentials_summary(_tables(spark, landing_dir).credentials)
 
 
 def schemas_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
+    if root := spark.conf.get("spark.attestlake.tablesRoot", None):
+        return stored_rollup(spark, root, "schemas_summary")
     return _schemas_summary(_tables(spark, landing_dir).schemas)
 
 
 def attestations_hourly_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
+    if root := spark.conf.get("spark.attestlake.tablesRoot", None):
+        return stored_rollup(spark, root, "attestations_hourly_summary")
     return _attestations_hourly_summary(_tables(spark, landing_dir).attestations)
 
 
@@ -322,12 +340,10 @@ def current_credential_signers(spark: SparkSession, landing_dir: str) -> DataFra
 
 
 def ingest_blocks(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Batch ingest of the landed feed as batch 0 into a fresh output root;
-    returns the row count of every output."""
-    from attestlake.plans.ingest import ingest_blocks as run
-
-    batch_id = int(spark.conf.get("spark.attestlake.batchId", "0"))
-    return run(read_blocks(spark, landing_dir), program_id(spark), output_root(spark), batch_id)
+    """Add the landed feed to the output root; returns the row count of every
+    output."""
+    feed = read_blocks(spark, landing_dir, *slot_range(spark))
+    return _ingest_blocks(feed, program_id(spark), output_root(spark))
 
 
 def ingest_blocks_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -336,7 +352,10 @@ def ingest_blocks_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     from attestlake.streaming.ingest import ingest_stream
 
     root = output_root(spark)
-    return ingest_stream(spark, landing_dir, root, os.path.join(root, "_checkpoint"), program_id(spark))
+    first, last = slot_range(spark)
+    return ingest_stream(
+        spark, landing_dir, root, os.path.join(root, "_checkpoint"), program_id(spark), from_slot=first, to_slot=last
+    )
 
 
 # ---------------------------------------------------------------- suites

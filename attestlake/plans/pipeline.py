@@ -1,67 +1,33 @@
 """Assemble the decode pipeline: block feed -> candidates -> raw tables.
 
-``SasPipeline`` holds the lazily built stages for one feed and program.
-``persist_decoded`` materialises the decoded instructions once so that
-several outputs (the five raw tables, the rejects, the rollups, a suite of
-reports) reuse one decode pass instead of re-running the UDFs.
+``SasPipeline`` holds the lazily built stages for one feed and program, so
+that several outputs of one job share a plan.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from attestlake.operators.instructions import (
-    UNKNOWN,
-    classify_instructions,
-    instructions_flat,
-    program_candidates,
-)
-from attestlake.operators.tables import RawTables, decode_rejects, decode_sas
+from attestlake.operators.instructions import classify_instructions, instructions_flat, program_candidates
+from attestlake.operators.tables import PLACE, RawTables, decode_rejects, decode_sas
 from attestlake.sources.landed import BlockFeed
 
 
-@dataclass
 class SasPipeline:
-    feed: BlockFeed
-    program_id: str
-    _candidates: DataFrame | None = field(default=None, repr=False)
-    _decoded: DataFrame | None = field(default=None, repr=False)
+    def __init__(self, feed: BlockFeed, program_id: str):
+        self.feed = feed
+        self.program_id = program_id
 
-    @property
+    @cached_property
     def candidates(self) -> DataFrame:
-        if self._candidates is None:
-            self._candidates = program_candidates(self.feed, self.program_id)
-        return self._candidates
+        return program_candidates(self.feed, self.program_id)
 
-    @property
+    @cached_property
     def decoded(self) -> DataFrame:
-        """Known-type candidates with decoded ``args`` and ``decode_error``."""
-        if self._decoded is None:
-            known = self.candidates.where(F.col("instruction_type") != F.lit(UNKNOWN))
-            self._decoded = decode_sas(known)
-        return self._decoded
-
-    def persist_decoded(self) -> SasPipeline:
-        """Keep the decoded instructions (memory, spilling to disk) so that
-        every output reads them once; lost blocks are recomputed from
-        lineage."""
-        self._decoded = self.decoded.persist(StorageLevel.MEMORY_AND_DISK)
-        return self
-
-    def persist_candidates(self) -> SasPipeline:
-        """Keep the candidates (with their decoded payload bytes): the
-        rejects read them beside the decoded instructions."""
-        self._candidates = self.candidates.persist(StorageLevel.MEMORY_AND_DISK)
-        return self
-
-    def unpersist(self) -> None:
-        for df in (self._decoded, self._candidates):
-            if df is not None:
-                df.unpersist()
+        """Candidates with decoded ``args`` and ``decode_error``."""
+        return decode_sas(self.candidates)
 
     def classify(self) -> DataFrame:
         return classify_instructions(self.candidates)
@@ -73,4 +39,4 @@ class SasPipeline:
         return RawTables.from_decoded(self.decoded)
 
     def rejects(self) -> DataFrame:
-        return decode_rejects(self.candidates, self.decoded)
+        return decode_rejects(self.decoded).drop(PLACE[0])

@@ -2,27 +2,12 @@
 
 The three block tables are read as file streams with fixed schemas and
 unioned into one tagged stream, so one micro-batch sees whatever rows of
-each table arrived. A block's rows may arrive in different micro-batches,
-a block may be delivered again later, and blocks may arrive late. Each
-micro-batch therefore:
-
-1. stages its rows (instructions of the program only) under their *slot
-   bucket* (``block_number div bucket_slots``);
-2. recomputes every output of the slot buckets it touched from all staged
-   rows of those buckets, with the same batch pipeline as
-   :func:`attestlake.plans.ingest.ingest_blocks`;
-3. writes them as a new version of those buckets and commits.
-
-Outputs are versioned per bucket (latest committed version wins) and
-staged rows per (bucket, micro-batch), in a
-:class:`~attestlake.sources.store.VersionedStore`. A restart from the
-checkpoint re-runs the last micro-batch as a new attempt that supersedes
-any partial one, so nothing is lost or counted twice; redelivered rows are
-de-duplicated on their natural keys; a late block lands in its own bucket
-and therefore in its own hour of every rollup. There is no watermark, so
-nothing is dropped for lateness. Work per micro-batch is proportional to
-the buckets it touches, not to the whole history. The output root must not
-be shared with batch ingest, whose outputs are scoped by batch id.
+each table arrived. Each micro-batch goes through the path of the batch job
+(:func:`attestlake.plans.ingest.add_blocks`), which adds every instruction
+once: rows of one block may arrive in different micro-batches, late, or
+again, and the stream may restart from its checkpoint or with a new one.
+There is no watermark, so nothing is dropped for lateness. Batch jobs may
+add to the same output root while the stream is stopped.
 """
 
 from __future__ import annotations
@@ -33,18 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from attestlake.operators.tables import TABLE_NAMES
-from attestlake.plans.ingest import REJECTS, build_outputs, output_counts, write_all
-from attestlake.plans.pipeline import SasPipeline
+from attestlake.plans.ingest import add_blocks, output_counts
 from attestlake.sources.landed import SCHEMAS, BlockFeed, table_path
-from attestlake.sources.store import VersionedStore
-
-# About 1.8 hours of slots: small enough that a micro-batch rewrites
-# little, large enough to keep the number of output files modest.
-DEFAULT_BUCKET_SLOTS = 16384
 
 FEED_TABLES = ("blocks", "block_transactions", "block_instructions")
-STAGED = {t: f"_staged_{t}" for t in FEED_TABLES}
 
 
 def read_table_stream(
@@ -76,72 +53,18 @@ def _rows_of(batch: DataFrame, table: str) -> DataFrame:
     return batch.where(F.col("feed_table") == F.lit(table)).select(*cols)
 
 
-def _bucket(col: str, bucket_slots: int):
-    return F.floor(F.col(col) / F.lit(bucket_slots)).cast("long")
-
-
-class MicroBatchIngest:
-    """``foreachBatch`` handler: stage, recompute touched buckets, commit."""
+def add_batches(program_id: str, root: str, from_slot: int | None = None, to_slot: int | None = None):
+    """``foreachBatch`` handler that adds each micro-batch to the outputs."""
 
-    def __init__(self, root: str, program_id: str, bucket_slots: int = DEFAULT_BUCKET_SLOTS):
-        self.root = root
-        self.program_id = program_id
-        self.bucket_slots = bucket_slots
-
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        store = VersionedStore(spark, self.root)
-        batch = batch.persist()
+    def add(batch: DataFrame, epoch: int) -> None:
+        batch.persist()
         try:
-            self._process(spark, store, batch, epoch_id)
+            feed = BlockFeed(*(_rows_of(batch, table) for table in FEED_TABLES))
+            add_blocks(feed.slot_range(from_slot, to_slot), program_id, root)
         finally:
             batch.unpersist()
 
-    def _process(self, spark: SparkSession, store: VersionedStore, batch: DataFrame, epoch_id: int) -> None:
-        b = self.bucket_slots
-        touched = batch.select(_bucket("block_number", b).alias("scope")).distinct()
-        # One id per touched slot bucket: bounded by the span of slots, not
-        # by the number of rows. Used as a partition filter on staged data.
-        buckets = [r.scope for r in touched.collect()]
-        if not buckets:
-            return
-        attempt = store.new_attempt()
-        fresh = {
-            "blocks": _rows_of(batch, "blocks"),
-            "block_transactions": _rows_of(batch, "block_transactions"),
-            # Only the program's committed instructions are worth keeping.
-            "block_instructions": _rows_of(batch, "block_instructions").where(
-                (F.col("program_id") == F.lit(self.program_id))
-                & (F.col("is_committed") | F.col("is_committed").isNull())
-            ),
-        }
-        write_all(
-            store,
-            {STAGED[t]: (rows.withColumn("__scope", _bucket("block_number", b)), ()) for t, rows in fresh.items()},
-            epoch_id,
-            attempt,
-            rebalance=True,
-        )
-
-        def staged(table: str) -> DataFrame:
-            earlier = store.read(STAGED[table], SCHEMAS[table], mode="append", keep_scope=True)
-            earlier = earlier.where(F.col("scope").isin(buckets)).drop("scope")
-            return earlier.unionByName(fresh[table])
-
-        feed = BlockFeed(staged("blocks"), staged("block_transactions"), staged("block_instructions"))
-        pipeline = SasPipeline(feed, self.program_id).persist_candidates().persist_decoded()
-        try:
-            outputs = build_outputs(pipeline, _bucket("slot", b).alias("__scope"))
-            writes = {}
-            for name, df in outputs.items():
-                if "__scope" not in df.columns:
-                    df = df.withColumn("__scope", _bucket("slot", b))
-                writes[name] = (df, ("slot",) if name in TABLE_NAMES or name == REJECTS else ())
-            pipeline.decoded.count()
-            write_all(store, writes, epoch_id, attempt, rebalance=True)
-        finally:
-            pipeline.unpersist()
-        store.commit(epoch_id, attempt, touched)
+    return add
 
 
 def start_ingest_stream(
@@ -152,16 +75,18 @@ def start_ingest_stream(
     program_id: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    bucket_slots: int = DEFAULT_BUCKET_SLOTS,
+    from_slot: int | None = None,
+    to_slot: int | None = None,
     processing_time: str | None = None,
     fmt: str = "parquet",
 ) -> StreamingQuery:
     """Start the ingest stream. Bounded (``available_now``) runs process
-    every file present and stop; otherwise it runs until stopped."""
+    every file present and stop; otherwise it runs until stopped. The slot
+    bounds are inclusive and optional."""
     streams = {t: read_table_stream(spark, landing_dir, t, max_files_per_trigger, fmt) for t in FEED_TABLES}
     writer = (
         tagged_union(streams)
-        .writeStream.foreachBatch(MicroBatchIngest(root, program_id, bucket_slots))
+        .writeStream.foreachBatch(add_batches(program_id, root, from_slot, to_slot))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:

@@ -11,9 +11,9 @@ import pyarrow.parquet as pq
 import pytest
 from conftest import PROGRAM, data_dir
 
-from attestlake.plans.ingest import OUTPUT_NAMES, ingest_blocks, output_counts, read_outputs
+from attestlake.plans import ingest
+from attestlake.plans.ingest import OUTPUT_NAMES, ingest_blocks, read_outputs
 from attestlake.sources.landed import read_blocks
-from attestlake.sources.store import VersionedStore
 from attestlake.streaming.ingest import ingest_stream
 
 
@@ -33,7 +33,7 @@ def batch_root(spark):
     import tempfile
 
     root = tempfile.mkdtemp(prefix="attestlake-batch-")
-    counts = _counts(ingest_blocks(read_blocks(spark, data_dir("sf0.001")), PROGRAM, root, 1))
+    counts = _counts(ingest_blocks(read_blocks(spark, data_dir("sf0.001")), PROGRAM, root))
     return root, counts
 
 
@@ -46,28 +46,42 @@ def test_batch_counts_every_output(batch_root):
 def test_batch_rerun_changes_nothing(spark, batch_root):
     root, counts = batch_root
     before = _content(spark, root)
-    again = _counts(ingest_blocks(read_blocks(spark, data_dir("sf0.001")), PROGRAM, root, 1))
+    again = _counts(ingest_blocks(read_blocks(spark, data_dir("sf0.001")), PROGRAM, root))
     assert again == counts
     assert _content(spark, root) == before
 
 
-def test_uncommitted_attempt_is_invisible(spark, batch_root):
-    root, counts = batch_root
-    store = VersionedStore(spark, root)
-    junk = read_outputs(spark, root, register_views=False)["events_raw"]
-    store.write("events_raw", junk.withColumn("__scope", junk.slot * 0 + 1), 1, store.new_attempt(), "__scope")
-    assert _counts(output_counts(spark, root)) == counts
+def _middle_slot(spark):
+    return int(spark.read.parquet(os.path.join(data_dir("sf0.001"), "blocks.parquet")).approxQuantile("block_number", [0.5], 0)[0])
+
 
+def test_overlapping_ranges_in_any_order_equal_one_run(spark, scratch, batch_root):
+    whole, counts = batch_root
+    middle = _middle_slot(spark)
+    root = os.path.join(scratch, "out")
+    ingest_blocks(read_blocks(spark, data_dir("sf0.001"), from_slot=middle), PROGRAM, root)
+    got = ingest_blocks(read_blocks(spark, data_dir("sf0.001"), to_slot=middle + 10**6), PROGRAM, root)
+    assert _counts(got) == counts
+    assert _content(spark, root) == _content(spark, whole)
 
-def test_superseded_attempts_are_listed(spark, batch_root):
-    from attestlake.plans.ingest import output_schemas
 
-    root, _ = batch_root
-    store = VersionedStore(spark, root)
-    stale = store.superseded("credentials_raw", output_schemas(spark)["credentials_raw"]).collect()
-    # The rerun of batch 1 superseded the first attempt.
-    assert len(stale) >= 1 and all(r.version == 1 for r in stale)
-    assert all(os.path.isdir(r.path.replace("file:", "")) for r in stale)
+@pytest.mark.parametrize("lost", ["attestations_raw", "schemas_summary"])
+def test_run_after_a_crash_between_writes_completes_the_outputs(spark, scratch, batch_root, monkeypatch, lost):
+    whole, _ = batch_root
+    root = os.path.join(scratch, "out")
+    write = ingest.append_rows
+
+    def failing(df, root, name, slot):
+        if name == lost:
+            raise OSError("disk is gone")
+        write(df, root, name, slot)
+
+    monkeypatch.setattr(ingest, "append_rows", failing)
+    with pytest.raises(OSError):
+        ingest_blocks(read_blocks(spark, data_dir("sf0.001")), PROGRAM, root)
+    monkeypatch.undo()
+    ingest_blocks(read_blocks(spark, data_dir("sf0.001")), PROGRAM, root)
+    assert _content(spark, root) == _content(spark, whole)
 
 
 def test_unwritten_outputs_read_as_empty(spark, scratch):
@@ -128,6 +142,9 @@ def test_stream_equals_batch_across_micro_batches_and_restart(spark, scratch, ba
     got = _counts(ingest_stream(spark, landing, root, checkpoint, PROGRAM, max_files_per_trigger=1))
     assert got == counts
     assert _content(spark, root) == _content(spark, batch_dir)
+    # A new checkpoint delivers every file again.
+    ingest_stream(spark, landing, root, os.path.join(scratch, "checkpoint-2"), PROGRAM)
+    assert _content(spark, root) == _content(spark, batch_dir)
 
 
 def test_reports_read_ingested_tables(spark, batch_root):
