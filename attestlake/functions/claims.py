@@ -91,6 +91,42 @@ def normalize_claims(col: Column | str) -> Column:
     return _normalize_claims(F.col(col) if isinstance(col, str) else col)
 
 
+def object_keys(claim: str | None) -> list[str] | None:
+    """Distinct top-level keys of a stored claim; None if it is no JSON object.
+
+    Escapes are resolved; half of a surrogate pair becomes U+FFFD.
+    """
+    if claim is None or not claim.lstrip(" \t\n\r").startswith("{"):
+        return None
+    try:
+        keys = list(json.loads(claim, parse_int=str, parse_float=str))
+    except RecursionError:
+        keys = _outer_keys(claim)
+    return list(dict.fromkeys(k.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace") for k in keys))
+
+
+def _outer_keys(claim: str) -> list[str]:
+    """The same keys, found without recursion."""
+    keys, at, depth, before = [], 0, 0, None
+    while token := _TOKEN.match(claim, at):
+        at, mark, string = token.end(), token[1], token[2]
+        if string and depth == 1 and before in ("{", ","):
+            keys.append(json.loads(string))
+        depth += (mark in ("{", "[")) - (mark in ("}", "]"))
+        before = mark
+    return keys
+
+
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def _claim_keys(claims: pa.Array) -> pa.Array:
+    return pa.array([object_keys(c) for c in claims.to_pylist()], type=pa.list_(pa.string()))
+
+
+def claim_keys(col: Column | str) -> Column:
+    """Column of stored claims -> their top-level keys, NULL if no JSON object."""
+    return _claim_keys.asNondeterministic()(F.col(col) if isinstance(col, str) else col)
+
+
 def utf8_prefix(col: Column | str, n_bytes: int) -> Column:
     """First ``n_bytes`` bytes of a string's UTF-8 form, as text.
 

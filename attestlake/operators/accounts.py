@@ -57,6 +57,12 @@ def attestation_accounts(snapshots: DataFrame, program_id: str) -> DataFrame:
 
 
 def decode_event_logs(logs: DataFrame, program_id: str, layout: Layout = CLOSE_ATTESTATION_EVENT) -> DataFrame:
+    """Program-data log messages decoded as close-attestation events; see
+    :func:`event_logs`."""
+    return event_logs(logs, program_id, layout).drop("instruction_address")
+
+
+def event_logs(logs: DataFrame, program_id: str, layout: Layout = CLOSE_ATTESTATION_EVENT) -> DataFrame:
     """Program-data log messages decoded as close-attestation events.
 
     Messages must be ``0x``/``0X`` and an even number of hex digits; others,
@@ -66,7 +72,7 @@ def decode_event_logs(logs: DataFrame, program_id: str, layout: Layout = CLOSE_A
     hex_ok = F.col("message").rlike(r"^0[xX]([0-9a-fA-F]{2})*\z")
     rows = (
         logs.where((F.col("program_id") == F.lit(program_id)) & (F.col("kind") == F.lit("data")))
-        .select("block_number", "transaction_index", "log_index", "message")
+        .select("block_number", "transaction_index", "log_index", "instruction_address", "message")
         # Copies of a redelivered block's messages are identical rows.
         .distinct()
         .where(hex_ok)
@@ -74,16 +80,19 @@ def decode_event_logs(logs: DataFrame, program_id: str, layout: Layout = CLOSE_A
             "block_number",
             "transaction_index",
             "log_index",
+            "instruction_address",
             F.unhex(F.expr("substring(message, 3)")).alias("raw"),
         )
     )
     decoded = rows.select(
-        "block_number", "transaction_index", "log_index", decode_struct("raw", layout).alias("body")
+        "block_number", "transaction_index", "log_index", "instruction_address",
+        decode_struct("raw", layout).alias("body"),
     )
     return decoded.where(F.col("body").isNotNull()).select(
         "block_number",
         "transaction_index",
         "log_index",
+        "instruction_address",
         F.col("body.discriminator").alias("discriminator"),
         F.col("body.schema").alias("schema_pda"),
         F.col("body.attestation_data").alias("attestation_data"),

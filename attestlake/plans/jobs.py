@@ -34,11 +34,12 @@ from attestlake.operators.decode import decode_by_layout as _decode_by_layout
 from attestlake.layouts import SAS_INSTRUCTIONS, layouts_from_table, layouts_table
 from attestlake.operators.tables import RawTables
 from attestlake.plans import reports as R
-from attestlake.plans import suites
+from attestlake.plans import registry, suites
 from attestlake.plans.ingest import ingest_blocks as _ingest_blocks
 from attestlake.plans.ingest import stored_rollup, stored_tables
 from attestlake.plans.pipeline import SasPipeline
-from attestlake.sources.landed import read_blocks, read_table
+from attestlake.sources.landed import read_blocks, read_table, table_path
+from attestlake.sources.nested import flatten_blocks, read_nested_blocks
 from attestlake.sources.scratch import shared_folder
 
 # Attestation program address of the landed block feed.
@@ -336,9 +337,47 @@ def current_credential_signers(spark: SparkSession, landing_dir: str) -> DataFra
     return run(pipeline(spark, landing_dir).decoded)
 
 
+# ---------------------------------------------------------------- current state and audits
+
+
+def schema_registry(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return registry.schema_registry(_tables(spark, landing_dir))
+
+
+def attestation_registry(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return registry.attestation_registry(_tables(spark, landing_dir), as_of(spark))
+
+
+def signer_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return registry.signer_audit(_tables(spark, landing_dir))
+
+
+def claim_field_coverage(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return registry.claim_field_coverage(_tables(spark, landing_dir))
+
+
+def closed_attestations(spark: SparkSession, landing_dir: str) -> DataFrame:
+    logs = read_table(spark, landing_dir, "program_logs")
+    return registry.closed_attestations(_tables(spark, landing_dir), logs, program_id(spark))
+
+
+def account_snapshot_drift(spark: SparkSession, landing_dir: str) -> DataFrame:
+    reads = [read_table(spark, landing_dir, name) for name in ("account_snapshots", "account_audits")]
+    return registry.account_snapshot_drift(_tables(spark, landing_dir), reads, program_id(spark))
+
+
 # ---------------------------------------------------------------- ingest
 
 
+def ingest_nested_blocks(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Add block records in the feed's own nested form, landed as
+    ``nested_blocks.parquet``, to the output root; returns the row count of
+    every output."""
+    nested = read_nested_blocks(spark, table_path(landing_dir, "nested_blocks"), "parquet")
+    feed = flatten_blocks(nested).slot_range(*slot_range(spark))
+    return _ingest_blocks(feed, program_id(spark), output_root(spark))
+
+
 def ingest_blocks(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Add the landed feed to the output root; returns the row count of every
     output."""

@@ -3,7 +3,7 @@
 The block feed of one program lands as three tables: ``blocks`` (one row
 per delivered block), ``block_transactions`` and ``block_instructions``.
 Log messages land as ``program_logs`` and periodic account reads as
-``account_snapshots``. A landing folder holds each table as
+``account_snapshots``, reads made on demand as ``account_audits``. A landing folder holds each table as
 ``<folder>/<table>.parquet`` (a file or a folder of parts), or as JSON
 lines in ``<table>.json``.
 
@@ -76,6 +76,7 @@ SCHEMAS = {
     "block_instructions": BLOCK_INSTRUCTIONS,
     "program_logs": PROGRAM_LOGS,
     "account_snapshots": ACCOUNT_SNAPSHOTS,
+    "account_audits": ACCOUNT_SNAPSHOTS,
 }
 
 
