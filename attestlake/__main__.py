@@ -3,10 +3,11 @@
     python -m attestlake <job> <landing_dir> [--output PATH] [--format parquet]
     python -m attestlake --list
 
-The job's result is written to ``--output`` (overwriting that path only if
-``--overwrite`` is given) or, without it, its first rows are printed.
-Settings such as ``spark.attestlake.programId`` come from the usual
-``--conf`` options of ``spark-submit``.
+The job's result is written to ``--output``, which must not exist yet, or,
+without it, its first rows are printed. Settings such as
+``spark.attestlake.programId`` come from the usual ``--conf`` options of
+``spark-submit``; reports that depend on the clock use the current time
+unless ``spark.attestlake.asOf`` is set.
 """
 
 from __future__ import annotations
@@ -14,10 +15,11 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from datetime import UTC, datetime
 
 from attestlake.plans import jobs
 
-_HELPERS = {"program_id", "as_of", "output_root", "pipeline"}
+_HELPERS = {"program_id", "as_of", "output_root", "pipeline", "slot_range"}
 
 
 def available_jobs() -> dict:
@@ -34,7 +36,6 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("landing_dir", nargs="?")
     parser.add_argument("--output")
     parser.add_argument("--format", default="parquet")
-    parser.add_argument("--overwrite", action="store_true")
     parser.add_argument("--rows", type=int, default=20)
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
@@ -47,9 +48,11 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"attestlake-{args.job}").getOrCreate()
+    if spark.conf.get("spark.attestlake.asOf", None) is None:
+        spark.conf.set("spark.attestlake.asOf", datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%S"))
     df = found[args.job](spark, args.landing_dir)
     if args.output:
-        df.write.mode("overwrite" if args.overwrite else "errorifexists").format(args.format).save(args.output)
+        df.write.mode("errorifexists").format(args.format).save(args.output)
     else:
         df.show(args.rows, truncate=False)
     return 0

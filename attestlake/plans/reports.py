@@ -402,9 +402,9 @@ def closure_patterns(t: RawTables) -> DataFrame:
 def attestation_data_inspection(t: RawTables, limit: int = 15) -> DataFrame:
     """The latest issue pairs with a claim sample, its size and format."""
     d = defs(t).select("schema_pda", F.col("name").alias("schema_name"))
-    pairs = issued(t).join(d, "schema_pda")
-    out = pairs.select(
-        "schema_name",
+    # Claims may be long: only their samples enter the join.
+    sampled = issued(t).select(
+        "schema_pda",
         "attestation_pda",
         "authority",
         utf8_prefix("claim_data", 200).alias("claim_sample"),
@@ -414,6 +414,7 @@ def attestation_data_inspection(t: RawTables, limit: int = 15) -> DataFrame:
         "is_tokenized",
         "timestamp",
     )
+    out = sampled.join(d, "schema_pda").select("schema_name", *sampled.columns[1:])
     return _ordered(out, ["timestamp"], limit)
 
 
@@ -636,25 +637,36 @@ def tokenized_analysis(t: RawTables) -> DataFrame:
 def tokenized_recipients(t: RawTables) -> DataFrame:
     """Per schema name, token name and symbol: mints, recipients, claims.
 
-    Each minted row meets each distinct name its schema was defined with,
-    weighted by how many definition rows carry that name, so counts equal
-    pair counts while distinct counts see each row once.
+    Minted rows are first counted per schema, token, recipient and mint. Each
+    count meets each distinct name its schema was defined with, weighted by
+    how many definition rows carry that name, which gives the pair counts.
+    The first 200 bytes of the greatest claim are the greatest of all first
+    200 bytes, so no full claim is shuffled.
     """
     d = _defs_groups(t, "schema_pda", F.col("name").alias("schema_name"))
-    m = F.col("m")
-    size = byte_length("claim_data")
-    agg = (
+    counted = (
         minted(t)
-        .join(d, "schema_pda")
+        .groupBy("schema_pda", "token_name", "token_symbol", "recipient", "attestation_mint")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(byte_length("claim_data")).alias("size"),
+            F.max(F.substring(F.encode("claim_data", "UTF-8"), 1, 200)).alias("sample"),
+            F.min("timestamp").alias("first"),
+            F.max("timestamp").alias("last"),
+        )
+    )
+    pairs = F.sum(F.col("n") * F.col("m"))
+    agg = (
+        counted.join(d, "schema_pda")
         .groupBy("schema_name", "token_name", "token_symbol")
         .agg(
-            F.sum(m).alias("tokenized_attestations"),
+            pairs.alias("tokenized_attestations"),
             F.count_distinct("recipient").alias("unique_recipients"),
             F.count_distinct("attestation_mint").alias("unique_mints"),
-            (F.sum(size * m).cast("double") / F.sum(m).cast("double")).alias("avg_claim_size"),
-            F.max("claim_data").alias("max_claim"),
-            F.min("timestamp").alias("first_issued"),
-            F.max("timestamp").alias("last_issued"),
+            (F.sum(F.col("size") * F.col("m")).cast("double") / pairs.cast("double")).alias("avg_claim_size"),
+            F.max("sample").alias("sample"),
+            F.min("first").alias("first_issued"),
+            F.max("last").alias("last_issued"),
         )
     )
     out = agg.select(
@@ -665,7 +677,7 @@ def tokenized_recipients(t: RawTables) -> DataFrame:
         "unique_recipients",
         "unique_mints",
         "avg_claim_size",
-        utf8_prefix("max_claim", 200).alias("sample_claim_data"),
+        F.make_valid_utf8(F.col("sample").cast("string")).alias("sample_claim_data"),
         "first_issued",
         "last_issued",
     )
