@@ -61,7 +61,7 @@ class WordEncoder:
             self.words.clear()
         known = self.words
         if new := {w for w in words if w not in known}:
-            cut = {w: (stem := w.rstrip(SIGNS), w[len(stem) :]) for w in new}
+            cut = {w: _without_signs(w) for w in new}
             self._learn({part for both in cut.values() for part in both})
             for word, (stem, signs) in cut.items():
                 known[word] = self.parts[stem] + self.parts[signs]
@@ -76,6 +76,18 @@ class WordEncoder:
             self.parts[part] = struct.pack(f"<{len(encoded.ids)}I", *encoded.ids)
 
 
+def _without_signs(word: bytes) -> tuple[bytes, bytes]:
+    """A word and the signs at its end, if they are tokens of their own.
+
+    They are after a letter or digit. Other characters, such as emoji, closing
+    quotes and accents that stand alone, join the signs that follow.
+    """
+    stem = word.rstrip(SIGNS)
+    if not stem or stem.decode(errors="replace").lower()[-1].isalnum():
+        return stem, word[len(stem) :]
+    return word, b""
+
+
 def _encoder(path: str) -> WordEncoder:
     """One encoder for each Python worker, which outlives its tasks."""
     if path not in _encoders:

@@ -51,7 +51,7 @@ def test_packing_round_trip(documents, tokenizer):
 
     path = tokenizer("word_bpe_49k.json")
     draw = random.Random(4)
-    words = ["Sun", "it's,", "naïve***", "日本語。", "x1,5", "THE!!", "<|endoftext|>"]
+    words = ["Sun", "it's,", "naïve***", "日本語。", "x1,5", "THE!!", "<|endoftext|>", "so😀.", "“end”,", "İ'", "e\u0301…)"]
     texts = {i: " ".join(draw.choices(words, k=draw.choice([0, 3, 200, 5000]))) for i in range(40)} | {40: None}
     pieces = packing.pack_documents(documents(list(texts.items())), path).collect()
 
