@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from attestlake.llm.rows import utf8
 
 PASSAGE_WORDS = 100
-MOST_PASSAGES = 256
+# Bounds of the sample that a model is trained on: documents, and passages of one.
 TRAINING_ROWS = 8_000
+TRAINING_PASSAGES = 256
 THRESHOLD = 0.3
 HIDDEN, GATES = 16, 8
 
@@ -53,12 +54,11 @@ def _describe(words: list[bytes]) -> list[float]:
 def encode(text: bytes) -> list[list[float]]:
     """A row of features for each passage of the whole text.
 
-    Passages have ``PASSAGE_WORDS`` words, or more in texts that would have
-    over ``MOST_PASSAGES``. A text without words is one passage of zeros.
+    A passage has ``PASSAGE_WORDS`` words, the last one what is left. A text
+    without words is one passage of zeros.
     """
     words = text.split()
-    step = max(PASSAGE_WORDS, -(-len(words) // MOST_PASSAGES))
-    return [_describe(words[at : at + step]) for at in range(0, len(words), step)] or [[0.0] * FEATURES]
+    return [_describe(words[at : at + PASSAGE_WORDS]) for at in range(0, len(words), PASSAGE_WORDS)] or [[0.0] * FEATURES]
 
 
 def encode_all(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -135,6 +135,8 @@ def fit(passages: np.ndarray, starts: np.ndarray, labels: np.ndarray, steps: int
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> AttentionModel | None:
     """Fit on at most ``rows`` labelled documents, drawn by a hash of the id.
 
+    A text of over ``TRAINING_PASSAGES`` passages gives that many to learn
+    from, evenly spread over all of it; scores always come from every passage.
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad). Rows without
     either are left out. None if no labelled document is there.
     """
@@ -143,9 +145,12 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Atte
     # At most ``rows`` pairs of numbers, whatever the size of the tables.
     labelled = docs.join(F.broadcast(drawn), docs["doc_id"] == drawn["_id"]).select("_id", "_label", utf8().alias("data"))
 
+    def spread(passages: list[list[float]]) -> np.ndarray:
+        return np.array(passages[:: -(-len(passages) // TRAINING_PASSAGES)], np.float32)
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bags = [np.array(encode(t), np.float32).tobytes() for t in batch["data"].to_pylist()]
+            bags = [spread(encode(t)).tobytes() for t in batch["data"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["_id"], batch["_label"], pa.array(bags, pa.binary())], ["id", "label", "bag"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
