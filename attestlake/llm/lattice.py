@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 from attestlake.llm.rows import utf8
 from attestlake.sources.scratch import materialise
 
+# Every executor holds this many words at most, none of more bytes than this.
 FREQUENT_WORDS = 100_000
+LONGEST_SHARED = 64
 WORDS_AT_ONCE = 500_000
 SMOOTHING = 0.1
 # Stands for the end of a text; no word holds white space.
@@ -150,7 +152,7 @@ def score_texts(docs: DataFrame, training: Column, tokenizer_path: str, frequent
     n_all, floor = totals["n"], totals["n"] + SMOOTHING * (totals["v"] + 1)
     base = F.log10((F.coalesce("n", F.lit(0)) + SMOOTHING) / floor)
     rated = table.select("word", known.cast("long").alias("known"), base.alias("base"), "log10")
-    top = table.where(known).orderBy(F.desc("n"), "word").limit(frequent_words).select("word", "log10", base.alias("base")).toArrow()
+    top = table.where(known & (F.octet_length("word") <= LONGEST_SHARED)).orderBy(F.desc("n"), "word").limit(frequent_words).select("word", "log10", base.alias("base")).toArrow()
     frequent = dict(zip(top["word"].to_pylist(), zip(top["base"].to_pylist(), top["log10"].to_pylist(), strict=True), strict=True))
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
