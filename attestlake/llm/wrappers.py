@@ -7,14 +7,19 @@ is aligned with the next, again and again: where they differ, slots become
 optional, and slots that recur become a repeated group. In the end it accepts
 all pages of the host.
 
-Which slots hold the article is decided once on the wrapper, so pages of a host
-are treated alike, and a page is read by picking these slots from its stream.
+The texts in a slot are compared between pages as well. A text that each page
+repeats, such as a menu or a notice, belongs to the template; only what differs
+can be the article. Which slots hold it is decided once on the wrapper, so pages
+of a host are treated alike, and a page is read by picking these slots from its
+stream, less the template's texts. What a page itself puts in an article or main
+element is never taken for template.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from hashlib import blake2b
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from typing import NamedTuple
@@ -149,6 +154,58 @@ def align(one: tuple[Slot, ...], other: tuple[Slot, ...]) -> tuple[Slot, ...]:
     return tuple(out)
 
 
+class Texts(NamedTuple):
+    """What the pages that have a slot hold in it."""
+
+    pages: int
+    # Least and greatest fingerprint of a page: equal if all are copies of one.
+    low: int
+    high: int
+    # Fingerprints of the texts that each of the pages has there, and whether none has others.
+    common: frozenset[int]
+    alike: bool = True
+
+    def merged(self, other: Texts) -> Texts:
+        alike = self.alike and other.alike and self.common == other.common
+        return Texts(self.pages + other.pages, min(self.low, other.low), max(self.high, other.high), self.common & other.common, alike)
+
+
+def fingerprint(*texts: str) -> int:
+    return int.from_bytes(blake2b("\0".join(texts).encode(errors="surrogatepass"), digest_size=8).digest(), signed=True)
+
+
+@lru_cache(maxsize=4096)
+def compared(name: str) -> bool:
+    """Whether texts in this slot may be template: not those set aside anyway, nor those in article and main elements."""
+    labels = name.split("/")
+    return not any(label[:1] == "-" or label[:1] == "+" and label[1:] in MAIN for label in labels)
+
+
+def texts_of(page: list[tuple[str, str]]) -> dict[str, Texts]:
+    """The texts in each slot of one page; the slot "*" stands for the page."""
+    if not page:
+        return {}
+    found: dict[str, set[int]] = {"*": set()}
+    for name, text in page:
+        if compared(name):
+            found.setdefault(name, set()).add(fingerprint(name, text))
+    whole = fingerprint(*[text for name, text in page if "-" not in {label[:1] for label in name.split("/")}]) if len(found) > 1 else 0
+    return {name: Texts(1, whole, whole, frozenset(texts)) for name, texts in found.items()}
+
+
+def merge_texts(one: dict[str, Texts], other: dict[str, Texts]) -> dict[str, Texts]:
+    """In any order and grouping of the pages the result is the same."""
+    return one | {name: one[name].merged(texts) if name in one else texts for name, texts in other.items()}
+
+
+def template_of(texts: dict[str, Texts]) -> dict[str, Texts]:
+    """The slots with texts of the template: on every page that has the slot, if that is half of the host's pages at least.
+
+    Pages that are all copies of one don't show what is template.
+    """
+    return {name: t for name, t in texts.items() if t.common and t.low != t.high and 2 * t.pages >= texts["*"].pages}
+
+
 def main_slots(names: frozenset[str]) -> frozenset[str]:
     """The slots that hold main text: those in marked elements, or else all that aren't set aside."""
     kept = {n for n in names if "-" not in {label[:1] for label in n.split("/")}}
@@ -162,42 +219,55 @@ def written(wrapper: tuple[Slot, ...]) -> str:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host`` and the main ``slots`` of its wrapper, from all its pages.
+    """``host``, the main ``slots`` of its wrapper and the texts of its ``template``, from all its pages.
 
     Pages need ``host`` and ``html``. Each task aligns the pages it reads, one
-    after the other, and then the partial wrappers of a host are aligned.
+    after the other, and then the partial wrappers of a host are aligned. A
+    slot in which no page has a text of its own is no main slot.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, tuple[Slot, ...]] = {}
+        texts: dict[str, dict[str, Texts]] = {}
         for batch in batches:
-            for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
-                stream = fold([name for name, _ in blocks(page)])
+            for host, html_text in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
+                page = list(blocks(html_text))
+                stream = fold([name for name, _ in page])
                 found[host] = align(found[host], stream) if host in found else stream
-        yield packed(found)
+                texts[host] = merge_texts(texts.get(host, {}), texts_of(page))
+        yield packed(found, texts)
 
-    def packed(found: dict[str, tuple[Slot, ...]]) -> pa.RecordBatch:
+    def packed(found: dict[str, tuple[Slot, ...]], texts: dict[str, dict[str, Texts]]) -> pa.RecordBatch:
         rows = [[{"names": s.names, "repeated": s.repeated, "optional": s.optional} for s in w] for w in found.values()]
         kind = pa.list_(pa.struct([("names", pa.list_(pa.string())), ("repeated", pa.bool_()), ("optional", pa.bool_())]))
-        return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(rows, kind)], ["host", "wrapper"])
+        held = [[{"slot": name, **t._asdict(), "common": sorted(t.common)} for name, t in texts[host].items()] for host in found]
+        fields = [("slot", pa.string()), ("pages", pa.int64()), ("low", pa.int64()), ("high", pa.int64()), ("common", pa.list_(pa.int64())), ("alike", pa.bool_())]
+        columns = [pa.array(found.keys(), pa.string()), pa.array(rows, kind), pa.array(held, pa.list_(pa.struct(fields)))]
+        return pa.RecordBatch.from_arrays(columns, ["host", "wrapper", "texts"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, slots, forms = [], [], []
-            for host, wrappers in zip(batch["host"].to_pylist(), batch["wrappers"].to_pylist(), strict=True):
+            hosts, slots, templates, forms = [], [], [], []
+            for host, wrappers, held in zip(batch["host"].to_pylist(), batch["wrappers"].to_pylist(), batch["texts"].to_pylist(), strict=True):
                 parts = [tuple(Slot(tuple(s["names"]), s["repeated"], s["optional"]) for s in w) for w in wrappers]
                 whole = reduce(align, parts)
                 hosts.append(host)
-                slots.append(sorted(main_slots(frozenset(n for s in whole for n in s.names))))
+                texts = [{t["slot"]: Texts(t["pages"], t["low"], t["high"], frozenset(t["common"]), t["alike"]) for t in part} for part in held]
+                template = template_of(reduce(merge_texts, texts))
+                slots.append(sorted(main_slots(frozenset(n for s in whole for n in s.names if n not in template or not template[n].alike))))
+                templates.append(sorted(text for t in template.values() for text in t.common))
                 forms.append(written(whole))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hosts, pa.string()), pa.array(slots, pa.list_(pa.string())), pa.array(forms, pa.string())], ["host", "slots", "wrapper"]
+                [pa.array(hosts, pa.string()), pa.array(slots, pa.list_(pa.string())), pa.array(templates, pa.list_(pa.int64())), pa.array(forms, pa.string())],
+                ["host", "slots", "template", "wrapper"],
             )
 
-    partial = pages.mapInArrow(read, "host string, wrapper array<struct<names:array<string>,repeated:boolean,optional:boolean>>")
+    form = "array<struct<names:array<string>,repeated:boolean,optional:boolean>>"
+    held = "array<struct<slot:string,pages:long,low:long,high:long,common:array<long>,alike:boolean>>"
+    partial = pages.mapInArrow(read, f"host string, wrapper {form}, texts {held}")
     # A host has as many different partial wrappers as tasks at most.
-    gathered = partial.groupBy("host").agg(F.array_sort(F.collect_set("wrapper")).alias("wrappers"))
-    return gathered.mapInArrow(merge, "host string, slots array<string>, wrapper string")
+    gathered = partial.groupBy("host").agg(F.array_sort(F.collect_set("wrapper")).alias("wrappers"), F.collect_list("texts").alias("texts"))
+    return gathered.mapInArrow(merge, "host string, slots array<string>, template array<long>, wrapper string")
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -207,22 +277,24 @@ def main_texts(pages: DataFrame) -> DataFrame:
     blocks in page order, joined by a blank) and ``n_chars``. A null page is
     empty, and so is the text of a page without main text. Pages without a
     host share one wrapper. A page that has none of its host's main slots is
-    read by its own.
+    read by its own, less the texts of the host's template.
     """
     read = pages.select("page_id", "url", host_of("url").alias("host"), F.coalesce("html", F.lit("")).alias("html"))
-    wrappers = materialise(infer_wrappers(read.select("host", "html")).select(F.col("host").alias("of"), "slots"))
+    wrappers = materialise(infer_wrappers(read.select("host", "html")).select(F.col("host").alias("of"), "slots", "template"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for page, slots in zip(batch["html"].to_pylist(), batch["slots"].to_pylist(), strict=True):
-                found, main = list(blocks(page)), set(slots or ())
+            for page, slots, template in zip(batch["html"].to_pylist(), batch["slots"].to_pylist(), batch["template"].to_pylist(), strict=True):
+                found, main, known = list(blocks(page)), set(slots or ()), set(template or ())
+                if known:
+                    found = [(name, text) for name, text in found if not (compared(name) and fingerprint(name, text) in known)]
                 if main.isdisjoint(name for name, _ in found):
                     main = main_slots(frozenset(name for name, _ in found))
                 texts.append(" ".join(text for name, text in found if name in main))
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     id_type = pages.schema["page_id"].dataType.simpleString()
-    joined = read.join(wrappers, read["host"] == wrappers["of"], "left").select("page_id", "url", "html", "slots")
+    joined = read.join(wrappers, read["host"] == wrappers["of"], "left").select("page_id", "url", "html", "slots", "template")
     texts = joined.mapInArrow(extract, f"page_id {id_type}, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))

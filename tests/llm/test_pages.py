@@ -30,6 +30,16 @@ def test_main_text(pages):
     assert wrappers.main_texts(pages(rows)).count() == len(rows)
 
 
+def test_texts_repeated_on_every_page_are_no_main_text(pages):
+    page = "<div>Home News</div><div class=content>Follow us</div><div>{0}</div><div><div>Buy now</div>{1}</div><div>All rights reserved</div>"
+    rows = [(i, "http://d.example/", page.format(f"Title {i}", f"Words of {i}")) for i in range(5)]
+    rows += [(7, "http://d.example/", "<section>Not found</section>"), (8, "http://d.example/", None)]
+    rows += [(i, "http://copies.example/", page.format("Title", "Words")) for i in (20, 21)]
+    found = {r.page_id: r.text for r in wrappers.main_texts(pages(rows).repartition(3)).collect()}
+    assert [found[i] for i in range(5)] == [f"Title {i} Words of {i}" for i in range(5)]
+    assert [found[i] for i in (7, 8, 20, 21)] == ["Not found", "", "Follow us", "Follow us"]
+
+
 def test_wrapper_accepts_every_page():
     streams = [["nav", "h", "p", "p", "foot"], ["h", "p", "q", "p", "q", "foot"], ["nav", "h", "foot", "late"]]
     whole = wrappers.fold(streams[0])
