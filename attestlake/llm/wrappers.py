@@ -52,6 +52,11 @@ ASIDE_WORDS = frozenset(
     "cookie cookies disqus footer header login masthead menu modal nav navbar navigation newsletter notice notification overlay pager "
     "pagination popup promo recommended related replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that, joined with one of these, still name such a part: site-header, but not has-sidebar.
+PLACE_WORDS = frozenset(
+    "area bar block body bottom box button container content entry footer global group header icon inner item items left link links list "
+    "main page post primary right secondary section site slot text top unit".split()
+)
 MAIN = frozenset(["article", "main"])
 MAIN_WORDS = frozenset(["article", "articlebody", "content", "entry", "main", "post", "story"])
 LONGEST_GROUP = 4
@@ -66,10 +71,12 @@ class Slot(NamedTuple):
 
 
 def _label(name: str, attributes: str) -> str:
-    words = {w for found in _ROLE.findall(attributes) for w in _WORDS.findall("".join(found).lower())}
-    if name in ASIDE or words & ASIDE_WORDS:
+    if name in MAIN:
+        return "+" + name
+    names = [set(_WORDS.findall(n)) for found in _ROLE.findall(attributes) for n in "".join(found).lower().split()]
+    if name in ASIDE or any(words & ASIDE_WORDS and words <= ASIDE_WORDS | PLACE_WORDS for words in names):
         return "-" + name
-    return "+" + name if name in MAIN or words & MAIN_WORDS else name
+    return "+" + name if any(words & MAIN_WORDS for words in names) else name
 
 
 def blocks(page: str) -> Iterator[tuple[str, str]]:

@@ -40,6 +40,18 @@ def test_texts_repeated_on_every_page_are_no_main_text(pages):
     assert [found[i] for i in (7, 8, 20, 21)] == ["Not found", "", "Follow us", "Follow us"]
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<main class='content has-sidebar'>Words</main><div>More</div>", "Words"),
+        ("<article class='post tag-social'>Words<div class=sidebar>Links</div></article>", "Words"),
+        ("<div class='has-sidebar'>Words<div class='site-footer'>Links</div><div id=cookie-banner>Agree</div></div>", "Words"),
+    ],
+)
+def test_class_words_that_set_no_article_aside(pages, page, text):
+    assert wrappers.main_texts(pages([(1, "http://e.example/", page)])).first().text == text
+
+
 def test_wrapper_accepts_every_page():
     streams = [["nav", "h", "p", "p", "foot"], ["h", "p", "q", "p", "q", "foot"], ["nav", "h", "foot", "late"]]
     whole = wrappers.fold(streams[0])
