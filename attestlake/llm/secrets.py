@@ -4,7 +4,8 @@ Patterns find the secrets that have a known form. They also label samples:
 what they find is random text, and long runs of letters of one case, or of
 digits alone, are ordinary words, identifiers or numbers. Two first-order Markov models of
 characters are trained on these, and a run that is likelier under the model of
-random strings than under that of ordinary ones is a secret too.
+random strings than under that of ordinary ones is a secret too. Copies of a
+value teach the models nothing new, so each value counts once.
 
 All of it is DataFrame functions; the models are one table of log ratios.
 """
@@ -70,12 +71,12 @@ def log_ratios(samples: DataFrame) -> list[float]:
     ``samples`` has ``value`` and the boolean ``random``. The result has a cell
     for each two characters of the alphabet, all zero without samples of both.
     """
-    values = samples.groupBy("value", "random").count().where("length(value) > 1")
-    pairs = values.select("random", "count", F.explode(_places(F.col("value"))).alias("cell")).where("cell >= 0")
+    values = samples.select("value", "random").distinct().where("length(value) > 1")
+    pairs = values.select("random", F.explode(_places(F.col("value"))).alias("cell")).where("cell >= 0")
     n = len(ALPHABET)
     counts = {label: [start] * n * n for label, start in SMOOTHING.items()}
     # One row for each two characters and label at most.
-    for row in pairs.groupBy("random", "cell").agg(F.sum("count").alias("n")).collect():
+    for row in pairs.groupBy("random", "cell").agg(F.count("*").alias("n")).collect():
         counts[row["random"]][row["cell"]] += row["n"]
     if any(sum(cells) == SMOOTHING[label] * n * n for label, cells in counts.items()):
         return [0.0] * n * n
