@@ -1,11 +1,11 @@
 """Find secrets in texts with patterns and character Markov models.
 
 Patterns find the secrets that have a known form. They also label samples:
-what they find is random text, and long runs of letters of one case, or of
-digits alone, are ordinary words, identifiers or numbers. Two first-order Markov models of
-characters are trained on these, and a run that is likelier under the model of
-random strings than under that of ordinary ones is a secret too. Copies of a
-value teach the models nothing new, so each value counts once.
+what they find is random text, and long runs whose parts are words or numbers
+are ordinary identifiers. Two first-order Markov models of characters are
+trained on these, and a run that is likelier under the model of random strings
+than under that of ordinary ones is a secret too. Copies of a value teach the
+models nothing new, so each value counts once.
 
 All of it is DataFrame functions; the models are one table of log ratios.
 """
@@ -28,13 +28,14 @@ PATTERNS = {
     HEX: r"[0-9a-f]{24,}",
     RANDOM: r"[A-Za-z0-9+/_-]{16,}",
 }
-# Long runs that are samples of ordinary text.
-ORDINARY = r"^(?:[A-Z]?[a-z+/_-]+|[A-Z+/_-]+|[0-9+/_-]+)\z"
+# What a long run of ordinary text doesn't have: letters next to digits, and capitals that begin no word.
+MIXED = r"[A-Za-z][0-9]|[0-9][A-Za-z]|[A-Z]{2}[a-z]|[a-z][A-Z](?![a-z]{2})"
 SHORTEST_VALUE = 6
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_-=."
 LEAST_RATIO = 8.0
-# Added to each count; random strings use nearly all pairs of characters alike.
-SMOOTHING = {True: 5.0, False: 0.5}
+# Added to the counts after each character, as a share of their total and spread evenly, so ratios don't
+# depend on the number of samples. Random strings use nearly all pairs of characters alike.
+SMOOTHING = {True: 1.0, False: 0.2}
 
 
 def _spans(text: Column, found: Column, pattern: str) -> Column:
@@ -74,16 +75,19 @@ def log_ratios(samples: DataFrame) -> list[float]:
     values = samples.select("value", "random").distinct().where("length(value) > 1")
     pairs = values.select("random", F.explode(_places(F.col("value"))).alias("cell")).where("cell >= 0")
     n = len(ALPHABET)
-    counts = {label: [start] * n * n for label, start in SMOOTHING.items()}
+    counts = {label: [0] * n * n for label in SMOOTHING}
     # One row for each two characters and label at most.
     for row in pairs.groupBy("random", "cell").agg(F.count("*").alias("n")).collect():
         counts[row["random"]][row["cell"]] += row["n"]
-    if any(sum(cells) == SMOOTHING[label] * n * n for label, cells in counts.items()):
+    if not all(any(cells) for cells in counts.values()):
         return [0.0] * n * n
     totals = {label: [sum(cells[i * n : i * n + n]) for i in range(n)] for label, cells in counts.items()}
-    return [
-        round(math.log(counts[True][c] / totals[True][c // n]) - math.log(counts[False][c] / totals[False][c // n]), 2) for c in range(n * n)
-    ]
+
+    def log_share(label: bool, cell: int) -> float:
+        total, extra = totals[label][cell // n], SMOOTHING[label]
+        return math.log((counts[label][cell] / total + extra / n) / (1 + extra) if total else 1 / n)
+
+    return [round(log_share(True, c) - log_share(False, c), 2) for c in range(n * n)]
 
 
 def find_secrets(docs: DataFrame, least_ratio: float = LEAST_RATIO) -> DataFrame:
@@ -105,7 +109,7 @@ def find_secrets(docs: DataFrame, least_ratio: float = LEAST_RATIO) -> DataFrame
     spans = materialise(spans.withColumn(RANDOM, apart).drop("base"))
 
     known = spans.select(F.explode(F.concat(ACCESS, HEX)).alias("s")).select("s.value").union(spans.select(F.explode(ASSIGN).alias("s")).select("s.value").select(value))
-    other = spans.select(F.explode(RANDOM).alias("s")).select("s.value").where(F.col("value").rlike(ORDINARY))
+    other = spans.select(F.explode(RANDOM).alias("s")).select("s.value").where(~F.col("value").rlike(MIXED))
     ratios = log_ratios(known.withColumn("random", F.lit(True)).union(other.withColumn("random", F.lit(False))))
     table = F.from_json(F.lit(str(ratios)), "array<double>")
 
