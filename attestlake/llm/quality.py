@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from attestlake.llm.rows import utf8
 
 PASSAGE_WORDS = 100
-# Bounds of the sample that a model is trained on: documents, and passages of one.
+# Documents that a model is trained on at most, each with all its passages.
 TRAINING_ROWS = 8_000
-TRAINING_PASSAGES = 256
 THRESHOLD = 0.3
 HIDDEN, GATES = 16, 8
 
@@ -135,8 +134,8 @@ def fit(passages: np.ndarray, starts: np.ndarray, labels: np.ndarray, steps: int
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> AttentionModel | None:
     """Fit on at most ``rows`` labelled documents, drawn by a hash of the id.
 
-    A text of over ``TRAINING_PASSAGES`` passages gives that many to learn
-    from, evenly spread over all of it; scores always come from every passage.
+    Every passage of these is learned from, as a single one may be what makes
+    a document bad.
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad). Rows without
     either are left out. None if no labelled document is there.
     """
@@ -145,12 +144,9 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Atte
     # At most ``rows`` pairs of numbers, whatever the size of the tables.
     labelled = docs.join(F.broadcast(drawn), docs["doc_id"] == drawn["_id"]).select("_id", "_label", utf8().alias("data"))
 
-    def spread(passages: list[list[float]]) -> np.ndarray:
-        return np.array(passages[:: -(-len(passages) // TRAINING_PASSAGES)], np.float32)
-
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bags = [spread(encode(t)).tobytes() for t in batch["data"].to_pylist()]
+            bags = [np.array(encode(t), np.float32).tobytes() for t in batch["data"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["_id"], batch["_label"], pa.array(bags, pa.binary())], ["id", "label", "bag"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
