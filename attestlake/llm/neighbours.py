@@ -113,7 +113,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
     ties go to the smaller id, and fewer than ``k`` rows mean there are no
     more. Rows with a null id, and vectors that are null, empty, zero or not
     finite throughout, take no part. Vectors of different lengths are never
-    compared.
+    compared. A row that occurs several times counts once, as a query and as a
+    neighbour. Different vectors under one id are all searched and found, and
+    the best ``k`` of their results are ranked together.
 
     Queries meet the vectors in blocks of bounded size, and of each block only
     the ``k`` best go on.
@@ -121,7 +123,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
     numbers = F.transform("embedding", lambda x: x.cast("double"))
     finite = F.forall("vector", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), is_query.alias("asks"), numbers.alias("vector"))
-    rows = rows.where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
+    rows = rows.where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & finite & F.exists("vector", lambda x: x != 0)).distinct()
     rows = rows.withColumn("width", F.size("vector"))
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     stats = rows.groupBy("width").agg(F.count("*").alias("n"), F.sqrt(F.max(squares)).alias("length"))
