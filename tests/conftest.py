@@ -14,13 +14,7 @@ TESTS = os.path.dirname(os.path.abspath(__file__))
 if TESTS not in sys.path:
     sys.path.insert(0, TESTS)
 
-# Attestation program address and reference time of the landed sample tables.
-PROGRAM = "Be5NWpp41bHzfDNvqiwqECEdYcre4XU5bPCTiFYpFG3z"
-AS_OF = "2025-09-13T00:00:00"
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+from landing import AS_OF, PROGRAM  # tests/ is on the path from here on
 
 
 @pytest.fixture(scope="session")

@@ -6,7 +6,7 @@ import os
 
 import duckdb
 import pytest
-from conftest import PROGRAM, data_dir
+from landing import PROGRAM, data_dir
 
 from attestlake.operators.accounts_sql import statements
 from attestlake.plans import jobs
@@ -48,7 +48,7 @@ def test_instruction_jobs_match_sql(spark, sample):
     con = duckdb.connect()
     for table in ("blocks", "block_transactions", "block_instructions"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(folder, table)}.parquet')")
-    from conftest import AS_OF
+    from landing import AS_OF
 
     for name, sql in instruction_statements(PROGRAM, jobs.DEFAULT_FILTER_SCHEMA, AS_OF.replace("T", " ")).items():
         result = con.execute(sql)

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 import brute_force as bf
-from conftest import PROGRAM, data_dir
+from landing import PROGRAM, data_dir
 
 from attestlake.plans import jobs
 

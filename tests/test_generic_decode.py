@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from conftest import AS_OF, PROGRAM, data_dir
+from landing import AS_OF, PROGRAM, data_dir
 from pyspark.sql import functions as F
 
 from attestlake.functions.base58 import b58encode

@@ -9,7 +9,7 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from conftest import PROGRAM, data_dir
+from landing import PROGRAM, data_dir
 
 from attestlake.plans import ingest
 from attestlake.plans.ingest import OUTPUT_NAMES, ingest_blocks, read_outputs

@@ -11,7 +11,7 @@ from attestlake.functions.claims import _is_nested_json, is_strict_json
 from attestlake.operators.tables import RawTables
 from attestlake.plans import jobs, reports
 from brute_force import claim_text
-from conftest import data_dir
+from landing import data_dir
 
 
 def test_reports_and_ingest_see_files_that_landed_since(spark, scratch):

@@ -52,7 +52,7 @@ def test_json_landing_reads_like_parquet(spark, scratch):
     import pyarrow.parquet as pq
 
     from attestlake.sources.landed import read_blocks
-    from conftest import PROGRAM as LANDED_PROGRAM, data_dir
+    from landing import PROGRAM as LANDED_PROGRAM, data_dir
 
     src = data_dir("sf0.001")
     for table in ("blocks", "block_transactions", "block_instructions"):

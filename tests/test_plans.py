@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
-from conftest import data_dir
+from landing import data_dir
 
 from attestlake.plans import jobs
 

@@ -10,7 +10,7 @@ import datetime as dt
 
 import duckdb
 import pytest
-from conftest import AS_OF
+from landing import AS_OF
 from test_reports import REPORTS, _key, _naive_utc, _rows_equal, _utf8_prefix
 
 from attestlake.operators.tables import TABLE_NAMES, RawTables

@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 import pyarrow as pa
 import pytest
-from conftest import AS_OF, PROGRAM, data_dir
+from landing import AS_OF, PROGRAM, data_dir
 
 from attestlake.operators.tables import TABLE_NAMES
 from attestlake.plans import reports as R
