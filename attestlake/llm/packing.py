@@ -15,10 +15,12 @@ into the fullest open window that has room.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +32,7 @@ CONTEXT = 4096
 SHORTEST_TIER = 256
 OPEN_WINDOWS = 64
 REMEMBERED_WORDS = 1_200_000
+WORDS_AT_ONCE = 64
 # ASCII signs, which are tokens apart from the letters before them.
 SIGNS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 
@@ -43,7 +46,8 @@ class WordEncoder:
     For tokenizers that ignore case, drop white space and never join letters
     with the signs after them. Words recur, so their ids are remembered, as
     little-endian 32-bit numbers: those of whole words, and those of words
-    without the signs at their end.
+    without the signs at their end. A text that holds the string of a special
+    token is encoded as a whole, so that the tokenizer finds it.
     """
 
     def __init__(self, path: str) -> None:
@@ -51,16 +55,23 @@ class WordEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        special = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile(b"|".join(map(re.escape, special)) or b"(?!)")
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
         self.words: dict[bytes, bytes] = {}
         self.parts: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
-        words = text.lower().split()
+        lowered = text.lower()
+        if self.special.search(lowered):
+            return _packed(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+        words = lowered.split()
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
         known = self.words
-        if new := {w for w in words if w not in known}:
+        if new := set(words).difference(known):
             cut = {w: _without_signs(w) for w in new}
             self._learn({part for both in cut.values() for part in both})
             for word, (stem, signs) in cut.items():
@@ -70,10 +81,25 @@ class WordEncoder:
     def _learn(self, parts: set[bytes]) -> None:
         if len(self.parts) > REMEMBERED_WORDS:
             self.parts.clear()
-        new = [p for p in parts if p not in self.parts]
-        found = self.tokenizer.encode_batch_fast([p.decode(errors="replace") for p in new], add_special_tokens=False)
-        for part, encoded in zip(new, found, strict=True):
-            self.parts[part] = struct.pack(f"<{len(encoded.ids)}I", *encoded.ids)
+        new = parts.difference(self.parts)
+        # One call for many words costs less. Each word of letters ends in a piece that ends a word.
+        plain = [p for p in new if p.isalpha()]
+        packs = [plain[at : at + WORDS_AT_ONCE] for at in range(0, len(plain), WORDS_AT_ONCE)]
+        found = self.tokenizer.encode_batch_fast([b" ".join(pack).decode() for pack in packs], add_special_tokens=False)
+        for pack, encoded in zip(packs, found, strict=True):
+            ids = np.array(encoded.ids, "<u4")
+            ends = (np.flatnonzero(self.ends_word[ids]) + 1) * ids.itemsize
+            data = ids.tobytes()
+            for part, start, end in zip(pack, [0, *ends], ends, strict=False):
+                self.parts[part] = data[start:end]
+        other = [p for p in new if not p.isalpha()]
+        found = self.tokenizer.encode_batch_fast([p.decode(errors="replace") for p in other], add_special_tokens=False)
+        for part, encoded in zip(other, found, strict=True):
+            self.parts[part] = _packed(encoded.ids)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _without_signs(word: bytes) -> tuple[bytes, bytes]:

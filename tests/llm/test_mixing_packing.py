@@ -51,12 +51,12 @@ def test_packing_round_trip(documents, tokenizer):
 
     path = tokenizer("word_bpe_49k.json")
     draw = random.Random(4)
-    words = ["Sun", "it's,", "naïve***", "日本語。", "x1,5", "THE!!", "<|endoftext|>", "so😀.", "“end”,", "İ'", "e\u0301…)"]
-    texts = {i: " ".join(draw.choices(words, k=draw.choice([0, 3, 200, 5000]))) for i in range(40)} | {40: None}
+    words = ["Sun", "it's,", "naïve***", "日本語。", "x1,5", "THE!!", "<|endoftext|>", "x<|STARTOFTEXT|>y", "so😀.", "“end”,", "İ'", "e\u0301…)"]
+    ordinary = [w for w in words if "<|" not in w] + ["seven", "plainly", "antidisestablishment"]
+    texts = {i: " ".join(draw.choices(words if i % 4 == 0 else ordinary, k=draw.choice([0, 3, 200, 5000]))) for i in range(40)} | {40: None}
     pieces = packing.pack_documents(documents(list(texts.items())), path).collect()
 
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     for i, text in texts.items():
         ids = [*plain.encode(text or "", add_special_tokens=False).ids, 2]
         own = sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start)
