@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attestlake.llm import exact_dedup, lattice, mixing, neighbours, packing, quality, secrets, simhash, url_filter, wrappers
+from attestlake.llm import (
+    alignment,
+    chat,
+    exact_dedup,
+    lattice,
+    lexical,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    secrets,
+    simhash,
+    url_filter,
+    wrappers,
+)
 from attestlake.llm.rows import bucket_of
 
 QUALITY_FOLDS = 5
@@ -78,3 +92,34 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """A verdict on every page's URL, by rules and by words in host names."""
     pages = _table(spark, folder, "pages")
     return url_filter.judge_urls(pages, url_filter.hosts_with_words(pages))
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the tokens of two tokenizers end together in every document, and how usual their pairs are."""
+    aligned = alignment.align_texts(
+        _table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")
+    )
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    rated = alignment.link_statistics(aligned.select("doc_id", "n_a", "n_b", groups, "links"))
+    return rated.select(
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def found_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for the text of every benchmark item."""
+    return lexical.search_texts(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Digests of all conversations, read back from their formatted texts."""
+    formatted = chat.format_conversations(turns).select(
+        "conv_id", chat.formatted_text("segments").alias("text"), chat.learned_text("segments").alias("learned")
+    )
+    read = formatted.withColumn("turns", chat.read_turns("text"))
+    written = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(written, 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"),
+    )
