@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from attestlake.llm.rows import in_slices
 from attestlake.sources.scratch import materialise
 
 RANGE_BYTES = 1 << 16
@@ -219,7 +220,7 @@ def align_texts(docs: DataFrame, path_a: str, path_b: str, range_bytes: int = RA
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(path_a, path_b)
-        for batch in batches:
+        for batch in in_slices(batches):
             found = _fragment_columns([aligner.align(text or "") for text in batch["text"].to_pylist()])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *found], ["doc_id", *_NAMES])
 
@@ -235,7 +236,7 @@ def align_texts(docs: DataFrame, path_a: str, path_b: str, range_bytes: int = RA
 
     def align_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(path_a, path_b)
-        for batch in batches:
+        for batch in in_slices(batches):
             ranges = zip(*(batch[c].to_pylist() for c in ("text", "start", "end")), strict=True)
             found = _fragment_columns([aligner.align(*r) for r in ranges])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row"], batch["nth"], *found], ["doc_id", "row", "nth", *_NAMES])
@@ -299,7 +300,7 @@ def link_statistics(aligned: DataFrame) -> DataFrame:
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, frequency, is_best = shared.value
-        for batch in batches:
+        for batch in in_slices(batches):
             sizes = batch["links"].value_lengths().to_numpy()
             places = np.searchsorted(pairs, batch["links"].flatten().to_numpy())
             ends = np.cumsum(sizes)
