@@ -42,13 +42,15 @@ FLAT_COLUMNS = [
 ]
 
 
+def is_committed() -> Column:
+    """Whether an instruction took effect; the feed leaves this NULL for some that did."""
+    return F.col("is_committed") | F.col("is_committed").isNull()
+
+
 def select_instructions(instructions: DataFrame, program_id: str) -> DataFrame:
     """Committed instructions of one program, one row per (block, position)."""
     return (
-        instructions.where(
-            (F.col("program_id") == F.lit(program_id))
-            & (F.col("is_committed") | F.col("is_committed").isNull())
-        )
+        instructions.where((F.col("program_id") == F.lit(program_id)) & is_committed())
         .select("block_number", "position", "transaction_index", "instruction_address", "accounts", "data")
         # Copies of a redelivered block are identical rows, so de-duplicating
         # whole rows keeps one per (block_number, position). Grouping by every

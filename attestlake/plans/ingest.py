@@ -2,11 +2,13 @@
 
 Batch jobs and micro-batches of a stream share one path, which only appends:
 
-1. keep the arriving rows of the three block tables (``feed_*``);
-2. of the slots that they touch, decode the program's instructions that have
-   their block by now and are in no output yet, and append each to the one
-   output it belongs to;
-3. count those slots' creations and issues again and append the counts.
+1. of the arriving rows and of those that wait from earlier runs, decode the
+   program's instructions that have their block by now and are in no output yet;
+2. append each to the one output it belongs to, with its transaction's hash;
+3. count the creations and issues of all slots that were touched again, and
+   append the counts;
+4. keep what found no partner yet (``waiting_*``): instructions without their
+   block, blocks and transactions without instructions.
 
 Every instruction is known by its slot and position, so a block that arrives
 again, a run that is repeated after a crash at any point, or a stream that
@@ -14,8 +16,8 @@ starts over with a new checkpoint adds nothing twice. A block that arrives
 late is decoded then, and counts in its own hour. Counts only grow: readers
 take the largest of a slot range and sum over the ranges.
 
-A transaction may arrive after its instructions. Its hash is therefore joined
-when a table is read, and only if the reader uses that column.
+Rows are stored with the hash '' if their transaction comes later. Its hash goes
+to the small table ``late_hashes``, from which readers of this module fill it in.
 
 One run at a time may write to an output root.
 """
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from attestlake.operators import rollups
-from attestlake.operators.instructions import transaction_hashes
+from attestlake.operators.instructions import UNKNOWN, is_committed, transaction_hashes
 from attestlake.operators.tables import PLACE, TABLE_NAMES, RawTables, decode_rejects
 from attestlake.plans.pipeline import SasPipeline
 from attestlake.sources.appended import DAY, append_rows, read_rows, slot_day
@@ -43,6 +45,13 @@ OUTPUT_NAMES = ROW_OUTPUTS + rollups.ROLLUP_NAMES
 # Slots whose creations and issues are counted together, about an hour; it
 # divides the slots of a day.
 COUNTED_SLOTS = 9_000
+LATE_HASHES = T.StructType(
+    [
+        T.StructField("slot", T.LongType()),
+        T.StructField("transaction_index", T.IntegerType()),
+        T.StructField("late_hash", T.StringType()),
+    ]
+)
 
 
 def empty_feed(spark: SparkSession) -> BlockFeed:
@@ -87,7 +96,7 @@ def output_schemas(spark: SparkSession) -> dict[str, T.StructType]:
 
 
 def _stored(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_rows(spark, root, name, _without(_placed_schemas(spark)[name], "transaction_hash"))
+    return read_rows(spark, root, name, _placed_schemas(spark)[name])
 
 
 def stored_tables(spark: SparkSession, root: str) -> RawTables:
@@ -96,11 +105,13 @@ def stored_tables(spark: SparkSession, root: str) -> RawTables:
 
 
 def _with_hash(spark: SparkSession, root: str, name: str) -> DataFrame:
-    feed = read_rows(spark, root, "feed_block_transactions", BLOCK_TRANSACTIONS)
-    hashes = transaction_hashes(feed).withColumnRenamed("block_number", "slot")
-    rows = _stored(spark, root, name).join(hashes, ["slot", "transaction_index"], "left")
-    rows = rows.withColumn("transaction_hash", F.coalesce("transaction_hash", F.lit("")))
-    return rows.select(*_placed_schemas(spark)[name].names)
+    """An output's rows with the hashes that came later. Reports that don't read
+    the hash don't read that table either."""
+    late = read_rows(spark, root, "late_hashes", LATE_HASHES)
+    late = late.groupBy("slot", "transaction_index").agg(F.max("late_hash").alias("late_hash"))
+    rows = _stored(spark, root, name).join(late, ["slot", "transaction_index"], "left")
+    filled = F.when(F.col("transaction_hash") == "", F.coalesce("late_hash", F.lit(""))).otherwise(F.col("transaction_hash"))
+    return rows.withColumn("transaction_hash", filled).select(*_placed_schemas(spark)[name].names)
 
 
 def stored_rollup(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -131,11 +142,13 @@ def output_counts(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _append_all(root: str, frames: dict[str, DataFrame], slot: str) -> None:
+def _append_all(root: str, *frames: dict[str, DataFrame]) -> None:
     """Append to several tables side by side: each write is small next to the
     work before it, and would leave the cluster idle on its own."""
-    with ThreadPoolExecutor(len(frames)) as pool:
-        for done in [pool.submit(append_rows, df, root, name, slot) for name, df in frames.items()]:
+    listed = [(name, df) for part in frames for name, df in part.items()]
+    with ThreadPoolExecutor(len(listed)) as pool:
+        slots = [next(c for c in ("slot", "slot_range", "block_number") if c in df.columns) for _, df in listed]
+        for done in [pool.submit(append_rows, df, root, name, slot) for (name, df), slot in zip(listed, slots, strict=True)]:
             done.result()
 
 
@@ -152,35 +165,67 @@ def ingest_blocks(feed: BlockFeed, program_id: str, root: str) -> DataFrame:
 def add_blocks(feed: BlockFeed, program_id: str, root: str) -> None:
     """Add the rows of ``feed`` to the outputs under ``root``."""
     spark = feed.blocks.sparkSession
-    instructions = feed.instructions.where(F.col("program_id") == F.lit(program_id))
-    arriving = {"blocks": feed.blocks, "block_transactions": feed.transactions, "block_instructions": instructions}
-    slots = reduce(DataFrame.union, [arriving[t].select("block_number") for t in ("blocks", "block_instructions")])
+    instructions = feed.instructions.where((F.col("program_id") == F.lit(program_id)) & is_committed())
     # One number for each day of slots: it grows with time, not with rows.
-    touched = slots.agg(
+    touched = feed.blocks.select("block_number").union(instructions.select("block_number")).union(
+        feed.transactions.select("block_number")
+    ).agg(
         F.min("block_number").alias("first"), F.max("block_number").alias("last"),
         F.collect_set(slot_day("block_number")).alias("days"),
     ).first()
-    _append_all(root, {f"feed_{t}": df for t, df in arriving.items()}, "block_number")
     if not touched.days:
         return
 
-    def in_range(df: DataFrame, slot: str) -> DataFrame:
+    def in_range(df: DataFrame, slot: str = "slot") -> DataFrame:
         first = touched.first - touched.first % COUNTED_SLOTS
         last = touched.last - touched.last % COUNTED_SLOTS + COUNTED_SLOTS - 1
-        return df.where(F.col(DAY).isin(touched.days) & F.col(slot).between(first, last))
-
-    def arrived(table: str) -> DataFrame:
-        return in_range(read_rows(spark, root, f"feed_{table}", SCHEMAS[table]), "block_number").drop(DAY)
+        return df.where(F.col(DAY).isin(touched.days) & F.col(slot).between(first, last)).drop(DAY)
 
+    # All that is read below is listed before the first write, so it holds what earlier runs left.
+    waiting = {
+        table: in_range(read_rows(spark, root, f"waiting_{table}", SCHEMAS[table]), "block_number")
+        for table in ("blocks", "block_transactions", "block_instructions")
+    }
+    late_hashes = in_range(read_rows(spark, root, "late_hashes", LATE_HASHES))
+    stored = {name: in_range(_stored(spark, root, name)) for name in ROW_OUTPUTS}
     known = reduce(
         DataFrame.union,
-        [in_range(_stored(spark, root, name), "slot").select("slot", "position") for name in ROW_OUTPUTS],
+        [df.select("slot", "position", "transaction_index", "transaction_hash", "timestamp") for df in stored.values()],
     ).withColumnRenamed("slot", "block_number")
-    waiting = arrived("block_instructions").join(known, ["block_number", "position"], "left_anti")
-    pipeline = SasPipeline(BlockFeed(arrived("blocks"), arrived("block_transactions"), waiting), program_id)
-    decoded = materialise(pipeline.decoded.drop("transaction_hash")).withColumn("transaction_hash", F.lit(""))
-    _append_all(root, {name: df.drop("transaction_hash") for name, df in _row_outputs(decoded).items()}, "slot")
-    tables = RawTables(
-        {name: (lambda name=name: in_range(_stored(spark, root, name), "slot")) for name in TABLE_NAMES}
+    # A stored row also tells its block's time and its transaction's hash to rows that come later.
+    blocks = feed.blocks.union(waiting["blocks"]).union(
+        known.select("block_number", F.lit(""), F.unix_seconds("timestamp"))
     )
-    _append_all(root, _counts(tables), "slot_range")
+    transactions = feed.transactions.union(waiting["block_transactions"]).union(
+        known.where("transaction_hash != ''").select("block_number", "transaction_index", F.array("transaction_hash"))
+    ).union(late_hashes.select("slot", "transaction_index", F.array("late_hash")))
+    new = instructions.union(waiting["block_instructions"]).join(known, ["block_number", "position"], "left_anti")
+    decoded = materialise(SasPipeline(BlockFeed(blocks, transactions, new.select(*instructions.columns)), program_id).decoded)
+    outputs = _row_outputs(decoded)
+
+    placed = decoded.where((F.col("instruction_type") != UNKNOWN) | F.col("decode_error").isNotNull())
+    placed = placed.select(F.col("slot").alias("block_number"), "transaction_index").union(
+        known.select("block_number", "transaction_index")
+    )
+    keys = ["block_number", "transaction_index"]
+    late = (
+        known.where("transaction_hash = ''").select(*keys).distinct()
+        .join(transaction_hashes(feed.transactions).where("transaction_hash != ''"), keys)
+        .select(F.col("block_number").alias("slot"), "transaction_index", F.col("transaction_hash").alias("late_hash"))
+    )
+    # What waits already isn't stored again.
+    place = ["block_number", "position"]
+    without_block = instructions.join(blocks, "block_number", "left_anti")
+    waits = {
+        "waiting_blocks": feed.blocks.join(
+            placed.select("block_number").union(waiting["blocks"].select("block_number")), "block_number", "left_anti"
+        ),
+        "waiting_block_transactions": feed.transactions.join(
+            placed.union(waiting["block_transactions"].select(*keys)), keys, "left_anti"
+        ),
+        "waiting_block_instructions": without_block.join(waiting["block_instructions"], place, "left_anti").select(
+            *instructions.columns
+        ),
+    }
+    tables = RawTables({name: (lambda name=name: stored[name].unionByName(outputs[name])) for name in TABLE_NAMES})
+    _append_all(root, outputs | {"late_hashes": late}, _counts(tables), waits)

@@ -203,3 +203,23 @@ def test_late_block_counts_in_its_own_hour(spark, scratch):
     hour = dt.datetime.fromtimestamp(block_time - block_time % 3600, tz=dt.timezone.utc).replace(tzinfo=None)
     assert all(k[0] == hour for k in changed)
     assert all(after[k] > before.get(k, 0) for k in changed)
+
+
+def test_written_files_hold_the_transaction_hash(spark, batch_root):
+    root, _ = batch_root
+    written = spark.read.parquet(os.path.join(root, "attestations_raw"))
+    assert written.where("length(transaction_hash) > 80").count() > 0.9 * written.count()
+    read = read_outputs(spark, root, register_views=False)["attestations_raw"]
+    assert Counter(r[0] for r in written.select("transaction_hash").collect()) == Counter(
+        r[0] for r in read.select("transaction_hash").collect()
+    )
+
+
+def test_a_later_transaction_completes_the_hash(spark, scratch, batch_root):
+    whole, _ = batch_root
+    feed, root = read_blocks(spark, data_dir("sf0.001")), os.path.join(scratch, "out")
+    nothing = ingest.empty_feed(spark)
+    ingest_blocks(type(feed)(feed.blocks, nothing.transactions, feed.instructions), PROGRAM, root)
+    assert read_outputs(spark, root, register_views=False)["attestations_raw"].where("transaction_hash != ''").count() == 0
+    ingest_blocks(type(feed)(nothing.blocks, feed.transactions, nothing.instructions), PROGRAM, root)
+    assert _content(spark, root) == _content(spark, whole)
