@@ -142,14 +142,17 @@ def output_counts(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _append_all(root: str, *frames: dict[str, DataFrame]) -> None:
+def _append_all(root: str, outputs: dict[str, DataFrame], others: dict[str, DataFrame]) -> None:
     """Append to several tables side by side: each write is small next to the
-    work before it, and would leave the cluster idle on its own."""
-    listed = [(name, df) for part in frames for name, df in part.items()]
-    with ThreadPoolExecutor(len(listed)) as pool:
-        slots = [next(c for c in ("slot", "slot_range", "block_number") if c in df.columns) for _, df in listed]
-        for done in [pool.submit(append_rows, df, root, name, slot) for (name, df), slot in zip(listed, slots, strict=True)]:
-            done.result()
+    work before it, and would leave the cluster idle on its own. Only the row
+    ``outputs`` are large enough for a folder a day."""
+    with ThreadPoolExecutor(len(outputs) + len(others)) as pool:
+        writes = [pool.submit(append_rows, df, root, name) for name, df in outputs.items()]
+        for name, df in others.items():
+            slot = next(c for c in ("slot", "slot_range", "block_number") if c in df.columns)
+            writes.append(pool.submit(append_rows, df, root, name, slot, by_day=False))
+        for write in writes:
+            write.result()
 
 
 def ingest_blocks(feed: BlockFeed, program_id: str, root: str) -> DataFrame:
@@ -228,4 +231,4 @@ def add_blocks(feed: BlockFeed, program_id: str, root: str) -> None:
         ),
     }
     tables = RawTables({name: (lambda name=name: stored[name].unionByName(outputs[name])) for name in TABLE_NAMES})
-    _append_all(root, outputs | {"late_hashes": late}, _counts(tables), waits)
+    _append_all(root, outputs, _counts(tables) | waits | {"late_hashes": late})

@@ -1,4 +1,4 @@
-"""Parquet tables that only grow, partitioned by day of slots.
+"""Parquet tables that only grow, most of them partitioned by day of slots.
 
 Rows are appended and never rewritten or removed, so readers need no version
 filter and a scan of some slots opens only the files of their days. Files are
@@ -22,18 +22,14 @@ def slot_day(slot: Column | str) -> Column:
     return F.floor((F.col(slot) if isinstance(slot, str) else slot) / F.lit(DAY_SLOTS)).cast("long")
 
 
-def append_rows(df: DataFrame, root: str, table: str, slot: str = "slot") -> None:
+def append_rows(df: DataFrame, root: str, table: str, slot: str = "slot", by_day: bool = True) -> None:
     """Append ``df`` to ``<root>/<table>``. Rows are gathered by day, so that a
-    backfill leaves few files in each; adaptive execution splits a large day."""
-    (
-        df.withColumn(DAY, slot_day(slot))
-        .hint("rebalance", DAY)
-        .sortWithinPartitions(DAY, slot)
-        .write.mode("append")
-        .option("compression", "zstd")
-        .partitionBy(DAY)
-        .parquet(os.path.join(root, table))
-    )
+    backfill leaves few files in each; adaptive execution splits a large day.
+    Small tables do without a folder for each day."""
+    with_day = df.withColumn(DAY, slot_day(slot))
+    rows = with_day.hint("rebalance", DAY) if by_day else with_day.hint("rebalance")
+    writer = rows.sortWithinPartitions(DAY, slot).write.mode("append").option("compression", "zstd")
+    (writer.partitionBy(DAY) if by_day else writer).parquet(os.path.join(root, table))
 
 
 def read_rows(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:

@@ -71,10 +71,10 @@ def test_run_after_a_crash_between_writes_completes_the_outputs(spark, scratch,
     root = os.path.join(scratch, "out")
     write = ingest.append_rows
 
-    def failing(df, root, name, slot):
+    def failing(df, root, name, *slot, **options):
         if name == lost:
             raise OSError("disk is gone")
-        write(df, root, name, slot)
+        write(df, root, name, *slot, **options)
 
     monkeypatch.setattr(ingest, "append_rows", failing)
     with pytest.raises(OSError):
