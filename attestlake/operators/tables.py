@@ -13,6 +13,7 @@ decode costs one pass of the UDF.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -193,6 +194,33 @@ def decode_rejects(decoded: DataFrame) -> DataFrame:
     )
 
 
+TYPES = {
+    "credentials_raw": CREDENTIAL_TYPES,
+    "schemas_raw": SCHEMA_TYPES,
+    "attestations_raw": ATTESTATION_TYPES,
+    "tokenization_raw": TOKENIZATION_TYPES,
+    "events_raw": EVENT_TYPES,
+}
+# What the rows of all tables have in common; '' where a table has no such address.
+COMMON = ["slot", "timestamp", "instruction_type", "credential_pda", "schema_pda", "authority", "attestation_pda"]
+
+
+def common_rows(decoded: DataFrame) -> DataFrame:
+    """The rows of all five tables with their ``table_name`` and common columns, in one pass."""
+    table = " ".join(f"WHEN instruction_type IN ({', '.join(repr(t) for t in types)}) THEN '{name}'" for name, types in TYPES.items())
+
+    core = ("credentials_raw", "schemas_raw", "attestations_raw", "tokenization_raw")
+    schema_of = {t: "schema" for t in (*SCHEMA_TYPES, *ISSUE_TYPES, *TOKENIZATION_TYPES)} | {"changeSchemaVersion": "newSchema"}
+    return _decoded(decoded, tuple(t for types in TYPES.values() for t in types)).selectExpr(
+        f"CASE {table} END AS table_name",
+        *COMMON[:3],
+        _account({t: "credential" for name in core for t in TYPES[name]}) + " AS credential_pda",
+        _account(schema_of) + " AS schema_pda",
+        _account({t: "authority" for name in core for t in TYPES[name]}) + " AS authority",
+        _account({t: "attestation" for t in ATTESTATION_TYPES}) + " AS attestation_pda",
+    )
+
+
 class RawTables:
     """The five raw event tables, each built on first use so that a report
     reading two of them does not plan the other three.
@@ -213,6 +241,20 @@ class RawTables:
         self._factories = dict(factories)
         self._built: dict[str, DataFrame] = {}
 
+    def common_rows(self) -> DataFrame:
+        """The rows of all tables with ``table_name`` and :data:`COMMON` columns.
+
+        Tables that are decoded from the feed are read in one pass.
+        """
+        if "common_rows" in self._factories:
+            return self._get("common_rows")
+        parts = []
+        for name in TABLE_NAMES:
+            df = self._get(name)
+            held = [F.col(c) if c in df.columns else F.lit("").alias(c) for c in COMMON]
+            parts.append(df.select(F.lit(name).alias("table_name"), *held))
+        return reduce(DataFrame.union, parts)
+
     def _get(self, name: str) -> DataFrame:
         if name not in self._built:
             self._built[name] = self._factories[name]()
@@ -244,7 +286,18 @@ class RawTables:
 
     @staticmethod
     def from_decoded(decoded: DataFrame) -> RawTables:
-        return RawTables({name: (lambda b=b: b(decoded)) for name, b in RawTables._BUILDERS.items()})
+        factories = {name: (lambda b=b: b(decoded)) for name, b in RawTables._BUILDERS.items()}
+        return RawTables(factories | {"common_rows": lambda: common_rows(decoded)})
+
+    @staticmethod
+    def from_candidates(candidates: DataFrame) -> RawTables:
+        """Tables that each decode only the instructions that they hold."""
+
+        def build(name: str, builder) -> DataFrame:
+            return builder(decode_sas(candidates.where(F.col("instruction_type").isin(*TYPES[name]))))
+
+        factories = {name: (lambda name=name, b=b: build(name, b)) for name, b in RawTables._BUILDERS.items()}
+        return RawTables(factories | {"common_rows": lambda: common_rows(decode_sas(candidates))})
 
     @staticmethod
     def of(credentials: DataFrame, schemas: DataFrame, attestations: DataFrame, tokenization: DataFrame,

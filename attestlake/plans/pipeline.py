@@ -36,7 +36,7 @@ class SasPipeline:
         return instructions_flat(self.candidates)
 
     def raw_tables(self) -> RawTables:
-        return RawTables.from_decoded(self.decoded)
+        return RawTables.from_candidates(self.candidates)
 
     def rejects(self) -> DataFrame:
         return decode_rejects(self.decoded).drop(PLACE[0])

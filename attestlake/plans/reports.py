@@ -69,15 +69,9 @@ def defs(t: RawTables) -> DataFrame:
 
 
 def all_rows(t: RawTables) -> DataFrame:
-    """Envelope of every row of the five tables, tagged with its table."""
-    parts = [
-        df.select("slot", "timestamp", "instruction_type", F.lit(label).alias("table_name"))
-        for label, df in zip(TABLE_LABELS, (t.credentials, t.schemas, t.attestations, t.tokenization, t.events))
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """The rows of all five tables, each with the label of its table."""
+    label = F.regexp_replace("table_name", "_raw$", "")
+    return t.common_rows().withColumn("table_name", label)
 
 
 def _ordered(df: DataFrame, desc: list[str], limit: int | None = None) -> DataFrame:
@@ -176,17 +170,13 @@ def recent_activity(t: RawTables, as_of: datetime | str, days: int = 30, limit:
 def data_freshness(t: RawTables, as_of: datetime | str) -> DataFrame:
     """Exactly one row per raw table: how far it lags ``as_of``."""
     now = as_epoch_seconds(as_of)
-    parts = []
-    for label, df in zip(TABLE_LABELS, (t.credentials, t.schemas, t.attestations, t.tokenization, t.events)):
-        parts.append(
-            df.agg(
-                F.coalesce(F.max("timestamp"), epoch_timestamp()).alias("latest_timestamp"),
-                F.count(F.lit(1)).alias("records_count"),
-            ).select(F.lit(label.capitalize()).alias("table_name"), "*")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    held = [F.col("table_name") == label for label in TABLE_LABELS]
+    latest = [F.coalesce(F.max(F.when(h, F.col("timestamp"))), epoch_timestamp()) for h in held]
+    tables = [
+        F.struct(F.lit(label.capitalize()).alias("table_name"), at.alias("latest_timestamp"), F.count_if(h).alias("records_count"))
+        for label, at, h in zip(TABLE_LABELS, latest, held, strict=True)
+    ]
+    out = all_rows(t).agg(F.array(*tables).alias("tables")).select(F.inline("tables"))
     behind = F.lit(now) - F.unix_seconds("latest_timestamp")
     status = (
         F.when(F.col("seconds_behind") > 300, F.lit("🔴 Stale"))
@@ -210,11 +200,7 @@ def latest_attestations(t: RawTables, limit: int = 10) -> DataFrame:
 
 def core_instruction_counts(t: RawTables) -> DataFrame:
     """Instruction counts over the credential, schema and attestation tables."""
-    rows = (
-        t.credentials.select("instruction_type")
-        .unionByName(t.schemas.select("instruction_type"))
-        .unionByName(t.attestations.select("instruction_type"))
-    )
+    rows = all_rows(t).where(F.col("table_name").isin(*TABLE_LABELS[:3]))
     return (
         rows.groupBy("instruction_type")
         .agg(F.count(F.lit(1)).alias("count"))
@@ -229,13 +215,13 @@ def footprint(t: RawTables, corrected: bool = False) -> DataFrame:
     """(authority, credential, schema, attestation) touched by each
     creation and issue. Missing parts are padded with '' (counted as a
     value) or, when ``corrected``, with NULL (not counted)."""
-    pad = F.lit(None).cast("string") if corrected else F.lit("")
-    creds = t.credentials.where(F.col("instruction_type") == "createCredential").select(
-        "authority", "credential_pda", pad.alias("schema_pda"), pad.alias("attestation_pda")
+    itype, pad = F.col("instruction_type"), F.lit(None).cast("string") if corrected else F.lit("")
+    rows = all_rows(t).where(itype.isin("createCredential", "createSchema", *ISSUE_TYPES))
+    return rows.select(
+        "authority", "credential_pda",
+        F.when(itype != "createCredential", F.col("schema_pda")).otherwise(pad).alias("schema_pda"),
+        F.when(itype.isin(*ISSUE_TYPES), F.col("attestation_pda")).otherwise(pad).alias("attestation_pda"),
     )
-    schemas = defs(t).select("authority", "credential_pda", "schema_pda", pad.alias("attestation_pda"))
-    atts = issued(t).select("authority", "credential_pda", "schema_pda", "attestation_pda")
-    return creds.unionByName(schemas).unionByName(atts)
 
 
 def _authority_counts(t: RawTables, corrected: bool) -> DataFrame:
@@ -402,7 +388,7 @@ def closure_patterns(t: RawTables) -> DataFrame:
 def attestation_data_inspection(t: RawTables, limit: int = 15) -> DataFrame:
     """The latest issue pairs with a claim sample, its size and format."""
     d = defs(t).select("schema_pda", F.col("name").alias("schema_name"))
-    # Claims may be long: only their samples enter the join.
+    # Claims may be long: only their samples leave the task that reads them.
     sampled = issued(t).select(
         "schema_pda",
         "attestation_pda",
@@ -414,7 +400,11 @@ def attestation_data_inspection(t: RawTables, limit: int = 15) -> DataFrame:
         "is_tokenized",
         "timestamp",
     )
-    out = sampled.join(d, "schema_pda").select("schema_name", *sampled.columns[1:])
+    # No row behind this many later ones of its own schema can be shown. Tasks
+    # drop such rows before the shuffle, so a hot schema never meets the join.
+    later = F.rank().over(Window.partitionBy("schema_pda").orderBy(F.desc("timestamp")))
+    latest = sampled.withColumn("later", later).where(F.col("later") <= limit)
+    out = latest.join(d, "schema_pda").select("schema_name", *sampled.columns[1:])
     return _ordered(out, ["timestamp"], limit)
 
 

@@ -22,9 +22,19 @@ def _plan(df) -> str:
         (jobs.schemas_raw, {"_base58_to_binary": 1, "decode": 1}),
         (jobs.decode_event_logs, {"decode": 1}),
         (jobs.attestation_accounts, {"decode": 1}),
+        # Reports over several tables read and decode every instruction once.
+        *[
+            (job, {"_base58_to_binary": 1, "decode": 1})
+            for job in (
+                jobs.table_status, jobs.data_summary, jobs.instruction_distribution, jobs.data_freshness,
+                jobs.daily_activity, jobs.core_instruction_counts, jobs.authority_influence, jobs.authority_totals,
+            )
+        ],
     ],
 )
 def test_python_functions_run_once_a_row(spark, job, calls):
+    # A frame that another test has cached would show in the plan.
+    spark.catalog.clearCache()
     lines = [line for line in _plan(job(spark, data_dir("sf0.001"))).splitlines() if "ArrowEvalPython" in line]
     got = Counter(line.split("ArrowEvalPython [")[1].split("(")[0] for line in lines)
     assert got == calls
