@@ -27,13 +27,14 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from attestlake.operators import rollups
 from attestlake.operators.instructions import UNKNOWN, is_committed, transaction_hashes
 from attestlake.operators.tables import PLACE, TABLE_NAMES, RawTables, decode_rejects
+from attestlake.plans.activity import recipient_summaries
 from attestlake.plans.pipeline import SasPipeline
 from attestlake.sources.appended import DAY, append_rows, read_rows, slot_day
 from attestlake.sources.landed import BLOCK_INSTRUCTIONS, BLOCK_TRANSACTIONS, BLOCKS, SCHEMAS, BlockFeed
@@ -45,6 +46,8 @@ OUTPUT_NAMES = ROW_OUTPUTS + rollups.ROLLUP_NAMES
 # Slots whose creations and issues are counted together, about an hour; it
 # divides the slots of a day.
 COUNTED_SLOTS = 9_000
+RECIPIENTS = "recipients_hourly"
+SUMMARIES = T.StructType([T.StructField("hour", T.TimestampType()), T.StructField("recipients", T.BinaryType())])
 LATE_HASHES = T.StructType(
     [
         T.StructField("slot", T.LongType()),
@@ -63,9 +66,13 @@ def _row_outputs(decoded: DataFrame) -> dict[str, DataFrame]:
     return {name: tables.placed(name) for name in TABLE_NAMES} | {REJECTS: decode_rejects(decoded)}
 
 
+def _slot_range() -> Column:
+    return (F.col("slot") - F.col("slot") % F.lit(COUNTED_SLOTS)).alias("slot_range")
+
+
 def _counts(tables: RawTables) -> dict[str, DataFrame]:
     """Rollup counts of each range of slots."""
-    span = (F.col("slot") - F.col("slot") % F.lit(COUNTED_SLOTS)).alias("slot_range")
+    span = _slot_range()
     return {
         "credentials_summary": rollups.credentials_summary(tables.credentials, span),
         "schemas_summary": rollups.schemas_summary(tables.schemas, span),
@@ -73,6 +80,11 @@ def _counts(tables: RawTables) -> dict[str, DataFrame]:
     }
 
 
+def _summaries(tables: RawTables) -> dict[str, DataFrame]:
+    """Sketches of each range of slots; readers merge them, so later ones add to earlier ones."""
+    return {RECIPIENTS: recipient_summaries(tables.attestations, _slot_range())}
+
+
 _SCHEMAS: dict[str, T.StructType] = {}
 
 
@@ -121,6 +133,11 @@ def stored_rollup(spark: SparkSession, root: str, name: str) -> DataFrame:
     return rollups.merge_partials(latest, name)
 
 
+def stored_recipients(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly summaries of recipients, each hour in one or more parts."""
+    return read_rows(spark, root, RECIPIENTS, SUMMARIES).select("hour", "recipients")
+
+
 def read_outputs(spark: SparkSession, root: str, register_views: bool = True) -> dict[str, DataFrame]:
     """Every output under ``root``; one never written is empty. Optionally
     registers one temp view for each."""
@@ -231,4 +248,4 @@ def add_blocks(feed: BlockFeed, program_id: str, root: str) -> None:
         ),
     }
     tables = RawTables({name: (lambda name=name: stored[name].unionByName(outputs[name])) for name in TABLE_NAMES})
-    _append_all(root, outputs, _counts(tables) | waits | {"late_hashes": late})
+    _append_all(root, outputs, _counts(tables) | _summaries(tables) | waits | {"late_hashes": late})

@@ -34,9 +34,9 @@ from attestlake.operators.decode import decode_by_layout as _decode_by_layout
 from attestlake.layouts import SAS_INSTRUCTIONS, layouts_from_table, layouts_table
 from attestlake.operators.tables import RawTables
 from attestlake.plans import reports as R
-from attestlake.plans import registry, suites
+from attestlake.plans import activity, network, registry, suites
 from attestlake.plans.ingest import ingest_blocks as _ingest_blocks
-from attestlake.plans.ingest import stored_rollup, stored_tables
+from attestlake.plans.ingest import stored_recipients, stored_rollup, stored_tables
 from attestlake.plans.pipeline import SasPipeline
 from attestlake.sources.landed import read_blocks, read_table, table_path
 from attestlake.sources.nested import flatten_blocks, read_nested_blocks
@@ -366,6 +366,36 @@ def account_snapshot_drift(spark: SparkSession, landing_dir: str) -> DataFrame:
     return registry.account_snapshot_drift(_tables(spark, landing_dir), reads, program_id(spark))
 
 
+# ---------------------------------------------------------------- activity over time and relations
+
+
+def active_attestations(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return activity.active_attestations(_tables(spark, landing_dir))
+
+
+def issuing_bursts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return activity.issuing_bursts(_tables(spark, landing_dir))
+
+
+def feed_gaps(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return activity.feed_gaps(read_blocks(spark, landing_dir, *slot_range(spark)).blocks)
+
+
+def recipients_by_period(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """From the hourly summaries that ingest keeps, if stored tables are named."""
+    if root := spark.conf.get("spark.attestlake.tablesRoot", None):
+        return activity.recipients_by_period(stored_recipients(spark, root))
+    return activity.recipients_by_period(activity.recipient_summaries(_tables(spark, landing_dir).attestations))
+
+
+def authority_rank(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return network.authority_rank(_tables(spark, landing_dir))
+
+
+def similar_schemas(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return network.similar_schemas(_tables(spark, landing_dir))
+
+
 # ---------------------------------------------------------------- ingest
 
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 import sys
 import tempfile
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import SparkSession
@@ -14,7 +15,7 @@ TESTS = os.path.dirname(os.path.abspath(__file__))
 if TESTS not in sys.path:
     sys.path.insert(0, TESTS)
 
-from landing import AS_OF, PROGRAM  # tests/ is on the path from here on
+from landing import AS_OF, PROGRAM, START  # tests/ is on the path from here on
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +39,25 @@ def spark():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="attestlake-test-")
+
+
+@pytest.fixture()
+def tables(spark):
+    """Build raw tables from rows that name only the columns that matter."""
+    from attestlake.operators.tables import TABLE_NAMES, RawTables
+    from attestlake.plans.ingest import _placed_schemas
+
+    blank = {"string": "", "int": 0, "bigint": 0, "timestamp": START, "decimal(20,0)": 0}
+
+    def build(**events):
+        frames = []
+        for name in TABLE_NAMES:
+            schema = _placed_schemas(spark)[name]
+            rows = []
+            for event in events.get(name, []):
+                event = {"timestamp": START + timedelta(hours=event["slot"]), **event}
+                rows.append([event.get(f.name, blank.get(f.dataType.simpleString(), [])) for f in schema.fields])
+            frames.append(spark.createDataFrame(rows, schema))
+        return RawTables.of(*frames)
+
+    return build

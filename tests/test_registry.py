@@ -6,36 +6,13 @@ import json
 from datetime import datetime, timedelta
 
 import pytest
+from landing import START
 from pyspark.sql import functions as F
 
 from attestlake.functions.base58 import b58encode
 from attestlake.functions.claims import _outer_keys, object_keys
 from attestlake.operators.history import SPAN_SLOTS, last_event_before
-from attestlake.operators.tables import TABLE_NAMES, RawTables
 from attestlake.plans import registry
-from attestlake.plans.ingest import _placed_schemas
-
-START = datetime(2025, 1, 1)
-
-
-@pytest.fixture()
-def tables(spark):
-    """Build raw tables from rows that name only the columns that matter."""
-    blank = {"string": "", "int": 0, "bigint": 0, "timestamp": START, "decimal(20,0)": 0}
-
-    def build(**events):
-        frames = []
-        for name in TABLE_NAMES:
-            schema = _placed_schemas(spark)[name]
-            rows = []
-            for event in events.get(name, []):
-                event = {"timestamp": START + timedelta(hours=event["slot"]), **event}
-                rows.append([event.get(f.name, blank.get(f.dataType.simpleString(), [])) for f in schema.fields])
-            frames.append(spark.createDataFrame(rows, schema))
-        return RawTables.of(*frames)
-
-    return build
-
 
 def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=str)
