@@ -58,7 +58,6 @@ PLACE_WORDS = frozenset(
     "main page post primary right secondary section site slot text top unit".split()
 )
 MAIN = frozenset(["article", "main"])
-MAIN_WORDS = frozenset(["article", "articlebody", "content", "entry", "main", "post", "story"])
 LONGEST_GROUP = 4
 
 
@@ -76,7 +75,7 @@ def _label(name: str, attributes: str) -> str:
     names = [set(_WORDS.findall(n)) for found in _ROLE.findall(attributes) for n in "".join(found).lower().split()]
     if name in ASIDE or any(words & ASIDE_WORDS and words <= ASIDE_WORDS | PLACE_WORDS for words in names):
         return "-" + name
-    return "+" + name if any(words & MAIN_WORDS for words in names) else name
+    return name
 
 
 def blocks(page: str) -> Iterator[tuple[str, str]]:

@@ -37,7 +37,9 @@ def test_texts_repeated_on_every_page_are_no_main_text(pages):
     rows += [(i, "http://copies.example/", page.format("Title", "Words")) for i in (20, 21)]
     found = {r.page_id: r.text for r in wrappers.main_texts(pages(rows).repartition(3)).collect()}
     assert [found[i] for i in range(5)] == [f"Title {i} Words of {i}" for i in range(5)]
-    assert [found[i] for i in (7, 8, 20, 21)] == ["Not found", "", "Follow us", "Follow us"]
+    assert [found[i] for i in (7, 8)] == ["Not found", ""]
+    # Copies of one page don't show what is template, so nothing is left out.
+    assert {found[i] for i in (20, 21)} == {"Home News Follow us Title Buy now Words All rights reserved"}
 
 
 @pytest.mark.parametrize(
@@ -45,6 +47,8 @@ def test_texts_repeated_on_every_page_are_no_main_text(pages):
     [
         ("<main class='content has-sidebar'>Words</main><div>More</div>", "Words"),
         ("<article class='post tag-social'>Words<div class=sidebar>Links</div></article>", "Words"),
+        # A class that sounds like an article's holds only the author here.
+        ("<div class='post-meta'>By Ann</div><div class='text'>The long article text.</div>", "By Ann The long article text."),
         ("<div class='has-sidebar'>Words<div class='site-footer'>Links</div><div id=cookie-banner>Agree</div></div>", "Words"),
     ],
 )
