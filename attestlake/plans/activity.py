@@ -7,9 +7,11 @@ renewed attestation never fills a task.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from attestlake.functions.changes import change_points
 from attestlake.functions.time import unix_day
 from attestlake.operators.rollups import utc_hour
 from attestlake.operators.tables import ISSUE_TYPES, RawTables
@@ -153,3 +155,36 @@ def recipients_by_period(summaries: DataFrame) -> DataFrame:
     return out.fillna(0.0).select(
         F.date_from_unix_date("day").alias("date"), "daily_recipients", "weekly_recipients", "monthly_recipients"
     )
+
+
+def activity_changes(hourly: DataFrame) -> DataFrame:
+    """When each schema's rate of issues shifted for good, as opposed to by chance.
+
+    ``hourly`` is the hourly summary of attestations; hours without a row are 0,
+    from the earliest hour of any schema to the latest. See
+    :func:`attestlake.functions.changes.change_points` for what counts as a
+    shift. Rates are mean issues an hour, up to the neighbouring shifts. A
+    schema's series has one row for each hour at most.
+    """
+    number = _hour_number(F.unix_seconds("hour")).alias("number")
+    first, last = hourly.select(number).agg(F.min("number"), F.max("number")).first()
+    n = 0 if first is None else last - first + 1
+
+    def changes(series: pd.DataFrame) -> pd.DataFrame:
+        series = series.sort_values("number")
+        places, counts = series["number"].to_numpy() - first, series["total_issued"].to_numpy()
+        edges = [0, *change_points(places, counts, n), n]
+        rates = [counts[(places >= a) & (places < b)].sum() / (b - a) for a, b in zip(edges, edges[1:])]
+        return pd.DataFrame(
+            {
+                "schema_pda": series["schema_pda"].iloc[0], "number": [first + e for e in edges[1:-1]],
+                "rate_before": rates[:-1], "rate_after": rates[1:],
+            }
+        )
+
+    found = (
+        hourly.select("schema_pda", number, "total_issued")
+        .groupBy("schema_pda")
+        .applyInPandas(changes, "schema_pda string, number long, rate_before double, rate_after double")
+    )
+    return found.select("schema_pda", F.timestamp_seconds(F.col("number") * HOUR).alias("changed_at"), "rate_before", "rate_after")

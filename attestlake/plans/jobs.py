@@ -366,6 +366,15 @@ def account_snapshot_drift(spark: SparkSession, landing_dir: str) -> DataFrame:
     return registry.account_snapshot_drift(_tables(spark, landing_dir), reads, program_id(spark))
 
 
+def recovered_attestations(spark: SparkSession, landing_dir: str) -> DataFrame:
+    reads = [read_table(spark, landing_dir, name) for name in ("account_snapshots", "account_audits")]
+    return registry.recovered_attestations(_tables(spark, landing_dir), *reads, program_id(spark))
+
+
+def claim_types(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return registry.claim_types(_tables(spark, landing_dir))
+
+
 # ---------------------------------------------------------------- activity over time and relations
 
 
@@ -388,6 +397,10 @@ def recipients_by_period(spark: SparkSession, landing_dir: str) -> DataFrame:
     return activity.recipients_by_period(activity.recipient_summaries(_tables(spark, landing_dir).attestations))
 
 
+def activity_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return activity.activity_changes(attestations_hourly_summary(spark, landing_dir))
+
+
 def authority_rank(spark: SparkSession, landing_dir: str) -> DataFrame:
     return network.authority_rank(_tables(spark, landing_dir))
 

@@ -7,10 +7,16 @@ instruction (:meth:`~attestlake.operators.tables.RawTables.placed`).
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+from functools import reduce
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from attestlake.functions.claims import claim_keys, normalize_claims
+from attestlake.functions.structure import value_paths
 from attestlake.functions.time import as_epoch_seconds
 from attestlake.operators.accounts import attestation_accounts, event_logs
 from attestlake.operators.history import last_event_before
@@ -227,3 +233,65 @@ def account_snapshot_drift(t: RawTables, reads: list[DataFrame], program_id: str
     ).select(
         "snapshot_slot", "attestation_pda", "issue_slot", *[f"{side}_{c}" for c in compared for side in ("issued", "read")]
     )
+
+
+def recovered_attestations(t: RawTables, snapshots: DataFrame, audits: DataFrame, program_id: str) -> DataFrame:
+    """Attestations whose issue was never delivered, recovered from reads of their accounts.
+
+    Values are those of the latest read; at the same slot an audit counts before
+    a snapshot. ``closed_at`` is the last close at or after that read.
+    """
+    reads = reduce(
+        DataFrame.unionByName,
+        [attestation_accounts(df, program_id).withColumn("is_audit", F.lit(a)) for df, a in ((snapshots, 0), (audits, 1))],
+    )
+    latest = reads.groupBy(F.col("address").alias("attestation_pda")).agg(
+        F.max_by(F.struct("schema", "credential", "signer", "nonce", "data", "expiry", "token_account"), F.struct("snapshot_slot", "is_audit")).alias("read"),
+        F.min("snapshot_slot").alias("first_read_slot"), F.max("snapshot_slot").alias("last_read_slot"),
+    )
+    events = t.placed("attestations_raw").groupBy("attestation_pda").agg(
+        F.count_if(F.col("instruction_type").isin(*ISSUE_TYPES)).alias("issues"),
+        _last(F.struct("slot", "timestamp"), *CLOSE_TYPES).alias("close"),
+    )
+    missing = latest.join(events, "attestation_pda", "left").where("coalesce(issues, 0) = 0")
+    # 32 zero bytes in base58.
+    no_account = F.lit("1" * 32)
+    return missing.select(
+        "attestation_pda", F.col("read.schema").alias("schema_pda"), F.col("read.credential").alias("credential_pda"),
+        F.col("read.signer").alias("authority"), "read.nonce", normalize_claims("read.data").alias("claim_data"), "read.expiry",
+        F.when(F.col("read.token_account") == no_account, 0).otherwise(1).alias("is_tokenized"),
+        "first_read_slot", "last_read_slot",
+        F.when(F.col("close.slot") >= F.col("last_read_slot"), F.col("close.timestamp")).alias("closed_at"),
+    )
+
+
+def claim_types(t: RawTables) -> DataFrame:
+    """Per schema and path within its claims: how many hold a value there, and of which types.
+
+    See :func:`attestlake.functions.structure.value_paths` for paths. Each task
+    counts the claims that it reads before anything is shuffled.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            claims, values = Counter(), Counter()
+            for schema, claim in zip(batch["schema_pda"].to_pylist(), batch["claim_data"].to_pylist(), strict=True):
+                held = value_paths(claim)
+                claims.update({(schema, path) for path, _ in held})
+                values.update({(schema, *at): n for at, n in held.items()})
+            rows = [(s, p, None, n, 0) for (s, p), n in claims.items()] + [(*at, 0, n) for at, n in values.items()]
+            columns = zip(*rows, strict=True) if rows else [()] * 5
+            kinds = [pa.string()] * 3 + [pa.int64()] * 2
+            names = ["schema_pda", "path", "kind", "claims", "n"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+
+    claims = _issues(t).where("schema_pda != ''").select("schema_pda", "claim_data").where(r"claim_data RLIKE '^[ \\t\\n\\r]*[{\\[]'")
+    return (
+        claims.mapInArrow(count, "schema_pda string, path string, kind string, claims long, n long")
+        .groupBy("schema_pda", "path")
+        .agg(
+            F.sum("claims").alias("claims"), F.sum("n").alias("value_count"),
+            F.sum(F.when(F.col("kind").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
+            F.array_sort(F.collect_set("kind")).alias("types"),
+        )
+    )
