@@ -348,6 +348,10 @@ def attestation_registry(spark: SparkSession, landing_dir: str) -> DataFrame:
     return registry.attestation_registry(_tables(spark, landing_dir), as_of(spark))
 
 
+def registry_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return registry.registry_changes(_tables(spark, landing_dir))
+
+
 def signer_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
     return registry.signer_audit(_tables(spark, landing_dir))
 

@@ -12,12 +12,12 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from attestlake.functions.claims import claim_keys, normalize_claims
 from attestlake.functions.structure import value_paths
-from attestlake.functions.time import as_epoch_seconds
+from attestlake.functions.time import SECONDS_PER_DAY, as_epoch_seconds, unix_day
 from attestlake.operators.accounts import attestation_accounts, event_logs
 from attestlake.operators.history import last_event_before
 from attestlake.operators.tables import CLOSE_TYPES, ISSUE_TYPES, RawTables
@@ -102,16 +102,23 @@ def attestation_registry(t: RawTables, as_of) -> DataFrame:
     expiry has no status.
     """
     now = F.lit(as_epoch_seconds(as_of))
-    issue = ("schema_pda", "credential_pda", "authority", "recipient", "expiry", "is_tokenized")
-    last = (
-        t.placed("attestations_raw")
-        .where((F.col("timestamp") <= F.timestamp_seconds(now)) & (F.col("attestation_pda") != ""))
-        .groupBy("attestation_pda")
-        .agg(
-            _last(F.struct("instruction_type", "timestamp"), *ISSUE_TYPES, *CLOSE_TYPES).alias("event"),
-            _last(F.struct(*issue, F.col("timestamp").alias("issued_at")), *ISSUE_TYPES).alias("issue"),
-        )
-    )
+    rows = t.placed("attestations_raw").where((F.col("timestamp") <= F.timestamp_seconds(now)) & (F.col("attestation_pda") != ""))
+    return rows.groupBy("attestation_pda").agg(*_last_events()).select("attestation_pda", *_state(now))
+
+
+ISSUE_COLUMNS = ("schema_pda", "credential_pda", "authority", "recipient", "expiry", "is_tokenized")
+
+
+def _last_events() -> list[Column]:
+    """The last ``event`` of a group and its last ``issue``."""
+    return [
+        _last(F.struct("instruction_type", "timestamp"), *ISSUE_TYPES, *CLOSE_TYPES).alias("event"),
+        _last(F.struct(*ISSUE_COLUMNS, F.col("timestamp").alias("issued_at")), *ISSUE_TYPES).alias("issue"),
+    ]
+
+
+def _state(now: Column) -> list[Column]:
+    """The registry's columns at ``now``, from the last event and the last issue before."""
     closed = F.col("event.instruction_type").isin(*CLOSE_TYPES)
     expiry = F.col("issue.expiry")
     status = (
@@ -119,8 +126,49 @@ def attestation_registry(t: RawTables, as_of) -> DataFrame:
         .when((expiry == 0) | (expiry > now), "active")
         .when(expiry > 0, "expired")
     )
-    return last.select(
-        "attestation_pda", status.alias("status"), "issue.*", F.when(closed, F.col("event.timestamp")).alias("closed_at")
+    issue = [F.col(f"issue.{c}").alias(c) for c in (*ISSUE_COLUMNS, "issued_at")]
+    return [status.alias("status"), *issue, F.when(closed, F.col("event.timestamp")).alias("closed_at")]
+
+
+def registry_changes(t: RawTables, touched: DataFrame | None = None) -> DataFrame:
+    """Per UTC date, the attestations whose registry row at its end differs from the day before.
+
+    Applied in order, each row replacing the attestation's earlier one, they give
+    :func:`attestation_registry` at the end of any date. An attestation changes on
+    dates with events of its own and on that of its expiry; no others are looked at.
+
+    To keep a stored copy current, pass the ``attestation_pda`` of all rows that
+    arrived since as ``touched``. The result then has all changes of these
+    attestations, also on earlier dates, and replaces what is stored of them.
+    Others only change by expiring after the last date that was known.
+    """
+    rows = t.placed("attestations_raw")
+    last_day = rows.agg(F.max(unix_day("timestamp"))).scalar()
+    if touched is not None:
+        rows = rows.join(touched.select("attestation_pda").distinct(), "attestation_pda", "left_semi")
+    # An attestation has one row for each date at most, however many events.
+    days = (
+        rows.where("attestation_pda != ''")
+        .groupBy("attestation_pda", unix_day("timestamp").cast("long").alias("day"))
+        .agg(*_last_events())
+    )
+    by_day = Window.partitionBy("attestation_pda").orderBy("day")
+    known = days.withColumns({"issue": F.last("issue", ignorenulls=True).over(by_day), "next_day": F.lead("day").over(by_day)})
+    expires = F.floor(F.col("issue.expiry") / SECONDS_PER_DAY)
+    runs_out = (
+        F.col("event.instruction_type").isin(*ISSUE_TYPES) & (F.col("issue.expiry") > 0) & (expires > F.col("day"))
+        & (F.col("next_day").isNull() | (expires < F.col("next_day")))
+    )
+    dates = F.array_compact(F.array("day", F.when(runs_out, expires)))
+    states = (
+        known.withColumn("day", F.explode(dates))
+        .where(F.col("day") <= last_day)
+        .select("attestation_pda", "day", F.struct(*_state((F.col("day") + 1) * SECONDS_PER_DAY - 1)).alias("now"))
+    )
+    changes = states.withColumn("before", F.lag("now").over(by_day)).where("before IS NULL OR NOT (now <=> before)")
+    return changes.select(
+        F.date_from_unix_date(F.col("day").cast("int")).alias("change_date"), "attestation_pda",
+        F.col("before").isNull().alias("is_new"), F.col("before.status").alias("previous_status"), "now.*",
     )
 
 

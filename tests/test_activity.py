@@ -63,6 +63,26 @@ def test_active_attestations_equal_the_registry_at_every_hour(tables, moves):
     assert state.count() == found[40].active_attestations
 
 
+def test_registry_changes_add_up_to_the_registry(spark, tables, moves):
+    t = tables(attestations_raw=moves)
+    changes = registry.registry_changes(t).collect()
+    columns = registry.attestation_registry(t, START).columns
+    days = sorted({e["timestamp"].date() for e in moves})
+    copy = {}
+    for day in days:
+        for r in (r for r in changes if r.change_date == day):
+            row = tuple(r[c] for c in columns)
+            assert row != copy.get(r.attestation_pda) and r.is_new == (r.attestation_pda not in copy)
+            assert r.previous_status == copy.get(r.attestation_pda, (None, None))[1]
+            copy[r.attestation_pda] = row
+        end = datetime(day.year, day.month, day.day, 23, 59, 59)
+        assert set(copy.values()) == {tuple(r) for r in registry.attestation_registry(t, end).collect()}
+    assert {r.change_date for r in changes} <= set(days)
+    # Working out some attestations again gives their part of the whole.
+    some = registry.registry_changes(t, spark.createDataFrame([("a",), ("c",), ("a",)], "attestation_pda string"))
+    assert rows_of(some) == sorted((tuple(r) for r in changes if r.attestation_pda in "ac"), key=str)
+
+
 def test_bursts_end_at_a_pause_of_an_hour(tables):
     draw = random.Random(3)
     seconds = {who: sorted(draw.choices(range(0, 200_000, 600), k=150)) for who in ("a", "b", "")}
@@ -175,6 +195,7 @@ def test_empty_tables(spark, tables):
     blocks = spark.createDataFrame([], "block_number long, block_hash string, block_time long")
     frames = [
         activity.active_attestations(t), activity.issuing_bursts(t), activity.feed_gaps(blocks), network.authority_rank(t),
+        registry.registry_changes(t),
         network.similar_schemas(t), activity.recipients_by_period(activity.recipient_summaries(t.attestations)),
     ]
     assert all(df.count() == 0 for df in frames)
