@@ -2,9 +2,9 @@
 
 A fingerprint's bits are the majority over the hashes of a text's shingles, so
 similar texts differ in few bits. Two fingerprints that differ in at most
-``d`` of 64 bits agree on all but ``d`` of any blocks the bits are cut into.
-So each distinct fingerprint goes to one group for every choice of the blocks
-that may differ, and a group is bounded: its members share all other bits.
+``d`` of 64 bits agree on one at least of any ``d`` + 1 blocks the bits are cut
+into. So each distinct fingerprint goes to one group for every block, by some of
+the block's bits: as many as leave a few thousand fingerprints in a group.
 
 Within a group the fingerprints are sorted by Gray rank, where neighbours
 differ in few bits. Runs of neighbours become nodes that hold the bit pattern
@@ -16,7 +16,6 @@ whole groups once there are too many.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +34,7 @@ HASHES_AT_ONCE = 1 << 16
 FANOUT = 8
 TOP_NODES = 64
 PAIRS_AT_ONCE = 1 << 18
+GROUP_CODES = 4096
 
 
 def simhash(text: bytes, width: int = SHINGLE_WORDS) -> int:
@@ -120,15 +120,15 @@ def spanning_links(codes: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray
     return codes[linked], codes[group[linked]]
 
 
-def block_masks(most: int) -> list[int]:
-    """Masks of the bits that two codes share for each choice of ``most`` blocks.
+def block_masks(codes: int, most: int) -> list[int]:
+    """Masks of bits of which two codes that differ in ``most`` bits share one at least.
 
-    There are four more blocks than may differ, so with two bits 42 or more of
-    the 64 are shared and a group has at most 2^22 codes.
+    A group of codes that share a mask's bits has about ``GROUP_CODES`` of all ``codes``.
     """
-    edges = [64 * i // (most + 4) for i in range(most + 5)]
-    blocks = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
-    return [(1 << 64) - 1 - sum(left) for left in combinations(blocks, most)]
+    edges = [64 * i // (most + 1) for i in range(most + 2)]
+    bits = max(codes // GROUP_CODES, 1).bit_length() - 1
+    masks = [(1 << min(high, low + bits)) - (1 << low) for low, high in zip(edges, edges[1:])]
+    return masks if bits else [0]
 
 
 def _signed(mask: int) -> int:
@@ -146,20 +146,13 @@ def link_fingerprints(prints: DataFrame, most: int = MOST_BITS) -> DataFrame:
             a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             lists = batch["prints"]
             values, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())
-            # Most groups are pairs, which need no index.
-            pairs = np.flatnonzero(np.diff(ends, prepend=0) == 2)
-            left, right = values[ends[pairs] - 2], values[ends[pairs] - 1]
-            near = np.bitwise_count((left ^ right).view(np.uint64)) <= most
-            a.append(left[near])
-            b.append(right[near])
             for codes in np.split(values, ends[:-1]):
-                if len(codes) > 2:
-                    found = spanning_links(codes.view(np.uint64), most)
-                    a.append(found[0].view(np.int64))
-                    b.append(found[1].view(np.int64))
+                found = spanning_links(codes.view(np.uint64), most)
+                a.append(found[0].view(np.int64))
+                b.append(found[1].view(np.int64))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
 
-    views = F.array(*[F.struct(F.lit(i).alias("view"), F.col("print").bitwiseAND(F.lit(_signed(m))).alias("shared")) for i, m in enumerate(block_masks(most))])
+    views = F.array(*[F.struct(F.lit(i).alias("view"), F.col("print").bitwiseAND(F.lit(_signed(m))).alias("shared")) for i, m in enumerate(block_masks(prints.count(), most))])
     groups = prints.select("print", F.inline(views)).groupBy("view", "shared").agg(F.collect_list("print").alias("prints"))
     return groups.where(F.size("prints") > 1).select("prints").mapInArrow(search, "a long, b long")
 

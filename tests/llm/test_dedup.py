@@ -79,3 +79,19 @@ def test_components_of_a_long_chain_and_a_star(spark):
 def test_empty_tables(documents):
     assert exact_dedup.text_classes(documents([])).count() == 0
     assert simhash.near_duplicates(documents([])).count() == 0
+
+
+def test_links_are_found_through_upper_nodes_of_large_groups():
+    draw = np.random.default_rng(4)
+    codes = draw.integers(0, 1 << 63, 60_000, dtype=np.uint64)
+    one, two = (np.uint64(1) << draw.integers(0, 64, 2000, dtype=np.uint64) for _ in range(2))
+    near = codes[:2000] ^ one ^ two
+    masks = [np.uint64(m) for m in simhash.block_masks(len(codes), 2)]
+    assert np.any([codes[:2000] & m == near & m for m in masks], axis=0).all()
+    everything, found = np.concatenate([codes, near]), set()
+    for mask in masks:
+        for key in np.unique(everything & mask):
+            group = np.unique(everything[everything & mask == key])
+            assert len(group) > 1000 and len(simhash.index_levels(group[np.argsort(simhash.gray_rank(group))])) > 2
+            found |= {frozenset(map(int, pair)) for pair in zip(*simhash.spanning_links(group, 2), strict=True)}
+    assert {frozenset((int(a), int(b))) for a, b in zip(codes, near, strict=False) if a != b} <= found
