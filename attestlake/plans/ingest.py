@@ -111,6 +111,11 @@ def _stored(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_rows(spark, root, name, _placed_schemas(spark)[name])
 
 
+def placed_schema(spark: SparkSession, name: str) -> T.StructType:
+    """Columns of one output as stored, for readers of its files."""
+    return _placed_schemas(spark)[name]
+
+
 def stored_tables(spark: SparkSession, root: str) -> RawTables:
     """The five raw tables under ``root``."""
     return RawTables({name: (lambda name=name: _with_hash(spark, root, name)) for name in TABLE_NAMES})

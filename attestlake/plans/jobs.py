@@ -409,6 +409,10 @@ def authority_rank(spark: SparkSession, landing_dir: str) -> DataFrame:
     return network.authority_rank(_tables(spark, landing_dir))
 
 
+def issuer_groups(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return network.issuer_groups(pipeline(spark, landing_dir).flat())
+
+
 def similar_schemas(spark: SparkSession, landing_dir: str) -> DataFrame:
     return network.similar_schemas(_tables(spark, landing_dir))
 
@@ -444,6 +448,22 @@ def ingest_blocks_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
+def expiry_alerts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Bounded streaming run over the landed feed into a fresh output root;
+    returns the alerts that hold at the reference time."""
+    from attestlake.streaming.alerts import add_alerts, current_alerts, set_clock
+    from attestlake.streaming.ingest import ingest_stream
+
+    root = output_root(spark)
+    first, last = slot_range(spark)
+    ingest_stream(
+        spark, landing_dir, root, os.path.join(root, "_checkpoint"), program_id(spark), from_slot=first, to_slot=last
+    )
+    set_clock(spark, root, as_of(spark))
+    add_alerts(spark, root)
+    return current_alerts(spark, root, as_of(spark))
+
+
 # ---------------------------------------------------------------- suites
 
 

@@ -1,10 +1,12 @@
-"""Who relates to whom: trust between addresses, schemas that ask for the same data."""
+"""Who relates to whom: trust between addresses, issuers run by one operator, schemas that ask for the same data."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from attestlake.layouts import SAS_INSTRUCTIONS
+from attestlake.operators.components import connected_components
 from attestlake.operators.tables import RawTables
 from attestlake.plans.registry import schema_registry
 from attestlake.sources.scratch import materialise
@@ -103,3 +105,42 @@ def similar_schemas(t: RawTables, tenths: int = 7) -> DataFrame:
     for side in "ab":
         found = found.join(sets.select(F.col("fields").alias(f"fields_{side}"), F.col("schemas").alias(f"schemas_{side}")), f"fields_{side}")
     return found.select("fields_a", "fields_b", "overlap", "schemas_a", "schemas_b")
+
+
+def issuer_groups(flat: DataFrame) -> DataFrame:
+    """Addresses that act as one operator, as they pay for each other's instructions.
+
+    ``flat`` are instructions with their type and accounts. Each links its payer
+    with its authority, if it names both; groups are what such links connect
+    over any number of steps. One row per address: the group's smallest address,
+    its size, whether the address is an authority, and how many of the group are.
+    """
+    paid = [layout for layout in SAS_INSTRUCTIONS if {"payer", "authority"} <= set(layout.accounts)]
+
+    def account(name: str) -> Column:
+        positions = F.create_map(*[F.lit(v) for layout in paid for v in (layout.name, layout.position(name))])
+        return F.get("accounts", positions[F.col("instruction_type")])
+
+    # One row for each two addresses, however often one pays for the other.
+    links = materialise(
+        flat.where(F.col("instruction_type").isin([layout.name for layout in paid]))
+        .select(account("payer").alias("a"), account("authority").alias("b"))
+        .where("a != '' AND b != ''")
+        .distinct()
+    )
+    addresses = (
+        links.select(F.col("a").alias("address"), F.lit(False).alias("is_authority"))
+        .union(links.select("b", F.lit(True)))
+        .groupBy("address")
+        .agg(F.max("is_authority").alias("is_authority"))
+    )
+    roots = connected_components(links).select(F.col("node").alias("address"), "root")
+    members = materialise(
+        addresses.join(roots, "address", "left").select("address", F.coalesce("root", "address").alias("group_address"), "is_authority")
+    )
+    groups = members.groupBy("group_address").agg(
+        F.count(F.lit(1)).alias("group_size"), F.count_if("is_authority").alias("group_authorities")
+    )
+    return members.join(groups, "group_address").select(
+        "address", "group_address", "group_size", "is_authority", "group_authorities"
+    )

@@ -167,6 +167,25 @@ def test_ranks_solve_the_equations(tables):
         assert found[m].is_authority == any(a == m for a, _ in votes) and found[m].votes == sum(b == m for _, b in votes)
 
 
+def test_groups_are_what_payments_connect(spark):
+    draw = random.Random(9)
+    names = [f"{c}{i}" for i in range(40) for c in "aBé"]
+    rows = [("createCredential", [draw.choice(names), "x", draw.choice(names)]) for _ in range(25)]
+    rows += [("closeAttestation", [draw.choice(names), draw.choice(names)]) for _ in range(25)]
+    rows += [("createSchema", ["alone", "alone"]), ("createSchema", ["", "nobody"]), ("createSchema", ["short"]), ("createCredential", ["p", "q"])]
+    rows += [("changeSchemaStatus", ["s", "t", "u"]), ("emitEvent", ["e"]), ("createSchema", ["p", None]), ("createAttestation", [])]
+    group, authorities = {}, set()
+    for kind, accounts in rows[:51]:
+        a, b = accounts[0], accounts[2 if kind == "createCredential" else 1]
+        authorities.add(b)
+        joined = group.get(a, {a}) | group.get(b, {b})
+        group.update({m: joined for m in joined})
+    expected = [(m, min(g, key=str.encode), len(g), m in authorities, len(g & authorities)) for m, g in group.items()]
+    flat = spark.createDataFrame(rows + rows[:9], "instruction_type string, accounts array<string>")
+    assert rows_of(network.issuer_groups(flat)) == sorted(expected, key=str)
+    assert network.issuer_groups(flat.limit(0)).count() == 0
+
+
 def test_similar_schemas_equal_comparing_all_pairs(tables):
     draw = random.Random(6)
     names = ["name", "Name", "é", *(f"f{i}" for i in range(9))]
