@@ -13,6 +13,7 @@ All of it is DataFrame functions; the models are one table of log ratios.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,32 +39,55 @@ LEAST_RATIO = 8.0
 SMOOTHING = {True: 1.0, False: 0.2}
 
 
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """``combine`` of each value with all before it.
+
+    Each step joins results that lie twice as far apart, so time hardly grows
+    faster than the array, unlike that of appending to a copy at every value.
+    """
+    steps = F.slice(F.array(*[F.lit(1 << k) for k in range(31)]), F.lit(1), F.coalesce(F.ceil(F.log2(F.size(values))), F.lit(0)).cast("int"))
+
+    def step(state: Column, distance: Column) -> Column:
+        return F.transform(state, lambda v, i: F.when(i < distance, v).otherwise(combine(v, F.get(state, i - distance))))
+
+    return F.aggregate(steps, values, step)
+
+
 def _spans(text: Column, found: Column, pattern: str) -> Column:
     """(start, end, value) of all matches, in characters.
 
     ``found`` are the matches. The text between them, which splitting at the
     same pattern leaves, tells where they are.
     """
-    gaps = F.split(text, pattern, -1)
-    pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found, lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
+    gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+    ends = _running(F.zip_with(gaps, found, lambda gap, value: F.length(gap) + F.length(value)), lambda a, b: a + b)
+    listed = F.zip_with(
+        ends, found, lambda end, value: F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
+    )
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    return F.when(F.size(found) > 0, listed).otherwise(none)
 
-    def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + pair["gap"]
-        end = start + F.length(pair["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["out"], F.array(span)).alias("out"))
 
-    listed = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("out")), step, lambda state: state["out"])
-    return F.when(F.size(found) > 0, listed).otherwise(none)
+def _apart(spans: Column, others: Column) -> Column:
+    """Those ``spans`` that overlap none of the ``others``."""
+    def marked(some: Column, other: bool) -> Column:
+        return F.transform(some, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), F.lit(other).alias("other")))
+
+    in_order = F.array_sort(F.concat(marked(spans, False), marked(others, True)))
+    # How far the others before a span reach, and where the next one begins.
+    reached = _running(F.transform(in_order, lambda s: F.when(s["other"], s["end"]).otherwise(0)), F.greatest)
+    begins = F.transform(F.reverse(in_order), lambda s: F.when(s["other"], s["start"]).otherwise(2**31 - 1))
+    zipped = F.arrays_zip(in_order.alias("span"), reached.alias("reached"), F.reverse(_running(begins, F.least)).alias("next"))
+    kept = F.filter(zipped, lambda z: ~z["span"]["other"] & (z["reached"] <= z["span"]["start"]) & (z["next"] >= z["span"]["end"]))
+    free = F.transform(kept, lambda z: F.struct(z["span"]["start"].alias("start"), z["span"]["end"].alias("end"), z["span"]["value"].alias("value")))
+    return F.when((F.size(spans) > 0) & (F.size(others) > 0), free).otherwise(spans)
 
 
 def _places(value: Column) -> Column:
     """For each two neighbouring characters, their cell in the table of ratios."""
-    def place(i: Column) -> Column:
-        return F.instr(F.lit(ALPHABET), F.substring(value, i, F.lit(1))) - 1
-
-    return F.transform(F.sequence(F.lit(1), F.length(value) - 1), lambda i: place(i) * len(ALPHABET) + place(i + 1))
+    places = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
+    pairs = F.greatest(F.length(value) - 1, F.lit(0))
+    return F.zip_with(F.slice(places, F.lit(1), pairs), F.slice(places, F.lit(2), pairs), lambda a, b: a * len(ALPHABET) + b)
 
 
 def log_ratios(samples: DataFrame) -> list[float]:
@@ -105,8 +129,7 @@ def find_secrets(docs: DataFrame, least_ratio: float = LEAST_RATIO) -> DataFrame
     value = F.regexp_extract(F.col("value"), PATTERNS[ASSIGN], 2)
     long_enough = F.filter(ASSIGN, lambda s: F.length(F.regexp_extract(s["value"], PATTERNS[ASSIGN], 2)) >= SHORTEST_VALUE)
     spans = spans.withColumn(ASSIGN, long_enough).withColumn("base", F.concat(ASSIGN, ACCESS, HEX))
-    apart = F.filter(RANDOM, lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    spans = materialise(spans.withColumn(RANDOM, apart).drop("base"))
+    spans = materialise(spans.withColumn(RANDOM, _apart(F.col(RANDOM), F.col("base"))).drop("base"))
 
     known = spans.select(F.explode(F.concat(ACCESS, HEX)).alias("s")).select("s.value").union(spans.select(F.explode(ASSIGN).alias("s")).select("s.value").select(value))
     other = spans.select(F.explode(RANDOM).alias("s")).select("s.value").where(~F.col("value").rlike(MIXED))
