@@ -1,9 +1,8 @@
 """Report suites: several reports over one decode of the current tables.
 
-A suite decodes the feed once, materialises the five raw tables (a
-reliable checkpoint in the session's checkpoint directory when one is set,
-so a lost executor does not force a re-decode; otherwise a disk-backed
-cache), then runs its reports in order. The result is one DataFrame with a
+A suite decodes the feed once, stores the decoded rows in the session's
+checkpoint directory, so that a lost executor does not force a re-decode, then
+runs its reports in order. The result is one DataFrame with a
 row per report row: ``report_order``, ``report`` and ``row`` (the report
 row as JSON), so a scheduler can run a whole suite as one job.
 """
@@ -12,20 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attestlake.operators.tables import RawTables
 from attestlake.plans import reports as R
 from attestlake.plans.pipeline import SasPipeline
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a reused intermediate result."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+from attestlake.sources.scratch import materialise
 
 
 def shared_tables(p: SasPipeline | RawTables) -> RawTables:
@@ -34,8 +26,8 @@ def shared_tables(p: SasPipeline | RawTables) -> RawTables:
     the others are plain projections of the decoded rows."""
     if isinstance(p, RawTables):
         return p
-    t = RawTables.from_decoded(materialize(p.decoded))
-    attestations = materialize(t.attestations)
+    t = RawTables.from_decoded(materialise(p.decoded))
+    attestations = materialise(t.attestations)
     return RawTables.of(t.credentials, t.schemas, attestations, t.tokenization, t.events)
 
 
