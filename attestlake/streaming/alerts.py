@@ -11,7 +11,8 @@ for each alert, one with -1 when a late event proves it wrong. The file sink
 adds each micro-batch once, so a restart from the checkpoint neither loses nor
 repeats a row.
 
-The state of one attestation grows with its own events. On a cluster with very
+The state of one attestation holds its open issues, and of other events one for
+each second at most, however often it is renewed or closed. On a cluster with very
 many attestations, choose Spark's RocksDB state store for the session.
 """
 
@@ -77,6 +78,9 @@ def next_changes(events: dict[tuple, list], now: int) -> tuple[list[tuple], int
                 event[2] = due
                 if not due:
                     timer = expiry if timer is None else min(timer, expiry)
+        if not event[1] and soonest is not None and soonest <= at:
+            # A later event replaces all that this one would.
+            del events[place]
         soonest = at if soonest is None else min(soonest, at)
     return changes, timer
 

@@ -11,7 +11,7 @@ from landing import AS_OF, START, data_dir
 
 from attestlake.plans import jobs
 from attestlake.sources.appended import append_rows
-from attestlake.streaming.alerts import CHANGES, add_alerts, current_alerts, set_clock
+from attestlake.streaming.alerts import CHANGES, add_alerts, current_alerts, next_changes, set_clock
 
 
 def seconds(at):
@@ -79,8 +79,17 @@ def test_late_events_take_alerts_back(spark, tables, events, scratch):
     assert spark.read.parquet(os.path.join(scratch, CHANGES)).count() == before
 
 
-def test_alerts_of_the_landed_feed(spark):
-    folder = data_dir("sf0.001")
+def test_state_keeps_only_what_can_matter():
+    # Renewed a thousand times within ten seconds, then issued to last.
+    events = {(n, 0): [n // 100, 50, False, "", "", "", ""] for n in range(1000)} | {(2000, 0): [20, 60, False, "", "", "", ""]}
+    assert next_changes(events, 30) == ([], 60) and len(events) == 11
+    changes, timer = next_changes(events, 61)
+    assert [c[-1] for c in changes] == [1] and timer is None
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_alerts_of_the_landed_feed(spark, name):
+    folder = data_dir(name)
     alerts = jobs.expiry_alerts(spark, folder).collect()
     as_of = datetime.fromisoformat(AS_OF)
     rows = [r.asDict() for r in jobs.pipeline(spark, folder).raw_tables().placed("attestations_raw").collect()]
