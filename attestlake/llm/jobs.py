@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attestlake.llm import (
@@ -78,7 +78,11 @@ def neighbouring_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts by pattern, and all spans."""
     found = secrets.find_secrets(_table(spark, folder, "documents"))
-    counts = [F.size(F.filter("spans", lambda s, kind=i: s["kind"] == kind)).cast("long").alias(f"n_{k}") for i, k in enumerate(secrets.KINDS[:-1])]
+    def count(kind: int) -> Column:
+        # The function takes the span alone: a second parameter would get its place in the array.
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [count(i).alias(f"n_{k}") for i, k in enumerate(secrets.KINDS[:-1])]
     base = F.filter("spans", lambda s: s["kind"] < len(secrets.KINDS) - 1)
     return found.select("doc_id", *counts, F.sha2(secrets.written(base), 256).alias("base_sha256"), secrets.written(F.col("spans")).alias("spans"))
 
