@@ -24,7 +24,10 @@ from pyspark.sql import functions as F
 NEIGHBOURS = 20
 PROJECTED = 16
 CONFIDENCE = 0.97
-BLOCK_ROWS = 8_192
+# Few vectors make small blocks, so that many tasks share the work. Beyond these
+# many blocks they grow, as every query goes to every block, up to what a task can hold.
+BLOCK_ROWS, SMALL_BLOCKS = 8_192, 32
+BLOCK_NUMBERS = 2**22
 QUERY_ROWS = 4_096
 LEAF_ROWS = 512
 SEED = 7
@@ -87,7 +90,8 @@ class ProjectedIndex:
                 rows.append(asking[row])
                 places.append(own[column])
                 scores.append(found[row, column])
-                best[asking] = np.partition(np.concatenate([best[asking], found], 1), -k, axis=1)[:, -k:]
+                nearer = np.unique(row)
+                best[asking[nearer]] = np.partition(np.concatenate([best[asking[nearer]], found[nearer]], 1), -k, axis=1)[:, -k:]
         row, place, rough = np.concatenate(rows), np.concatenate(places), np.concatenate(scores)
         near = (rough >= best.min(1)[row] - slack) & (rough > -np.inf)
         row, place = row[near], place[near]
@@ -99,10 +103,14 @@ class ProjectedIndex:
         return ids[row[top]], self.ids[place[top]], exact[top]
 
 
-def _matrix(rows: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and vectors of one packed block."""
-    ids, vectors = rows.field("vec_id").to_numpy(), rows.field("vector")
-    return ids, vectors.flatten().to_numpy().reshape(len(ids), -1)
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple[int, int], bool, float, np.ndarray, np.ndarray]]:
+    """Block, whether they ask, greatest length, ids and vectors of the rows that belong together."""
+    width, block, asks = (batch[name].to_numpy(zero_copy_only=False) for name in ("width", "block", "asks"))
+    ends = np.flatnonzero((np.diff(width) != 0) | (np.diff(block) != 0) | (asks[1:] != asks[:-1])) + 1
+    for start, end in zip([0, *ends], [*ends, len(width)], strict=True):
+        rows = batch.slice(start, end - start)
+        vectors = rows["vector"].flatten().to_numpy().astype(float).reshape(len(rows), -1)
+        yield (width[start], block[start]), asks[start], rows["length"][0].as_py(), rows["vec_id"].to_numpy(), vectors
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, confidence: float = CONFIDENCE) -> DataFrame:
@@ -118,33 +126,43 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
     the best ``k`` of their results are ranked together.
 
     Queries meet the vectors in blocks of bounded size, and of each block only
-    the ``k`` best go on.
+    the ``k`` best go on. A task holds one block and a few thousand queries,
+    which follow it row by row.
     """
-    numbers = F.transform("embedding", lambda x: x.cast("double"))
     finite = F.forall("vector", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), is_query.alias("asks"), numbers.alias("vector"))
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.coalesce(is_query, F.lit(False)).alias("asks"), F.col("embedding").alias("vector"))
     rows = rows.where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & finite & F.exists("vector", lambda x: x != 0)).distinct()
     rows = rows.withColumn("width", F.size("vector"))
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     stats = rows.groupBy("width").agg(F.count("*").alias("n"), F.sqrt(F.max(squares)).alias("length"))
-    stats = stats.withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS).cast("int"))
+    held = F.greatest(F.lit(1), F.floor(BLOCK_NUMBERS / F.col("width")))
+    small = F.least(F.ceil(F.col("n") / BLOCK_ROWS), F.lit(SMALL_BLOCKS))
+    stats = stats.withColumn("blocks", F.greatest(small, F.ceil(F.col("n") / held)).cast("int"))
 
     sized = rows.join(F.broadcast(stats), "width")  # one row for each length of vectors
-    dealt = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")
-    packed = F.collect_list(F.struct("vec_id", "vector"))
-    blocks = sized.groupBy("width", "length", dealt.alias("block")).agg(packed.alias("rows"))
-    packs = F.pmod(F.xxhash64("vec_id"), F.ceil(F.col("n") / QUERY_ROWS)).cast("int")
-    asking = sized.where("asks").groupBy("width", "blocks", packs.alias("pack")).agg(packed.alias("queries"))
-    asking = asking.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    pairs = blocks.join(asking.drop("blocks"), ["width", "block"]).select("length", "rows", "queries")
+    columns = ["width", "block", "asks", "length", "vec_id", "vector"]
+    dealt = sized.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")).withColumn("asks", F.lit(False))
+    asking = sized.where("asks").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    # Each block's vectors, then the queries that ask it.
+    met = dealt.select(*columns).union(asking.select(*columns)).repartition("width", "block").sortWithinPartitions("width", "block", "asks")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, parts, index = None, [], None
         for batch in batches:
-            for n in range(batch.num_rows):
-                index = ProjectedIndex(*_matrix(batch["rows"][n].values), batch["length"][n].as_py(), confidence)
-                found = index.search(*_matrix(batch["queries"][n].values), k)
-                yield pa.RecordBatch.from_arrays([pa.array(column) for column in found], ["query_id", "vec_id", "score"])
+            for block, asks, length, ids, vectors in _runs(batch):
+                if block != held:
+                    held, parts, index = block, [], None
+                if not asks:
+                    parts.append((ids, vectors))
+                    continue
+                if parts:
+                    index = ProjectedIndex(*map(np.concatenate, zip(*parts, strict=True)), length, confidence)
+                    parts = []
+                # Few vectors can leave a block empty.
+                for at in range(0, len(ids) if index else 0, QUERY_ROWS):
+                    found = index.search(ids[at : at + QUERY_ROWS], vectors[at : at + QUERY_ROWS], k)
+                    yield pa.RecordBatch.from_arrays([pa.array(column) for column in found], ["query_id", "vec_id", "score"])
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    found = pairs.mapInArrow(search, "query_id long, vec_id long, score double")
+    found = met.mapInArrow(search, "query_id long, vec_id long, score double")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
