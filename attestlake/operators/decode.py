@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from attestlake.functions.base58 import in_parts
 from attestlake.functions.borsh import (
     Layout,
     ShortPayload,
@@ -55,8 +56,7 @@ def payload_decoder(layouts: Sequence[InstructionLayout]):
     )
     args_arrow = pa.struct([pa.field(name, arrow_type(typ)) for name, typ in fields])
 
-    @F.arrow_udf(return_type)
-    def decode(payload: pa.Array) -> pa.Array:
+    def decode_part(payload: pa.Array) -> pa.Array:
         names, errors = [], []
         columns: dict[str, list] = {name: [] for name, _ in fields}
         for buf in payload.to_pylist():
@@ -83,6 +83,10 @@ def payload_decoder(layouts: Sequence[InstructionLayout]):
             names=["instruction", "args", "error"],
         )
 
+    @F.arrow_udf(return_type)
+    def decode(payload: pa.Array) -> pa.Array:
+        return in_parts(decode_part, payload)
+
     # Evaluated once a row, whatever filters and columns read the result.
     return decode.asNondeterministic()
 
@@ -145,8 +149,7 @@ def struct_decoder(layout: Layout, offset: int = 0):
     fields = list(layout)
     return_type = _struct_type(fields)
 
-    @F.arrow_udf(return_type)
-    def decode(raw: pa.Array) -> pa.Array:
+    def decode_part(raw: pa.Array) -> pa.Array:
         columns: dict[str, list] = {name: [] for name, _ in fields}
         valid = []
         for buf in raw.to_pylist():
@@ -163,6 +166,10 @@ def struct_decoder(layout: Layout, offset: int = 0):
         mask = pa.array([not v for v in valid], type=pa.bool_())
         return pa.StructArray.from_arrays(out.flatten(), names=[n for n, _ in fields], mask=mask)
 
+    @F.arrow_udf(return_type)
+    def decode(raw: pa.Array) -> pa.Array:
+        return in_parts(decode_part, raw)
+
     # Evaluated once a row, whatever filters and columns read the result.
     return decode.asNondeterministic()
 

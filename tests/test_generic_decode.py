@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 
+import pyarrow as pa
 from landing import AS_OF, PROGRAM, data_dir
 from pyspark.sql import functions as F
 
 from attestlake.functions.base58 import b58encode
 from attestlake.layouts import InstructionLayout
+from attestlake.operators import decode
 from attestlake.operators.decode import decode_by_layout
 from attestlake.plans import reports as R
 from attestlake.plans import suites
@@ -122,3 +124,18 @@ def test_filter_by_accounts_rules(spark):
         slots({"mint": ["x"]})
     with pytest.raises(ValueError):
         filter_by_accounts(df, "createTokenizedAttestation", {"recipient": ["r"]})
+
+
+def test_large_payloads_are_decoded_in_parts(monkeypatch):
+    rows, build = [], decode.columns_to_struct
+
+    def counted(fields, columns, extra):
+        rows.append(len(columns["text"]))
+        return build(fields, columns, extra)
+
+    monkeypatch.setattr(decode, "columns_to_struct", counted)
+    layout = InstructionLayout(name="say", discriminator=b"\x07", args=(("text", "string"),), accounts=())
+    payloads = pa.array([b"\x07" + (1000).to_bytes(4, "little") + b"x" * 1000] * 2000)
+    found = decode.payload_decoder([layout]).func(payloads)
+    assert found.field("args").field("text").to_pylist() == ["x" * 1000] * 2000
+    assert sum(rows) == 2000 and max(rows) < 300
