@@ -19,6 +19,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from attestlake.functions.base58 import in_parts
+
 
 def _reject_constant(name: str):
     raise ValueError(f"{name} is not JSON")
@@ -79,11 +81,13 @@ def normalize_claim(raw: bytes) -> str:
     return text if is_strict_json(text) else raw.hex()
 
 
+def _normalize(raw: pa.Array) -> pa.Array:
+    return pa.array([None if b is None else normalize_claim(b) for b in raw.to_pylist()], type=pa.string())
+
+
 @F.arrow_udf(T.StringType())
 def _normalize_claims(raw: pa.Array) -> pa.Array:
-    return pa.array(
-        [None if b is None else normalize_claim(b) for b in raw.to_pylist()], type=pa.string()
-    )
+    return in_parts(_normalize, raw)
 
 
 def normalize_claims(col: Column | str) -> Column:
