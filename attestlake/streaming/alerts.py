@@ -12,8 +12,10 @@ adds each micro-batch once, so a restart from the checkpoint neither loses nor
 repeats a row.
 
 The state of one attestation holds its open issues, and of other events one for
-each second at most, however often it is renewed or closed. On a cluster with very
-many attestations, choose Spark's RocksDB state store for the session.
+each second at most, however often it is renewed or closed. Attestations are kept
+in a fixed number of groups, as each call into Python takes longer than the work on
+many of them. On a cluster with very many attestations, choose Spark's RocksDB state
+store for the session.
 """
 
 from __future__ import annotations
@@ -38,9 +40,11 @@ CHANGE_SCHEMA = (
     "attestation_pda string, schema_pda string, credential_pda string, authority string, recipient string, "
     "slot long, position int, issued long, expiry long, change int"
 )
+GROUPS = 2**14
+CLOCK_GROUP = -1
 # ``expiry`` is 0 for all that can no longer give an alert: closes, issues without an end or replaced in time.
 STATE_SCHEMA = (
-    "events array<struct<slot:long,position:int,at:long,expiry:long,alerted:boolean,"
+    "events array<struct<attestation_pda:string,slot:long,position:int,at:long,expiry:long,alerted:boolean,"
     "schema_pda:string,credential_pda:string,authority:string,recipient:string>>"
 )
 # Timers count milliseconds in 64 bits; later expiries are never reached.
@@ -86,21 +90,28 @@ def next_changes(events: dict[tuple, list], now: int) -> tuple[list[tuple], int
 
 
 def _update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if not key[0]:
+    if key[0] == CLOCK_GROUP:
         return
-    events = {(e[0], e[1]): list(e[2:]) for e in state.get[0]} if state.exists else {}
+    attestations: dict[str, dict[tuple, list]] = {}
+    for address, slot, position, *event in state.get[0] if state.exists else ():
+        attestations.setdefault(address, {})[slot, position] = event
     for frame in frames:
-        columns = [frame[c] for c in ("slot", "position", "at", "expiry", *DETAILS)]
-        for slot, position, at, expiry, *details in zip(*columns):
-            events.setdefault((int(slot), int(position)), [int(at), int(expiry), False, *details])
+        columns = [frame[c].tolist() for c in ("attestation_pda", "slot", "position", "at", "expiry", *DETAILS)]
+        for address, slot, position, at, expiry, *details in zip(*columns):
+            event = [int(at), int(expiry), False, *details]
+            attestations.setdefault(address, {}).setdefault((int(slot), int(position)), event)
     now = state.getCurrentWatermarkMs()
-    changes, timer = next_changes(events, now // 1000)
-    state.update(([(*place, *event) for place, event in events.items()],))
-    if timer is not None:
-        state.setTimeoutTimestamp(max(timer * 1000 + 999, now + 1))
+    changes, timers = [], []
+    for address, events in attestations.items():
+        changed, timer = next_changes(events, now // 1000)
+        changes += [(address, *change) for change in changed]
+        if timer is not None:
+            timers.append(timer)
+    state.update(([(address, *place, *event) for address, events in attestations.items() for place, event in events.items()],))
+    if timers:
+        state.setTimeoutTimestamp(max(min(timers) * 1000 + 999, now + 1))
     if changes:
-        names = [*DETAILS, "slot", "position", "issued", "expiry", "change"]
-        yield pd.DataFrame(changes, columns=names).assign(attestation_pda=key[0])[[*ALERT, "change"]]
+        yield pd.DataFrame(changes, columns=[*ALERT, "change"])
 
 
 def start_alerts(spark: SparkSession, root: str, available_now: bool = True) -> StreamingQuery:
@@ -119,19 +130,19 @@ def start_alerts(spark: SparkSession, root: str, available_now: bool = True) ->
         spark.readStream.schema(placed_schema(spark, "attestations_raw")).parquet(source)
         .where("attestation_pda != ''")
         .select(
-            "attestation_pda", "slot", "position", F.unix_seconds("timestamp").alias("at"),
+            F.pmod(F.xxhash64("attestation_pda"), F.lit(GROUPS)).alias("group"), "attestation_pda", "slot", "position", F.unix_seconds("timestamp").alias("at"),
             F.when(ends, expiry).otherwise(0).alias("expiry"), *DETAILS,
         )
     )
-    # Clock rows pass as events of the address '', which no attestation has.
+    # Clock rows pass as events of a group of their own, which holds no attestation.
     numbers = ("slot", "position", "at", "expiry")
     clock = spark.readStream.schema("clock timestamp").parquet(os.path.join(root, CLOCK)).select(
-        "clock", *[F.lit("").alias(c) for c in ("attestation_pda", *DETAILS)], *[F.lit(0).alias(c) for c in numbers]
+        "clock", F.lit(CLOCK_GROUP).alias("group"), *[F.lit("").alias(c) for c in ("attestation_pda", *DETAILS)], *[F.lit(0).alias(c) for c in numbers]
     )
     changes = (
         events.unionByName(clock, allowMissingColumns=True)
         .withWatermark("clock", "0 seconds")
-        .groupBy("attestation_pda")
+        .groupBy("group")
         .applyInPandasWithState(_update, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
     )
     writer = changes.writeStream.format("parquet").outputMode("append")

@@ -11,6 +11,7 @@ from landing import AS_OF, START, data_dir
 
 from attestlake.plans import jobs
 from attestlake.sources.appended import append_rows
+from attestlake.streaming import alerts
 from attestlake.streaming.alerts import CHANGES, add_alerts, current_alerts, next_changes, set_clock
 
 
@@ -79,6 +80,17 @@ def test_late_events_take_alerts_back(spark, tables, events, scratch):
     assert spark.read.parquet(os.path.join(scratch, CHANGES)).count() == before
 
 
+def test_attestations_share_few_groups_of_state(spark, tables, events, scratch, monkeypatch):
+    monkeypatch.setattr(alerts, "GROUPS", 3)
+    end = START + timedelta(hours=300)
+    append_rows(tables(attestations_raw=events).placed("attestations_raw"), scratch, "attestations_raw")
+    set_clock(spark, scratch, end.isoformat())
+    query = alerts.start_alerts(spark, scratch)
+    query.awaitTermination()
+    assert found(spark, scratch, end) == expected(events, end)
+    assert 0 < query.lastProgress.stateOperators[0].numRowsTotal <= 3
+
+
 def test_state_keeps_only_what_can_matter():
     # Renewed a thousand times within ten seconds, then issued to last.
     events = {(n, 0): [n // 100, 50, False, "", "", "", ""] for n in range(1000)} | {(2000, 0): [20, 60, False, "", "", "", ""]}
@@ -90,8 +102,8 @@ def test_state_keeps_only_what_can_matter():
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_alerts_of_the_landed_feed(spark, name):
     folder = data_dir(name)
-    alerts = jobs.expiry_alerts(spark, folder).collect()
+    found_alerts = jobs.expiry_alerts(spark, folder).collect()
     as_of = datetime.fromisoformat(AS_OF)
     rows = [r.asDict() for r in jobs.pipeline(spark, folder).raw_tables().placed("attestations_raw").collect()]
-    assert sorted((r.attestation_pda, r.authority, r.issued_at, r.expired_at) for r in alerts) == expected(rows, as_of)
-    assert alerts
+    assert sorted((r.attestation_pda, r.authority, r.issued_at, r.expired_at) for r in found_alerts) == expected(rows, as_of)
+    assert found_alerts
