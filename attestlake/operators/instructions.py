@@ -82,11 +82,16 @@ def transaction_hashes(transactions: DataFrame) -> DataFrame:
     return transactions.groupBy("block_number", "transaction_index").agg(F.min(signature).alias("transaction_hash"))
 
 
-def attach_context(instructions: DataFrame, blocks: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Add ``slot``, ``timestamp`` and ``transaction_hash`` to instructions."""
-    with_tx = instructions.join(transaction_hashes(transactions), ["block_number", "transaction_index"], "left")
-    with_time = with_tx.join(block_times(blocks), "block_number", "inner")
-    return with_time.withColumn("transaction_hash", F.coalesce("transaction_hash", F.lit(""))).withColumnRenamed(
+def attach_context(
+    instructions: DataFrame, blocks: DataFrame, transactions: DataFrame, keep_blockless: bool = False
+) -> DataFrame:
+    """Add ``slot``, ``timestamp`` and ``transaction_hash`` to instructions.
+
+    Those without a block are left out, or kept with a NULL ``timestamp``.
+    """
+    with_time = instructions.join(block_times(blocks), "block_number", "left" if keep_blockless else "inner")
+    with_tx = with_time.join(transaction_hashes(transactions), ["block_number", "transaction_index"], "left")
+    return with_tx.withColumn("transaction_hash", F.coalesce("transaction_hash", F.lit(""))).withColumnRenamed(
         "block_number", "slot"
     )
 
@@ -117,7 +122,26 @@ def program_candidates(feed: BlockFeed, program_id: str) -> DataFrame:
     instruction, after de-duplication.
     """
     selected = select_instructions(feed.instructions, program_id)
-    with_ctx = attach_context(selected, feed.blocks, feed.transactions)
+    return _with_payload(attach_context(selected, feed.blocks, feed.transactions))
+
+
+def arriving_candidates(feed: BlockFeed, program_id: str) -> DataFrame:
+    """As :func:`program_candidates`, with the instructions whose block is still
+    missing, which have a NULL ``timestamp``.
+
+    Time and hash are looked up for the places of transactions alone, so whole
+    instructions are shuffled once, however large their data. The price is a
+    second scan of the feed.
+    """
+    place = ["block_number", "transaction_index"]
+    places = feed.instructions.where((F.col("program_id") == F.lit(program_id)) & is_committed()).select(*place).distinct()
+    context = attach_context(places, feed.blocks, feed.transactions, keep_blockless=True)
+    selected = select_instructions(feed.instructions.repartition(*place), program_id)
+    with_ctx = selected.join(context.withColumnRenamed("slot", "block_number"), place, "left")
+    return _with_payload(with_ctx.withColumnRenamed("block_number", "slot"))
+
+
+def _with_payload(with_ctx: DataFrame) -> DataFrame:
     decoded = with_ctx.withColumn("payload", base58_decode("data"))
     return classify(decoded).select(
         "slot",

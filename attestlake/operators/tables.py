@@ -44,13 +44,14 @@ def decode_sas(candidates: DataFrame) -> DataFrame:
     """Decode the program's instructions with its layouts.
 
     Adds ``args`` and ``decode_error``. The raw ``data`` stays only on rows
-    with an error, so a stored or cached result holds each claim once.
+    with an error or without a block, so a stored or cached result holds each
+    claim once.
     """
     decoded = decode_by_layout(candidates, SAS_INSTRUCTIONS, name_accounts=False)
     error = F.when(F.col("payload").isNull(), F.lit(NOT_BASE58)).otherwise(F.col("decode_error"))
     return (
         decoded.withColumn("decode_error", error)
-        .withColumn("data", F.when(F.col("decode_error").isNotNull(), F.col("data")))
+        .withColumn("data", F.when(F.col("decode_error").isNotNull() | F.col("timestamp").isNull(), F.col("data")))
         .drop("payload", "first_byte", "instruction_name")
     )
 

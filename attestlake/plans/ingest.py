@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from attestlake.operators import rollups
-from attestlake.operators.instructions import UNKNOWN, is_committed, transaction_hashes
-from attestlake.operators.tables import PLACE, TABLE_NAMES, RawTables, decode_rejects
+from attestlake.operators.instructions import UNKNOWN, arriving_candidates, is_committed, transaction_hashes
+from attestlake.operators.tables import PLACE, TABLE_NAMES, RawTables, decode_rejects, decode_sas
 from attestlake.plans.activity import recipient_summaries
 from attestlake.plans.pipeline import SasPipeline
 from attestlake.sources.appended import DAY, append_rows, read_rows, slot_day
@@ -225,7 +225,9 @@ def add_blocks(feed: BlockFeed, program_id: str, root: str) -> None:
         known.where("transaction_hash != ''").select("block_number", "transaction_index", F.array("transaction_hash"))
     ).union(late_hashes.select("slot", "transaction_index", F.array("late_hash")))
     new = instructions.union(waiting["block_instructions"]).join(known, ["block_number", "position"], "left_anti")
-    decoded = materialise(SasPipeline(BlockFeed(blocks, transactions, new.select(*instructions.columns)), program_id).decoded)
+    arrived = BlockFeed(blocks, transactions, new.select(*instructions.columns))
+    rows = materialise(decode_sas(arriving_candidates(arrived, program_id)))
+    decoded = rows.where("timestamp IS NOT NULL")
     outputs = _row_outputs(decoded)
 
     placed = decoded.where((F.col("instruction_type") != UNKNOWN) | F.col("decode_error").isNotNull())
@@ -240,7 +242,10 @@ def add_blocks(feed: BlockFeed, program_id: str, root: str) -> None:
     )
     # What waits already isn't stored again.
     place = ["block_number", "position"]
-    without_block = instructions.join(blocks, "block_number", "left_anti")
+    without_block = rows.where("timestamp IS NULL").select(
+        F.col("slot").alias("block_number"), "position", "transaction_index", "instruction_address",
+        F.lit(program_id).alias("program_id"), "accounts", "data", F.lit(True).alias("is_committed"),
+    )
     waits = {
         "waiting_blocks": feed.blocks.join(
             placed.select("block_number").union(waiting["blocks"].select("block_number")), "block_number", "left_anti"

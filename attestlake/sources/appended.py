@@ -33,9 +33,10 @@ def append_rows(df: DataFrame, root: str, table: str, slot: str = "slot", by_day
 
 
 def read_rows(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
-    """All rows of a table with their ``slot_day``; a table never written is empty."""
+    """All rows of a table with their ``slot_day``. A table never written is empty,
+    which the optimizer can see, so that joins with it move no rows."""
     full = T.StructType([*schema.fields, T.StructField(DAY, T.LongType())])
     location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(root, table))
     if not location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location):
-        return spark.createDataFrame([], full)
+        return spark.createDataFrame([], full).where(F.lit(False))
     return spark.read.schema(full).parquet(os.path.join(root, table))
